@@ -417,3 +417,116 @@ SELECT r.delivery, r.rows, r.null_ids, r.rows - d.n AS repeated_rows, r.stale_ro
        coalesce(i.repeated_ids, 0) AS repeated_ids, coalesce(i.ids, 0) AS ids, r.incomplete_rows
 FROM rows_ r JOIN distinct_rows d USING (delivery) LEFT JOIN ids i USING (delivery)
 ORDER BY r.delivery"""
+
+
+# Layer loads --------------------------------------------------------------
+# Loads of one date L (default 2019-04-01, run_ts 2024-01-01 00:00:00 UTC).
+
+_RUN_TS = "TIMESTAMP '2024-01-01 00:00:00'"
+
+
+def _load_mart(load_filter: str, current_filter: str, partition_expr: str) -> str:
+    """Mart rows of the lines selected by ``load_filter`` with audit columns."""
+    current = _CURRENT.replace("WHERE equipment_id IS NOT NULL",
+                               f"WHERE equipment_id IS NOT NULL {current_filter}")
+    fields = _FIELDS.replace("FROM failure_log", f"FROM failure_log {load_filter}")
+    return _with(fields, _TEXTS, _EVENTS, current, _BRIDGED, _ENRICHED, _MART) + f"""
+SELECT *, {_RUN_TS} AS etl_inserted, {partition_expr} AS partition FROM mart"""
+
+
+BRONZE_LOG_PARTITION_SQL = f"""
+SELECT value, {_RUN_TS} AS etl_inserted, '2019-04-01' AS partition
+FROM failure_log WHERE delivery = DATE '2019-04-01'"""
+
+SILVER_EVENTS_PARTITION_SQL = PARSE_BASE.replace(
+    "FROM failure_log", "FROM failure_log WHERE delivery = DATE '2019-04-01'") + f"""
+SELECT created_at_dt, log_level, sensor_id, temperature, vibration,
+       {_RUN_TS} AS etl_inserted, '2019-04-01' AS partition
+FROM events"""
+
+GOLD_PARTITION_SQL = _load_mart("WHERE delivery = DATE '2019-04-01'",
+                                "AND delivery <= DATE '2019-04-01'", "'2019-04-01'")
+
+# Every load date in order: the lines of load L meet, per equipment, the newest
+# row among the deliveries up to L.
+REPLAYED_GOLD_SQL = _with(
+    _FIELDS, _TEXTS, _EVENTS,
+    """
+loads AS (SELECT DISTINCT delivery AS load_date FROM failure_log)""",
+    """
+current_at_load AS (
+  SELECT l.load_date, CAST(f.equipment_id AS VARCHAR) AS equipment_id, f.name, f.group_name
+  FROM loads l JOIN equipment_feed f ON f.delivery <= l.load_date
+  WHERE f.equipment_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY l.load_date, f.equipment_id
+                             ORDER BY f.extracted_at DESC, f.name DESC, f.group_name DESC) = 1
+)""",
+    """
+bridged AS (
+  SELECT e.delivery, e.log_level, e.sensor_id, e.temperature, e.vibration,
+         CAST(e.created_at_dt AS DATE) AS created_at_dt, m.equipment_id
+  FROM events e LEFT JOIN sensor_map m ON e.sensor_id = m.sensor_id
+)""",
+    """
+enriched AS (
+  SELECT b.*, c.equipment_id AS dim_equipment_id, c.name AS equipment_name, c.group_name
+  FROM bridged b LEFT JOIN current_at_load c
+    ON c.load_date = b.delivery AND b.equipment_id = c.equipment_id
+)""") + f"""
+SELECT dim_equipment_id AS equipment_id, equipment_name, group_name, sensor_id, log_level,
+       created_at_dt, CAST(count(sensor_id) AS INTEGER) AS count,
+       {rounded_mean('temperature')} AS avg_temperature,
+       {rounded_mean('vibration')} AS avg_vibration,
+       {_RUN_TS} AS etl_inserted, strftime(delivery, '%Y-%m-%d') AS partition
+FROM enriched
+GROUP BY dim_equipment_id, equipment_name, group_name, sensor_id, log_level, created_at_dt,
+         delivery"""
+
+REPLACED_PARTITIONS_SQL = PARSE_BASE + """
+SELECT created_at_dt, log_level, sensor_id, temperature, vibration, '2019-03-01' AS partition
+FROM events WHERE delivery = DATE '2019-03-01'
+UNION ALL
+SELECT created_at_dt, log_level, sensor_id, temperature, vibration, '2019-02-01' AS partition
+FROM events WHERE delivery = DATE '2019-02-01' AND log_level = 'WARNING'"""
+
+UPSERTED_EQUIPMENT_SQL = """
+WITH target AS (
+  SELECT equipment_id, name, group_name, timezone('UTC', extracted_at) AS updated_at_dt
+  FROM equipment_feed WHERE equipment_id IS NOT NULL AND delivery <= DATE '2021-07-01'
+  QUALIFY row_number() OVER (PARTITION BY equipment_id
+                             ORDER BY extracted_at DESC, name DESC, group_name DESC) = 1
+), source AS (
+  SELECT equipment_id, name, group_name, timezone('UTC', extracted_at) AS updated_at_dt
+  FROM equipment_feed WHERE equipment_id IS NOT NULL AND delivery = DATE '2021-10-01'
+  QUALIFY row_number() OVER (PARTITION BY equipment_id
+                             ORDER BY extracted_at DESC, name DESC, group_name DESC) = 1
+  UNION ALL
+  SELECT equipment_id, name, group_name, timezone('UTC', extracted_at)
+  FROM equipment_feed WHERE equipment_id IS NULL AND delivery = DATE '2021-10-01'
+)
+SELECT * FROM target WHERE equipment_id NOT IN (SELECT equipment_id FROM source
+                                                WHERE equipment_id IS NOT NULL)
+UNION ALL SELECT * FROM source"""
+
+PUBLISHED_BRONZE_SQL = """
+SELECT 'bronze_equipment' AS table_name, strftime(delivery, '%Y-%m-%d') AS partition,
+       count(*) AS rows
+FROM equipment_feed WHERE delivery IN (DATE '2019-04-01', DATE '2019-07-01') GROUP BY delivery
+UNION ALL
+SELECT 'bronze_equipment_sensors', '2019-04-01', count(*) FROM sensor_map
+UNION ALL
+SELECT 'bronze_equipment_failure_sensors', strftime(delivery, '%Y-%m-%d'), count(*)
+FROM failure_log WHERE delivery IN (DATE '2019-04-01', DATE '2019-07-01') GROUP BY delivery"""
+
+LAYER_ROW_COUNTS_SQL = replay_sql("AND delivery <= DATE '2019-04-01'") + """
+, gold AS (""" + GOLD_PARTITION_SQL.replace("WITH ", "WITH ", 1).replace("\n", "\n  ") + """
+)
+SELECT 'bronze_equipment' AS table_name,
+       (SELECT count(*) FROM equipment_feed WHERE delivery = DATE '2019-04-01') AS rows
+UNION ALL SELECT 'bronze_equipment_sensors', (SELECT count(*) FROM sensor_map)
+UNION ALL SELECT 'bronze_equipment_failure_sensors',
+       (SELECT count(*) FROM failure_log WHERE delivery = DATE '2019-04-01')
+UNION ALL SELECT 'silver_dim_equipment', (SELECT count(*) FROM versions)
+UNION ALL SELECT 'silver_equipment_failure_sensors',
+       (SELECT count(*) FROM failure_log WHERE delivery = DATE '2019-04-01')
+UNION ALL SELECT 'gold_equipment_failure_mart', (SELECT count(*) FROM gold)"""

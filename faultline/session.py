@@ -67,4 +67,5 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def fresh_database_name(label: str) -> str:
     """A unique database name, so that concurrent runs keep separate catalogs."""
-    return f"{label}_{uuid.uuid4().hex[:10]}"
+    safe = "".join(ch if ch.isalnum() else "_" for ch in label)
+    return f"{safe}_{uuid.uuid4().hex[:10]}"
