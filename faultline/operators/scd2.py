@@ -97,8 +97,8 @@ def change_set(incoming: DataFrame, dimension: DataFrame,
       time (``closed``);
     * otherwise (stale or replayed): nothing.
 
-    ``compare`` optionally names attributes that must differ (NULL-safe) for a
-    newer row to open a version; by default any newer row does.  The result
+    ``compare`` optionally names attributes of which at least one must differ
+    (NULL-safe) for a newer row to open a version; by default any newer row does.  The result
     has the dimension columns plus ``change``.
     """
     inc = incoming.alias("inc")
@@ -106,8 +106,11 @@ def change_set(incoming: DataFrame, dimension: DataFrame,
     joined = inc.join(cur, F.col("inc.equipment_id") == F.col("cur.equipment_id"), "left")
 
     newer = F.col("cur.updated_at_dt") < F.col("inc.updated_at_dt")
-    for name in compare:
-        newer = newer & ~F.col(f"inc.{name}").eqNullSafe(F.col(f"cur.{name}"))
+    if compare:
+        changed = F.lit(False)
+        for name in compare:
+            changed = changed | ~F.col(f"inc.{name}").eqNullSafe(F.col(f"cur.{name}"))
+        newer = newer & changed
     has_open = F.col("cur.equipment_id").isNotNull()
 
     opened = F.struct(*_version(F.col("inc.equipment_id"), F.col("inc.name"),
