@@ -59,6 +59,19 @@ def year_ranges(ts: Column, years: Iterable[int] | None) -> Column:
     return condition
 
 
+def in_years(ts: Column, years: Iterable[int] | None) -> Column:
+    """True when ``ts`` falls in one of ``years``; NULL times never match.
+
+    References ``ts`` once.  Use it on computed times (such as a parsed log
+    time): the optimizer inlines a computed column into a filter pushed below
+    its projection, so each reference re-evaluates the parse.
+    """
+    if years is None:
+        return ts.isNotNull()
+    chosen = sorted({int(y) for y in years})
+    return F.coalesce(F.year(ts).isin(*chosen), F.lit(False)) if chosen else F.lit(False)
+
+
 def integral_divide(a: Column, b: Column) -> Column:
     """Integer quotient ``a div b`` of exact numbers, as BIGINT."""
     return F.call_function("div", a, b)

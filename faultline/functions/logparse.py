@@ -32,8 +32,12 @@ TIME_FORMATS: tuple[tuple[str, str], ...] = (
 
 # Label text removed from the measure fields: the word after the temperature
 # and the comma before it, and the closing parenthesis after the vibration.
-TEMPERATURE_LABELS = r"vibration|,"
-VIBRATION_LABELS = r"\)"
+TEMPERATURE_LABELS = ("vibration", ",")
+VIBRATION_LABELS = (")",)
+
+# White space trimmed around a measure: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 # A sensor that failed to read writes this token instead of a number; it counts as 0.
 MEASURE_SENTINEL = "err"
@@ -82,7 +86,14 @@ def extract_sensor_id(raw_sensor: Column) -> Column:
 
 def trim_white_space(text: Column) -> Column:
     """Strip leading and trailing white space (spaces, tabs, line ends)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
+def remove_labels(raw: Column, labels: Sequence[str]) -> Column:
+    """Delete every occurrence of each label text (plain text, not patterns)."""
+    for label in labels:
+        raw = F.replace(raw, F.lit(label), F.lit(""))
+    return raw
 
 
 def replace_sentinel(text: Column, sentinel: str = MEASURE_SENTINEL,
@@ -91,9 +102,9 @@ def replace_sentinel(text: Column, sentinel: str = MEASURE_SENTINEL,
     return F.when(text == sentinel, F.lit(replacement).cast("string")).otherwise(text)
 
 
-def measure_text(raw: Column, labels: str) -> Column:
+def measure_text(raw: Column, labels: Sequence[str]) -> Column:
     """Measure field without its labels, trimmed, with the sentinel replaced."""
-    return replace_sentinel(trim_white_space(F.regexp_replace(raw, labels, "")))
+    return replace_sentinel(trim_white_space(remove_labels(raw, labels)))
 
 
 def parse_measure(text: Column) -> Column:
@@ -115,7 +126,11 @@ def split_fields(lines: DataFrame, value: str = "value", keep: Sequence[str] = (
 
 
 def event_columns(value: Column) -> list[Column]:
-    """The five typed event columns of one raw line."""
+    """The five typed event columns of one raw line, as single expressions.
+
+    Suited to a projection that is not re-used; :func:`parse_failure_log`
+    stages the same steps so that every intermediate text is computed once.
+    """
     parts = split_line(value)
     return [
         parse_event_time(clean_time_text(field(parts, TIME_FIELD))).alias("created_at_dt"),
@@ -132,6 +147,33 @@ def parse_failure_log(lines: DataFrame, value: str = "value", keep: Sequence[str
     """One typed event per line; nothing is dropped, merged or deduplicated.
 
     ``keep`` names input columns (such as ``file_name`` and ``line_no``) to
-    carry through in front of the event columns.
+    carry through in front of the event columns.  The parse runs as four
+    stacked projections (split, cleaned texts, sentinel, typed values); each text is
+    referenced more than once by the next step, so the optimizer keeps the
+    stages apart instead of inlining and re-evaluating the regular
+    expressions per reference.
     """
-    return lines.select(*keep, *event_columns(F.col(value)))
+    keep = tuple(keep)
+    parts = lines.select(*keep, split_line(F.col(value)).alias("_parts"))
+    texts = parts.select(
+        *keep,
+        clean_time_text(field(F.col("_parts"), TIME_FIELD)).alias("_time_text"),
+        field(F.col("_parts"), LEVEL_FIELD).alias("log_level"),
+        extract_sensor_id(field(F.col("_parts"), SENSOR_FIELD)).alias("sensor_id"),
+        trim_white_space(remove_labels(field(F.col("_parts"), TEMPERATURE_FIELD),
+                                       TEMPERATURE_LABELS)).alias("_temperature_text"),
+        trim_white_space(remove_labels(field(F.col("_parts"), VIBRATION_FIELD),
+                                       VIBRATION_LABELS)).alias("_vibration_text"),
+    )
+    measures = texts.select(
+        *keep, "_time_text", "log_level", "sensor_id",
+        replace_sentinel(F.col("_temperature_text")).alias("_temperature_text"),
+        replace_sentinel(F.col("_vibration_text")).alias("_vibration_text"),
+    )
+    return measures.select(
+        *keep,
+        parse_event_time(F.col("_time_text")).alias("created_at_dt"),
+        "log_level", "sensor_id",
+        parse_measure(F.col("_temperature_text")).alias("temperature"),
+        parse_measure(F.col("_vibration_text")).alias("vibration"),
+    )

@@ -23,13 +23,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.keys import day_bucket, rounded_mean, year_ranges
+from faultline.functions.keys import day_bucket, in_years, rounded_mean, year_ranges
 from faultline.schemas import MART_COLUMNS, MART_KEYS
 
 
-def filter_years(events: DataFrame, years: Iterable[int] | None, ts: str = "created_at_dt") -> DataFrame:
-    """Events whose time falls in one of ``years`` (UTC); NULL times drop out."""
-    return events.where(year_ranges(F.col(ts), years))
+def filter_years(events: DataFrame, years: Iterable[int] | None, ts: str = "created_at_dt",
+                 stored: bool = False) -> DataFrame:
+    """Events whose time falls in one of ``years`` (UTC); NULL times drop out.
+
+    With ``stored=True`` (the time is a column of a stored table) the filter
+    is written as time ranges, which reach the Parquet scan; otherwise as
+    ``year(ts) IN (...)``, which evaluates a computed time only once.
+    """
+    condition = year_ranges(F.col(ts), years) if stored else in_years(F.col(ts), years)
+    return events.where(condition)
 
 
 def with_event_day(events: DataFrame, ts: str = "created_at_dt") -> DataFrame:

@@ -194,3 +194,18 @@ def drop_and_redeclare(spark: SparkSession, folder: str, load_date: str = DEFAUL
     catalog.drop()
     catalog.create()
     return catalog.row_counts()
+
+
+def declare_over_existing_load(spark: SparkSession, folder: str,
+                               load_date: str = DEFAULT_LOAD) -> DataFrame:
+    """Run one load, then declare the layer tables afresh over its storage root.
+
+    A second catalog (a new database) over the same root finds every
+    partition and the current dimension version already on storage.
+    """
+    runner = _runner(spark, "declare-layers")
+    _seed_history(runner, spark, folder, load_date)
+    runner.run(load_date, _inputs(spark, folder, load_date))
+    declared = cat.LayerCatalog(spark, runner.catalog.root, fresh_database_name("declared"))
+    declared.create()
+    return declared.row_counts()

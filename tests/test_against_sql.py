@@ -59,6 +59,7 @@ LOADS = [
     (load_jobs.upsert_equipment, sql.UPSERTED_EQUIPMENT_SQL),
     (load_jobs.publish_bronze_twice, sql.PUBLISHED_BRONZE_SQL),
     (load_jobs.drop_and_redeclare, sql.LAYER_ROW_COUNTS_SQL),
+    (load_jobs.declare_over_existing_load, sql.LAYER_ROW_COUNTS_SQL),
 ]
 
 
