@@ -63,8 +63,11 @@ def incoming_rows(batch: DataFrame) -> DataFrame:
     that time the batch is contradictory and the job fails when it runs.
     """
     newest = Window.partitionBy("equipment_id")
+    # Exact copies collapse map-side first, so an id repeated many times in a
+    # delivery reaches the per-id window as a handful of distinct rows.
     top = (batch.where(F.col("equipment_id").isNotNull())
            .select("equipment_id", "name", "group_name", "updated_at_dt")
+           .distinct()
            .withColumn("newest", F.max("updated_at_dt").over(newest))
            .where(F.col("updated_at_dt") == F.col("newest")))
     reduced = top.groupBy("equipment_id").agg(

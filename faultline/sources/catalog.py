@@ -4,8 +4,9 @@ Tables are named ``<layer>_<table>`` in one database, so bronze and silver
 tables of the same subject never unregister each other.  Partitioned tables
 live at ``<root>/<layer>/<table>`` with one folder per load partition.  The
 upserted dimension is rewritten on every upsert, so it lives in numbered
-version folders under its location; a small pointer file names the current
-one, and declaring the table again points it at that version.
+version folders under its location; the current version is the newest
+one committed last (an append-only marker per version), and declaring the
+table again points it at that version.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from faultline import schemas
 
 LAYERS = ("bronze", "silver", "gold")
-POINTER = "_current_version"
+COMMITS = "_commits"
 
 
 @dataclass(frozen=True)
@@ -80,23 +81,30 @@ class LayerCatalog:
     def location(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.layer}/{spec.name}"
 
-    def pointer_path(self, spec: TableSpec) -> str:
-        return f"{self.location(spec)}/{POINTER}"
+    def commits_path(self, spec: TableSpec) -> str:
+        return f"{self.location(spec)}/{COMMITS}"
 
     def version_path(self, spec: TableSpec, version: int) -> str:
         return f"{self.location(spec)}/v{version:06d}"
 
     def current_version(self, spec: TableSpec) -> int:
-        """Number of the version the pointer names; 0 before the first upsert."""
+        """Newest committed version of a versioned table; 0 before the first.
+
+        Each version is committed by its own marker folder, written only after
+        the version's data; a marker cut short by a failure holds no row and
+        does not count, so the table stays on the previous version.
+        """
         try:
-            rows = self.spark.read.text(self.pointer_path(spec)).collect()
+            markers = (self.spark.read.option("recursiveFileLookup", "true")
+                       .text(self.commits_path(spec)).collect())
         except AnalysisException:
             return 0
-        return max((int(r.value) for r in rows if r.value.strip()), default=0)
+        return max((int(r.value) for r in markers if r.value.strip()), default=0)
 
-    def set_current_version(self, spec: TableSpec, version: int) -> None:
+    def commit_version(self, spec: TableSpec, version: int) -> None:
         (self.spark.createDataFrame([(str(version),)], "value string")
-         .coalesce(1).write.mode("overwrite").text(self.pointer_path(spec)))
+         .coalesce(1).write.mode("overwrite")
+         .text(f"{self.commits_path(spec)}/v{version:06d}"))
 
     def layer_tables(self, layers=LAYERS) -> list[TableSpec]:
         return [t for t in self.tables if t.layer in layers]
@@ -107,7 +115,7 @@ class LayerCatalog:
         """Declare the layers' tables as external Parquet tables.
 
         Existing files are picked up: partitions are recovered, and the
-        upserted table points at the version its pointer names.
+        upserted table points at its newest committed version.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                        f"LOCATION '{self.root}/_catalog/{self.database}.db'")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.sources.catalog import LayerCatalog, TableSpec
@@ -90,7 +90,7 @@ def upsert(catalog: LayerCatalog, spec: TableSpec, source: DataFrame,
     new_version = current + 1
     path = catalog.version_path(spec, new_version)
     merged.write.mode("overwrite").parquet(path)
-    catalog.set_current_version(spec, new_version)
+    catalog.commit_version(spec, new_version)
     catalog.spark.sql(f"ALTER TABLE {catalog.qualified(spec)} SET LOCATION '{path}'")
     catalog.spark.catalog.refreshTable(f"{catalog.database}.{spec.table_name}")
 
@@ -100,7 +100,7 @@ def overwrite_versioned(catalog: LayerCatalog, spec: TableSpec, rows: DataFrame)
     new_version = catalog.current_version(spec) + 1
     path = catalog.version_path(spec, new_version)
     conform(rows, spec).write.mode("overwrite").parquet(path)
-    catalog.set_current_version(spec, new_version)
+    catalog.commit_version(spec, new_version)
     catalog.spark.sql(f"ALTER TABLE {catalog.qualified(spec)} SET LOCATION '{path}'")
     catalog.spark.catalog.refreshTable(f"{catalog.database}.{spec.table_name}")
 
@@ -129,11 +129,3 @@ def publish(catalog: LayerCatalog, datasets: list[Dataset] | dict[str, Dataset],
             upsert(catalog, dataset.spec, dataset.data)
         else:
             raise ValueError(f"unknown write mode {dataset.mode!r}")
-
-
-def new_session_table(spark: SparkSession, name: str, df_schema_ddl: str, location: str,
-                      partitioned: bool = False) -> None:
-    """Declare a plain external Parquet table (outside the layer catalog)."""
-    clause = "PARTITIONED BY (`partition`)" if partitioned else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({df_schema_ddl}) USING parquet {clause} "
-              f"LOCATION '{location}'")

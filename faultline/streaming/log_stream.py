@@ -23,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField,
+                               StructType)
 
 from faultline.functions.keys import rounded_mean
 from faultline.functions.logparse import event_columns
@@ -34,6 +35,14 @@ BRONZE_LINES = StructType([StructField("value", StringType()),
                            StructField("partition", StringType())])
 SILVER_EVENTS = StructType([*FAILURE_EVENTS.fields, StructField("partition", StringType())])
 
+OPEN_STATE = StructType([
+    StructField("sensor_id", StringType()), StructField("log_level", StringType()),
+    StructField("n_rows", LongType()), StructField("sum_temperature", DecimalType(28, 2)),
+    StructField("n_temperature", LongType()), StructField("sum_vibration", DecimalType(28, 2)),
+    StructField("n_vibration", LongType()), StructField("batch", LongType()),
+    StructField("created_at_dt", DateType()),
+])
+
 PARTIAL_COLUMNS = ("n_rows", "sum_temperature", "n_temperature", "sum_vibration", "n_vibration")
 DAY_KEYS = ("sensor_id", "log_level", "created_at_dt")
 
@@ -202,7 +211,10 @@ def _close_days(spark: SparkSession, batch: DataFrame, batch_id: int, out_root:
              months_late(F.col("event_time"), F.col("delivery")).alias("months_late"))
      .write.mode("overwrite").parquet(f"{out_root}/late/batch={batch_id}"))
     on_time = batch.where(~late_flag)
-    _partial_sums(on_time).write.mode("overwrite").parquet(f"{out_root}/open/batch={batch_id}")
+    # Open state is laid out by day inside each batch folder, so closing a
+    # range of days reads only those days' files.
+    (_partial_sums(on_time).write.mode("overwrite").partitionBy("created_at_dt")
+     .parquet(f"{out_root}/open/batch={batch_id}"))
 
     newest = batch.agg(F.max("delivery").alias("d")).collect()[0]["d"]
     previous = _last_watermark(spark, out_root, batch_id)
@@ -217,7 +229,8 @@ def _close_days(spark: SparkSession, batch: DataFrame, batch_id: int, out_root:
      .write.mode("overwrite").parquet(f"{out_root}/watermarks/batch={batch_id}"))
     if watermark is None:
         return
-    open_state = spark.read.parquet(f"{out_root}/open").where(F.col("batch") <= batch_id)
+    open_state = (spark.read.schema(OPEN_STATE).parquet(f"{out_root}/open")
+                  .where(F.col("batch") <= batch_id))
     closing = open_state.where(F.col("created_at_dt") < F.lit(watermark))
     if previous is not None:
         closing = closing.where(F.col("created_at_dt") >= F.lit(previous))

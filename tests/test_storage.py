@@ -132,3 +132,17 @@ def test_gold_reads_only_its_sensor_map_partition(spark, sf_small):
     scanned = runner.catalog.scan(cat.BRONZE_EQUIPMENT_SENSORS, "2019-04-01")
     assert scanned.count() == inputs.sensor_map.count()
     assert scanned.where(F.col("partition") != "2019-04-01").count() == 0
+
+
+def test_uncommitted_version_is_ignored_and_overwritten(spark):
+    catalog, spec = keyed_catalog(spark)
+    sinks.overwrite_versioned(catalog, spec, spark.createDataFrame([(1, "a", "v1")], KEYED))
+    # A write that died before its commit marker: data in the next version folder only.
+    spark.createDataFrame([(9, "z", "torn")], KEYED).write.parquet(catalog.version_path(spec, 2))
+    assert catalog.current_version(spec) == 1
+    catalog.drop(layers=("silver",))
+    catalog.create(layers=("silver",))
+    assert rows(catalog.scan(spec)) == [(1, "a", "v1")]
+    sinks.upsert(catalog, spec, spark.createDataFrame([(2, "b", "v2")], KEYED))
+    assert catalog.current_version(spec) == 2
+    assert rows(catalog.scan(spec)) == [(1, "a", "v1"), (2, "b", "v2")]
