@@ -44,6 +44,16 @@ def passing_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
+def route_checked_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split checked lines into (passing events, quarantined lines with reason).
+
+    Both sides filter one column computed once per line, so each line lands
+    in exactly one of them.
+    """
+    checked = check_lines(parsed)
+    return passing_lines(checked), quarantined_lines(checked)
+
+
 def profile_sensor_map(sensor_map: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per distinct (equipment_id, sensor_id) pair with quality flags."""
     pairs = sensor_map.groupBy("equipment_id", "sensor_id").agg(

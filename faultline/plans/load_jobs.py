@@ -7,11 +7,13 @@ in a fresh database, and returns what it published, read back from storage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.logparse import parse_failure_log
-from faultline.operators import scd2
+from faultline.functions.keys import utc_timestamp
+from faultline.operators import quality, scd2
 from faultline.plans.layers import LoadInputs, LoadRunner, replay_loads
 from faultline.session import fresh_database_name, fresh_folder, pin_utc
 from faultline.sources import catalog as cat
@@ -196,6 +198,36 @@ def drop_and_redeclare(spark: SparkSession, folder: str, load_date: str = DEFAUL
     return catalog.row_counts()
 
 
+def route_checked_failure_log(spark: SparkSession, folder: str,
+                              run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Check every log line and store it once: as an event or in quarantine.
+
+    Lines passing every check go to the checked events table, the others to
+    the quarantine table with their first failing check; both are partitioned
+    by delivery.  The checked lines are persisted for the two writes, so each
+    line is parsed once.  Returns the quarantine table read back.
+    """
+    pin_utc(spark)
+    catalog = cat.LayerCatalog(spark, fresh_folder(spark, "checked-log"),
+                               fresh_database_name("checked_log"),
+                               tables=cat.CHECKED_TABLES)
+    catalog.create(layers=("silver",))
+    log = tables.read_failure_log(spark, folder)
+    parsed = parse_failure_log(log, keep=("file_name", "line_no", "delivery", "value"))
+    checked = quality.check_lines(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        load = F.date_format("delivery", "yyyy-MM-dd")
+        run = utc_timestamp(run_ts)
+        sinks.replace_partitions(catalog, cat.CHECKED_FAILURE_EVENTS,
+                                 quality.passing_lines(checked), load, run)
+        sinks.replace_partitions(catalog, cat.QUARANTINED_LINES,
+                                 quality.quarantined_lines(checked), load, run)
+    finally:
+        checked.unpersist()
+    return catalog.scan(cat.QUARANTINED_LINES).select(
+        "file_name", "line_no", "delivery", "value", "reason")
+
+
 def declare_over_existing_load(spark: SparkSession, folder: str,
                                load_date: str = DEFAULT_LOAD) -> DataFrame:
     """Run one load, then declare the layer tables afresh over its storage root.

@@ -17,7 +17,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from faultline import schemas
 
@@ -59,6 +59,17 @@ SILVER_FAILURE_EVENTS = TableSpec("silver", "equipment_failure_sensors",
                                   schemas.SILVER_FAILURE_EVENTS)
 GOLD_FAILURE_MART = TableSpec("gold", "equipment_failure_mart", schemas.GOLD_FAILURE_MART)
 
+# Optional silver tables of the checked route: lines that pass every check,
+# and lines set aside with the first failing check.
+CHECKED_FAILURE_EVENTS = TableSpec("silver", "checked_failure_events", StructType([
+    StructField("file_name", StringType()), StructField("line_no", LongType()),
+    *schemas.FAILURE_EVENTS.fields, *schemas.AUDIT_FIELDS]))
+QUARANTINED_LINES = TableSpec("silver", "quarantined_lines", StructType([
+    StructField("file_name", StringType()), StructField("line_no", LongType()),
+    StructField("delivery", DateType()), StructField("value", StringType()),
+    StructField("reason", StringType()), *schemas.AUDIT_FIELDS]))
+CHECKED_TABLES = (CHECKED_FAILURE_EVENTS, QUARANTINED_LINES)
+
 LAYER_TABLES = (BRONZE_EQUIPMENT, BRONZE_EQUIPMENT_SENSORS, BRONZE_FAILURE_LOG,
                 SILVER_DIM_EQUIPMENT, SILVER_FAILURE_EVENTS, GOLD_FAILURE_MART)
 

@@ -53,6 +53,19 @@ def replace_partition(catalog: LayerCatalog, spec: TableSpec, df: DataFrame, par
         catalog.spark.catalog.dropTempView(view)
 
 
+def replace_partitions(catalog: LayerCatalog, spec: TableSpec, df: DataFrame,
+                       partition: Column, run_ts: Column) -> None:
+    """Replace every load partition that ``df`` has rows for, in one write.
+
+    ``partition`` computes each row's load partition.  Partitions without
+    rows in ``df`` stay as they are (dynamic partition overwrite).
+    """
+    rows = df.withColumns({"etl_inserted": run_ts.cast("timestamp"), "partition": partition})
+    (conform(rows, spec).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .insertInto(f"{catalog.database}.{spec.table_name}"))
+
+
 def merge_on_keys(target: DataFrame, source: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
     """Rows of an upsert: target rows no source row matches, then every source row.
 

@@ -146,3 +146,13 @@ def test_uncommitted_version_is_ignored_and_overwritten(spark):
     sinks.upsert(catalog, spec, spark.createDataFrame([(2, "b", "v2")], KEYED))
     assert catalog.current_version(spec) == 2
     assert rows(catalog.scan(spec)) == [(1, "a", "v1"), (2, "b", "v2")]
+
+
+def test_checked_route_stores_each_line_once(spark, sf_small):
+    quarantine = load_jobs.route_checked_failure_log(spark, sf_small)
+    log_rows = spark.read.parquet(f"{sf_small}/failure_log.parquet").count()
+    root = quarantine.inputFiles()[0].split("/silver/")[0]
+    events = spark.read.parquet(f"{root}/silver/checked_failure_events")
+    assert events.count() + quarantine.count() == log_rows
+    both = events.select("file_name", "line_no").intersect(quarantine.select("file_name", "line_no"))
+    assert both.count() == 0
