@@ -115,3 +115,42 @@ def profile_equipment_batches(feed: DataFrame) -> DataFrame:
                       ("rows", "null_ids", "repeated_rows", "stale_rows", "repeated_ids", "ids",
                        "incomplete_rows")])
             .orderBy("delivery"))
+
+
+BATCH_CHECK_COLUMNS = ("rows", "null_ids", "repeated_rows", "stale_rows", "repeated_ids", "ids",
+                       "incomplete_rows")
+
+
+def profile_batch(batch: DataFrame, current: DataFrame) -> DataFrame:
+    """One row of checks for a conformed equipment batch before it is applied.
+
+    ``batch`` has ``equipment_id`` (text), ``name``, ``group_name`` and
+    ``updated_at_dt``; ``current`` holds the open versions, whose start is the
+    newest export time any earlier delivery brought for the id.  The counts
+    are those of :func:`profile_equipment_batches` for one delivery.
+    """
+    distinct_rows = batch.groupBy("equipment_id", "name", "group_name", "updated_at_dt").agg(
+        F.count(F.lit(1)).alias("copies"))
+    prior = current.select(F.col("equipment_id").alias("prior_id"),
+                           F.col("valid_from").alias("prior_newest"))
+    rows = distinct_rows.join(prior, distinct_rows["equipment_id"] == prior["prior_id"], "left")
+    stale = F.col("equipment_id").isNotNull() & (F.col("updated_at_dt") <= F.col("prior_newest"))
+    per_id = (distinct_rows.where(F.col("equipment_id").isNotNull()).groupBy("equipment_id")
+              .agg(F.count_distinct("updated_at_dt").alias("times")))
+    counts = rows.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("equipment_id").isNull(), F.col("copies"))), F.lit(0))
+        .alias("null_ids"),
+        F.coalesce(F.sum("copies") - F.count(F.lit(1)), F.lit(0)).alias("repeated_rows"),
+        F.coalesce(F.sum(F.when(stale, F.col("copies"))), F.lit(0)).alias("stale_rows"),
+        F.coalesce(F.sum(F.when(F.col("name").isNull() | F.col("group_name").isNull(),
+                                F.col("copies"))), F.lit(0)).alias("incomplete_rows"),
+    )
+    id_counts = per_id.agg(F.count(F.when(F.col("times") > 1, 1)).alias("repeated_ids"),
+                           F.count(F.lit(1)).alias("ids"))
+    return counts.select(
+        "rows", "null_ids", "repeated_rows", "stale_rows",
+        id_counts.select("repeated_ids").scalar().alias("repeated_ids"),
+        id_counts.select("ids").scalar().alias("ids"),
+        "incomplete_rows",
+    ).select(*[F.col(c).cast("long").alias(c) for c in BATCH_CHECK_COLUMNS])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from faultline.functions.keys import utc_timestamp
 from faultline.functions.logparse import parse_failure_log
 from faultline.operators import mart as mart_ops
-from faultline.operators import scd2
+from faultline.operators import quality, scd2
 from faultline.sources import catalog as cat
 from faultline.sources import sinks
 from faultline.sources.tables import conform_master
@@ -46,10 +46,17 @@ class LoadInputs:
 class LoadRunner:
     """Runs loads against the layer tables of one catalog."""
 
-    def __init__(self, spark: SparkSession, catalog: cat.LayerCatalog, run_ts: str):
+    def __init__(self, spark: SparkSession, catalog: cat.LayerCatalog, run_ts: str,
+                 check_batches: bool = False):
         self.spark = spark
         self.catalog = catalog
         self.run_ts_text = run_ts
+        self.check_batches = None
+        if check_batches:
+            # Batch checks live beside the layer tables, in the same database.
+            self.check_batches = cat.LayerCatalog(spark, catalog.root, catalog.database,
+                                                  tables=(cat.EQUIPMENT_BATCH_CHECKS,))
+            self.check_batches.create(layers=("silver",))
 
     @property
     def run_ts(self) -> Column:
@@ -68,10 +75,18 @@ class LoadRunner:
         ], self.run_ts)
 
     def silver(self, load_date: str) -> None:
-        """Upsert the dimension with the load's equipment, then replace its events."""
+        """Upsert the dimension with the load's equipment, then replace its events.
+
+        With batch checks on, the batch is profiled against the open versions
+        and the profile recorded in ``silver_equipment_batch_checks`` first.
+        """
         batch = self.catalog.scan(cat.BRONZE_EQUIPMENT, load_date)
         if not batch.isEmpty():
             dimension = self.catalog.scan(cat.SILVER_DIM_EQUIPMENT)
+            if self.check_batches is not None:
+                profile = quality.profile_batch(batch, scd2.current_versions(dimension))
+                sinks.replace_partition(self.check_batches, cat.EQUIPMENT_BATCH_CHECKS, profile,
+                                        load_date, self.run_ts)
             changes = scd2.change_set(scd2.incoming_rows(batch), dimension)
             sinks.upsert(self.catalog, cat.SILVER_DIM_EQUIPMENT, changes)
         lines = self.catalog.scan(cat.BRONZE_FAILURE_LOG, load_date)

@@ -28,7 +28,7 @@ def _runner(spark: SparkSession, label: str, run_ts: str = DEFAULT_RUN_TS) -> Lo
     pin_utc(spark)
     catalog = cat.LayerCatalog(spark, fresh_folder(spark, label), fresh_database_name(label))
     catalog.create()
-    return LoadRunner(spark, catalog, run_ts)
+    return LoadRunner(spark, catalog, run_ts, check_batches=True)
 
 
 def _inputs(spark: SparkSession, folder: str, load_date: str) -> LoadInputs:

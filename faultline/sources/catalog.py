@@ -70,6 +70,12 @@ QUARANTINED_LINES = TableSpec("silver", "quarantined_lines", StructType([
     StructField("reason", StringType()), *schemas.AUDIT_FIELDS]))
 CHECKED_TABLES = (CHECKED_FAILURE_EVENTS, QUARANTINED_LINES)
 
+# Checks of each equipment batch, recorded by the load before the dimension upsert.
+EQUIPMENT_BATCH_CHECKS = TableSpec("silver", "equipment_batch_checks", StructType([
+    *[StructField(c, LongType()) for c in ("rows", "null_ids", "repeated_rows", "stale_rows",
+                                             "repeated_ids", "ids", "incomplete_rows")],
+    *schemas.AUDIT_FIELDS]))
+
 LAYER_TABLES = (BRONZE_EQUIPMENT, BRONZE_EQUIPMENT_SENSORS, BRONZE_FAILURE_LOG,
                 SILVER_DIM_EQUIPMENT, SILVER_FAILURE_EVENTS, GOLD_FAILURE_MART)
 

@@ -156,3 +156,20 @@ def test_checked_route_stores_each_line_once(spark, sf_small):
     assert events.count() + quarantine.count() == log_rows
     both = events.select("file_name", "line_no").intersect(quarantine.select("file_name", "line_no"))
     assert both.count() == 0
+
+
+def test_batch_checks_recorded_before_upsert(spark, sf_small):
+    from faultline.operators import quality
+    from faultline.plans.layers import LoadRunner
+    plain = load_jobs._runner(spark, "checks")
+    runner = LoadRunner(spark, plain.catalog, plain.run_ts_text, check_batches=True)
+    assert plain.check_batches is not None
+    load_jobs._seed_history(runner, spark, sf_small, "2020-04-01")
+    runner.run("2020-04-01", load_jobs._inputs(spark, sf_small, "2020-04-01"))
+    recorded = runner.check_batches.scan(cat.EQUIPMENT_BATCH_CHECKS, "2020-04-01").collect()
+    feed = spark.read.parquet(f"{sf_small}/equipment_feed.parquet")
+    expected = [r for r in quality.profile_equipment_batches(feed).collect()
+                if r.delivery == dt.date(2020, 4, 1)]
+    assert len(recorded) == 1 and len(expected) == 1
+    for column in quality.BATCH_CHECK_COLUMNS:
+        assert recorded[0][column] == expected[0][column], column
