@@ -6,7 +6,7 @@ A well-formed line has six tab-separated fields::
 
 Fields 0, 1, 2, 4 and 5 carry the time, level, sensor, temperature and
 vibration; field 3 is a label.  Every step below is a built-in expression, so
-the whole parse is one shuffle-free projection that stays in generated code.
+the whole parse is a shuffle-free chain of projections in generated code.
 """
 
 from __future__ import annotations
@@ -47,9 +47,6 @@ SENTINEL_VALUE = "0"
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 MEASURE_TYPE = "decimal(18,2)"
 
-EVENT_COLUMNS = ("created_at_dt", "log_level", "sensor_id", "temperature", "vibration")
-
-
 def split_line(value: Column) -> Column:
     """All tab-separated fields of a line; a line without tabs is one field."""
     return F.split(value, FIELD_SEPARATOR)

@@ -177,6 +177,34 @@ def unknown_equipment(events: DataFrame, sensor_map: DataFrame, current: DataFra
             .orderBy(F.col("lines").desc(), F.col("equipment_id")))
 
 
+def failures_by_group_month(mart: DataFrame) -> DataFrame:
+    """Failures per equipment group and calendar month, for trends over time."""
+    return (mart.groupBy("group_name", F.trunc("created_at_dt", "month").alias("month"))
+            .agg(F.sum("count").cast("long").alias("failures"))
+            .orderBy(F.col("group_name").asc_nulls_last(), F.col("month").asc_nulls_last()))
+
+
+def sensor_failure_streaks(mart: DataFrame) -> DataFrame:
+    """Per sensor, its longest run of consecutive days with at least one failure.
+
+    Gaps and islands: over a sensor's distinct failure days in order, the day
+    minus its position is constant within a run.  Windows are per sensor and
+    hold at most one row per day.  Ties keep the earliest run.
+    """
+    days = (mart.where(F.col("sensor_id").isNotNull() & F.col("created_at_dt").isNotNull()
+                       & (F.col("count") > 0))
+            .select("sensor_id", "created_at_dt").distinct())
+    ordered = Window.partitionBy("sensor_id").orderBy("created_at_dt")
+    runs = (days.withColumn("run", F.date_sub("created_at_dt", F.row_number().over(ordered)))
+            .groupBy("sensor_id", "run")
+            .agg(F.count(F.lit(1)).alias("days"), F.min("created_at_dt").alias("streak_start"),
+                 F.max("created_at_dt").alias("streak_end")))
+    best = Window.partitionBy("sensor_id").orderBy(F.col("days").desc(), F.col("streak_start"))
+    return (runs.withColumn("pick", F.row_number().over(best)).where(F.col("pick") == 1)
+            .select("sensor_id", F.col("days").cast("int").alias("longest_streak"),
+                    "streak_start", "streak_end"))
+
+
 def reconcile_totals(spark: SparkSession, lines: DataFrame, events: DataFrame,
                      bridged: DataFrame, mart: DataFrame) -> DataFrame:
     """One row of totals that must agree when no failure is lost or doubled.

@@ -215,6 +215,26 @@ SELECT group_name, equipment_name, sensor_id, failures,
 FROM (SELECT group_name, equipment_name, sensor_id, CAST(sum(count) AS BIGINT) AS failures
       FROM mart WHERE log_level = 'ERROR' GROUP BY ALL)"""
 
+FAILURES_BY_MONTH_SQL = MART_BASE + """
+SELECT group_name, CAST(date_trunc('month', created_at_dt) AS DATE) AS month,
+       CAST(sum(count) AS BIGINT) AS failures
+FROM mart GROUP BY ALL ORDER BY group_name NULLS LAST, month NULLS LAST"""
+
+SENSOR_FAILURE_STREAKS_SQL = MART_BASE + """
+, days AS (
+  SELECT DISTINCT sensor_id, created_at_dt FROM mart
+  WHERE sensor_id IS NOT NULL AND created_at_dt IS NOT NULL AND count > 0
+), runs AS (
+  SELECT sensor_id, count(*) AS days, min(created_at_dt) AS streak_start,
+         max(created_at_dt) AS streak_end
+  FROM (SELECT *, created_at_dt - CAST(row_number() OVER (PARTITION BY sensor_id
+                                                          ORDER BY created_at_dt) AS INTEGER)
+                  AS run FROM days)
+  GROUP BY sensor_id, run
+)
+SELECT sensor_id, CAST(days AS INTEGER) AS longest_streak, streak_start, streak_end FROM runs
+QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY days DESC, streak_start) = 1"""
+
 UNMAPPED_SENSORS_SQL = PARSE_BASE + """
 SELECT sensor_id, count(*) AS lines, min(created_at_dt) AS first_seen,
        max(created_at_dt) AS last_seen

@@ -12,7 +12,6 @@ before it, and the as-of dimension is taken at 2020-07-01 00:00:00 UTC.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -256,6 +255,14 @@ def report_rank_sensors(spark: SparkSession, folder: str, level: str = "ERROR")
     return reports.rank_sensors(mart_all(spark, folder), level)
 
 
+def report_failures_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.failures_by_group_month(mart_all(spark, folder))
+
+
+def report_sensor_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sensor_failure_streaks(mart_all(spark, folder))
+
+
 def report_unmapped_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unmapped_sensors(parsed_lines(spark, folder, keep=()),
                                     tables.read_sensor_map(spark, folder))
@@ -301,7 +308,3 @@ def failure_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_map_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.profile_sensor_map(tables.read_sensor_map(pin_utc(spark), folder),
                                       tables.read_equipment_feed(spark, folder))
-
-
-def as_date(value: str | dt.date) -> dt.date:
-    return tables.as_date(value)

@@ -34,6 +34,8 @@ BATCH = [
     (jobs.report_top_sensors, sql.TOP_SENSORS_SQL),
     (jobs.report_rank_sensors, sql.RANK_SENSORS_SQL),
     (jobs.report_unmapped_sensors, sql.UNMAPPED_SENSORS_SQL),
+    (jobs.report_failures_by_month, sql.FAILURES_BY_MONTH_SQL),
+    (jobs.report_sensor_failure_streaks, sql.SENSOR_FAILURE_STREAKS_SQL),
     (jobs.report_unknown_equipment, sql.UNKNOWN_EQUIPMENT_SQL),
     (jobs.reconcile_mart_totals, sql.RECONCILE_TOTALS_SQL),
     (jobs.failure_log_quarantine, sql.FAILURE_LOG_QUARANTINE_SQL),
