@@ -120,13 +120,45 @@ def partial_daily_sums(events: DataFrame) -> DataFrame:
     )
 
 
-def finish_daily(partials: DataFrame) -> DataFrame:
-    """Final mart rows from enriched partial sums."""
-    return partials.groupBy(*MART_KEYS).agg(
+def finish_daily(partials: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Final mart rows from enriched partial sums (``extra_keys`` group too)."""
+    return partials.groupBy(*MART_KEYS, *extra_keys).agg(
         F.sum("n_rows").cast("int").alias("count"),
         rounded_mean(F.sum("sum_temperature"), F.sum("n_temperature")).alias("avg_temperature"),
         rounded_mean(F.sum("sum_vibration"), F.sum("n_vibration")).alias("avg_vibration"),
-    ).select(*MART_COLUMNS)
+    ).select(*MART_COLUMNS, *extra_keys)
+
+
+def daily_failure_mart_per_load(events: DataFrame, sensor_map: DataFrame,
+                                versions: DataFrame) -> DataFrame:
+    """The daily mart of many loads at once, each against its own current versions.
+
+    ``events`` carries ``load_date``; ``versions`` carries ``opened_in`` and
+    ``replaced_in``, the loads that opened and replaced each version.  A load
+    sees the version opened at or before it and not yet replaced, exactly the
+    open version a run of that load would find.
+    """
+    partials = events.withColumn("created_at_dt", day_bucket(F.col("created_at_dt"))).groupBy(
+        "sensor_id", "log_level", "created_at_dt", "load_date").agg(
+        F.count("sensor_id").alias("n_rows"),
+        F.sum("temperature").alias("sum_temperature"),
+        F.count("temperature").alias("n_temperature"),
+        F.sum("vibration").alias("sum_vibration"),
+        F.count("vibration").alias("n_vibration"),
+    )
+    bridged = bridge_sensors(partials, sensor_map)
+    current = versions.select(
+        F.col("equipment_id").alias("dim_equipment_id"),
+        F.col("name").alias("equipment_name"), "group_name", "opened_in", "replaced_in")
+    condition = ((bridged["equipment_id"] == current["dim_equipment_id"])
+                 & (current["opened_in"] <= bridged["load_date"])
+                 & (current["replaced_in"].isNull()
+                    | (bridged["load_date"] < current["replaced_in"])))
+    joined = bridged.join(current, condition, "left")
+    columns = [c for c in bridged.columns if c != "equipment_id"]
+    enriched = joined.select(*columns, F.col("dim_equipment_id").alias("equipment_id"),
+                             "equipment_name", "group_name")
+    return finish_daily(enriched, extra_keys=("load_date",))
 
 
 def daily_failure_mart(events: DataFrame, sensor_map: DataFrame, current: DataFrame,

@@ -173,11 +173,18 @@ def _newest_per_delivery(conformed: DataFrame) -> DataFrame:
                     F.col("top.group_name").alias("group_name")))
 
 
-def _versions_from_starts(starts: DataFrame) -> DataFrame:
-    """Turn (equipment_id, delivery, ts, name, group_name) version starts into rows."""
+def _versions_from_starts(starts: DataFrame, keep_deliveries: bool = False) -> DataFrame:
+    """Turn (equipment_id, delivery, ts, name, group_name) version starts into rows.
+
+    With ``keep_deliveries`` the rows also carry ``opened_in``, the delivery
+    that opened the version, and ``replaced_in``, the one that closed it.
+    """
     by_id = Window.partitionBy("equipment_id").orderBy("delivery")
-    with_next = starts.withColumn("next_start", F.lead("ts").over(by_id))
+    with_next = (starts.withColumn("next_start", F.lead("ts").over(by_id))
+                 .withColumn("next_delivery", F.lead("delivery").over(by_id)))
     is_open = F.col("next_start").isNull()
+    extra = [F.col("delivery").alias("opened_in"),
+             F.col("next_delivery").alias("replaced_in")] if keep_deliveries else []
     return with_next.select(
         surrogate_key(F.col("equipment_id"), F.col("ts")).alias("equipment_sk"),
         "equipment_id", "name", "group_name",
@@ -185,11 +192,13 @@ def _versions_from_starts(starts: DataFrame) -> DataFrame:
         is_open.alias("current"),
         F.col("ts").alias("valid_from"),
         F.when(is_open, open_valid_to()).otherwise(F.col("next_start")).alias("valid_to"),
+        *extra,
     )
 
 
 def replay_deliveries(conformed: DataFrame, up_to: str | dt.date | None = None,
-                      before: str | dt.date | None = None) -> DataFrame:
+                      before: str | dt.date | None = None,
+                      keep_deliveries: bool = False) -> DataFrame:
     """The dimension after applying every delivery in date order from empty.
 
     ``conformed`` has ``equipment_id`` (text), ``name``, ``group_name``,
@@ -207,7 +216,7 @@ def replay_deliveries(conformed: DataFrame, up_to: str | dt.date | None = None,
     starts = (per_delivery.withColumn("prior_newest", F.max("ts").over(earlier))
               .where(F.col("prior_newest").isNull() | (F.col("ts") > F.col("prior_newest")))
               .drop("prior_newest"))
-    return _versions_from_starts(starts)
+    return _versions_from_starts(starts, keep_deliveries)
 
 
 # A delivery's newest row opens a version only when it is newer than the open

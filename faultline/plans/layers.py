@@ -159,3 +159,49 @@ def replay_loads(runner: LoadRunner, feed: DataFrame, sensor_map: DataFrame, log
         runner.run(load_date.isoformat(), inputs)
         previous = load_date
     return runner.catalog.scan(cat.GOLD_FAILURE_MART)
+
+
+def backfill_loads(runner: LoadRunner, feed: DataFrame, sensor_map: DataFrame,
+                   log: DataFrame) -> DataFrame:
+    """Build every load's partitions in one pass each, as running them in order would.
+
+    The set-based way to rebuild history: each layer table is written once,
+    with every load partition replaced together, instead of one small job per
+    load and table.  Equipment deliveries belong to the first load on or
+    after their date (a mapping as long as the list of deliveries, so it is
+    broadcast); the dimension is the closed-form replay over loads; each
+    load's gold rows meet the version that was open when that load ran.
+    Returns the whole gold table.
+    """
+    spark, catalog, run_ts = runner.spark, runner.catalog, runner.run_ts
+    loads = load_dates(log)
+    deliveries = sorted(r.delivery for r in feed.select("delivery").distinct().collect())
+    pairs = [(d, next((load for load in loads if load >= d), None)) for d in deliveries]
+    applies_at = spark.createDataFrame([p for p in pairs if p[1] is not None],
+                                       "delivery date, load_date date")
+    equipment = conform_master(feed).join(F.broadcast(applies_at), "delivery")
+    load_text = F.date_format("load_date", "yyyy-MM-dd")
+
+    sinks.replace_partitions(catalog, cat.BRONZE_EQUIPMENT, equipment, load_text, run_ts)
+    # Every load lands the whole map; the load dates are a literal list, so
+    # the copies come from a generator, not a join.
+    every_load = F.explode(F.array(*[F.lit(load.isoformat()) for load in loads]))
+    sinks.replace_partitions(catalog, cat.BRONZE_EQUIPMENT_SENSORS,
+                             sensor_map.select("equipment_id", "sensor_id",
+                                               every_load.alias("load")),
+                             F.col("load"), run_ts)
+    lines = log.withColumn("load_date", F.col("delivery"))
+    sinks.replace_partitions(catalog, cat.BRONZE_FAILURE_LOG, lines.select("value", "load_date"),
+                             load_text, run_ts)
+
+    by_load = equipment.drop("delivery").withColumnRenamed("load_date", "delivery")
+    versions = scd2.replay_deliveries(by_load, keep_deliveries=True)
+    sinks.overwrite_versioned(catalog, cat.SILVER_DIM_EQUIPMENT, versions)
+    events = parse_failure_log(lines, keep=("load_date",))
+    sinks.replace_partitions(catalog, cat.SILVER_FAILURE_EVENTS, events, load_text, run_ts)
+
+    stored_events = catalog.scan(cat.SILVER_FAILURE_EVENTS).withColumn(
+        "load_date", F.to_date("partition"))
+    mart = mart_ops.daily_failure_mart_per_load(stored_events, sensor_map, versions)
+    sinks.replace_partitions(catalog, cat.GOLD_FAILURE_MART, mart, load_text, run_ts)
+    return catalog.scan(cat.GOLD_FAILURE_MART)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from faultline.functions.logparse import parse_failure_log
 from faultline.functions.keys import utc_timestamp
 from faultline.operators import quality, scd2
-from faultline.plans.layers import LoadInputs, LoadRunner, replay_loads
+from faultline.plans.layers import LoadInputs, LoadRunner, backfill_loads, replay_loads
 from faultline.session import fresh_database_name, fresh_folder, pin_utc
 from faultline.sources import catalog as cat
 from faultline.sources import sinks, tables
@@ -94,6 +94,14 @@ def replay_all_loads(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(spark, folder, "replay-loads")
 
 
+def backfill_all_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every load date's partitions built in one set-based pass; returns the gold table."""
+    runner = _runner(spark, "backfill-loads")
+    return backfill_loads(runner, tables.read_equipment_feed(spark, folder),
+                          tables.read_sensor_map(spark, folder),
+                          tables.read_failure_log(spark, folder))
+
+
 def restart_after_stop(spark: SparkSession, folder: str, load_date: str = RESTART_LOAD) -> DataFrame:
     """As :func:`replay_all_loads`, with one load stopped after silver and rerun."""
     return _replay(spark, folder, "restart-loads", stop_once=(load_date, "silver"))

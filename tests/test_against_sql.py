@@ -62,6 +62,7 @@ LOADS = [
     (load_jobs.publish_bronze_twice, sql.PUBLISHED_BRONZE_SQL),
     (load_jobs.drop_and_redeclare, sql.LAYER_ROW_COUNTS_SQL),
     (load_jobs.declare_over_existing_load, sql.LAYER_ROW_COUNTS_SQL),
+    (load_jobs.backfill_all_loads, sql.REPLAYED_GOLD_SQL),
 ]
 
 

@@ -173,3 +173,15 @@ def test_batch_checks_recorded_before_upsert(spark, sf_small):
     assert len(recorded) == 1 and len(expected) == 1
     for column in quality.BATCH_CHECK_COLUMNS:
         assert recorded[0][column] == expected[0][column], column
+
+
+def test_backfill_builds_the_same_tables_as_loads_in_order(spark, sf_small):
+    sequential = load_jobs._runner(spark, "in-order")
+    load_jobs.replay_loads(sequential, spark.read.parquet(f"{sf_small}/equipment_feed.parquet"),
+                           spark.read.parquet(f"{sf_small}/sensor_map.parquet"),
+                           spark.read.parquet(f"{sf_small}/failure_log.parquet"))
+    at_once = load_jobs._runner(spark, "at-once")
+    load_jobs.backfill_loads(at_once, spark.read.parquet(f"{sf_small}/equipment_feed.parquet"),
+                             spark.read.parquet(f"{sf_small}/sensor_map.parquet"),
+                             spark.read.parquet(f"{sf_small}/failure_log.parquet"))
+    assert snapshot(at_once.catalog) == snapshot(sequential.catalog)
