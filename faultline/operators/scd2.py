@@ -219,6 +219,27 @@ def replay_deliveries(conformed: DataFrame, up_to: str | dt.date | None = None,
     return _versions_from_starts(starts, keep_deliveries)
 
 
+# Sorts before any real delivery, so a stored open version is applied first.
+STORED_STATE = "0001-01-01"
+
+
+def continue_replay(dimension: DataFrame, conformed: DataFrame) -> DataFrame:
+    """Versions that applying later deliveries to a stored dimension touches.
+
+    Each id's open version enters the closed-form replay as the first step,
+    so it is either kept open or closed by the first newer delivery, and its
+    surrogate key (from the id and its start) comes out unchanged.  Returns
+    the re-derived open versions and all new ones, with ``opened_in`` and
+    ``replaced_in``; upserting them on ``equipment_sk`` gives the dimension
+    after the deliveries.
+    """
+    seed = current_versions(dimension).select(
+        "equipment_id", "name", "group_name", F.col("valid_from").alias("updated_at_dt"),
+        F.expr(f"DATE'{STORED_STATE}'").alias("delivery"))
+    steps = conformed.select("equipment_id", "name", "group_name", "updated_at_dt", "delivery")
+    return replay_deliveries(seed.unionByName(steps), keep_deliveries=True)
+
+
 # A delivery's newest row opens a version only when it is newer than the open
 # version and its name or group differs from it (NULL-safe).  The open version
 # does not move when a row is skipped, so this is a fold over each id's

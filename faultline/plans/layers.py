@@ -162,22 +162,28 @@ def replay_loads(runner: LoadRunner, feed: DataFrame, sensor_map: DataFrame, log
 
 
 def backfill_loads(runner: LoadRunner, feed: DataFrame, sensor_map: DataFrame,
-                   log: DataFrame) -> DataFrame:
-    """Build every load's partitions in one pass each, as running them in order would.
+                   log: DataFrame, after: dt.date | None = None,
+                   up_to: dt.date | None = None) -> DataFrame:
+    """Build many loads' partitions in one pass each, as running them in order would.
 
     The set-based way to rebuild history: each layer table is written once,
-    with every load partition replaced together, instead of one small job per
-    load and table.  Equipment deliveries belong to the first load on or
-    after their date (a mapping as long as the list of deliveries, so it is
-    broadcast); the dimension is the closed-form replay over loads; each
-    load's gold rows meet the version that was open when that load ran.
-    Returns the whole gold table.
+    with every selected load partition replaced together, instead of one small
+    job per load and table.  ``after`` / ``up_to`` select the loads (exclusive
+    / inclusive); the stored dimension is continued from its open versions, so
+    a backfill can follow loads that already ran.  Equipment deliveries belong
+    to the first load on or after their date (a mapping as long as the list
+    of deliveries, so it is broadcast); each load's gold rows meet the version
+    that was open when that load ran.  Returns the whole gold table.
     """
     spark, catalog, run_ts = runner.spark, runner.catalog, runner.run_ts
-    loads = load_dates(log)
+    every = load_dates(log)
+    loads = [load for load in every if (after is None or load > after)
+             and (up_to is None or load <= up_to)]
+    if not loads:
+        return catalog.scan(cat.GOLD_FAILURE_MART)
     deliveries = sorted(r.delivery for r in feed.select("delivery").distinct().collect())
-    pairs = [(d, next((load for load in loads if load >= d), None)) for d in deliveries]
-    applies_at = spark.createDataFrame([p for p in pairs if p[1] is not None],
+    pairs = [(d, next((load for load in every if load >= d), None)) for d in deliveries]
+    applies_at = spark.createDataFrame([p for p in pairs if p[1] in loads],
                                        "delivery date, load_date date")
     equipment = conform_master(feed).join(F.broadcast(applies_at), "delivery")
     load_text = F.date_format("load_date", "yyyy-MM-dd")
@@ -190,18 +196,37 @@ def backfill_loads(runner: LoadRunner, feed: DataFrame, sensor_map: DataFrame,
                              sensor_map.select("equipment_id", "sensor_id",
                                                every_load.alias("load")),
                              F.col("load"), run_ts)
-    lines = log.withColumn("load_date", F.col("delivery"))
+    in_range = F.col("delivery") >= F.lit(loads[0])
+    in_range = in_range & (F.col("delivery") <= F.lit(loads[-1]))
+    lines = log.where(in_range).withColumn("load_date", F.col("delivery"))
     sinks.replace_partitions(catalog, cat.BRONZE_FAILURE_LOG, lines.select("value", "load_date"),
                              load_text, run_ts)
 
+    stored = catalog.scan(cat.SILVER_DIM_EQUIPMENT)
     by_load = equipment.drop("delivery").withColumnRenamed("load_date", "delivery")
-    versions = scd2.replay_deliveries(by_load, keep_deliveries=True)
-    sinks.overwrite_versioned(catalog, cat.SILVER_DIM_EQUIPMENT, versions)
+    touched = scd2.continue_replay(stored, by_load)
+    sinks.overwrite_versioned(catalog, cat.SILVER_DIM_EQUIPMENT,
+                              scd2.upsert_versions(stored, touched))
     events = parse_failure_log(lines, keep=("load_date",))
     sinks.replace_partitions(catalog, cat.SILVER_FAILURE_EVENTS, events, load_text, run_ts)
 
-    stored_events = catalog.scan(cat.SILVER_FAILURE_EVENTS).withColumn(
-        "load_date", F.to_date("partition"))
-    mart = mart_ops.daily_failure_mart_per_load(stored_events, sensor_map, versions)
+    stored_events = (catalog.scan(cat.SILVER_FAILURE_EVENTS)
+                     .where(F.col("partition").isin(*[load.isoformat() for load in loads]))
+                     .withColumn("load_date", F.to_date("partition")))
+    mart = mart_ops.daily_failure_mart_per_load(stored_events, sensor_map, touched)
     sinks.replace_partitions(catalog, cat.GOLD_FAILURE_MART, mart, load_text, run_ts)
     return catalog.scan(cat.GOLD_FAILURE_MART)
+
+
+def restart_sequence(runner: LoadRunner, feed: DataFrame, sensor_map: DataFrame, log: DataFrame,
+                     stopped: dt.date, step: str = "silver") -> DataFrame:
+    """Loads before ``stopped`` backfilled, that load stopped after ``step`` and
+    started again from its beginning, then the later loads backfilled."""
+    backfill_loads(runner, feed, sensor_map, log, up_to=stopped - dt.timedelta(days=1))
+    previous = max((load for load in load_dates(log) if load < stopped), default=None)
+    inputs = LoadInputs(equipment=equipment_for_load(feed, previous, stopped),
+                        sensor_map=sensor_map,
+                        log_lines=log.where(F.col("delivery") == F.lit(stopped)))
+    runner.run(stopped.isoformat(), inputs, stop_after=step)
+    runner.run(stopped.isoformat(), inputs)
+    return backfill_loads(runner, feed, sensor_map, log, after=stopped)

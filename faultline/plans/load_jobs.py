@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from faultline.functions.logparse import parse_failure_log
 from faultline.functions.keys import utc_timestamp
 from faultline.operators import quality, scd2
-from faultline.plans.layers import LoadInputs, LoadRunner, backfill_loads, replay_loads
+from faultline.plans.layers import (LoadInputs, LoadRunner, backfill_loads, replay_loads,
+                                    restart_sequence)
 from faultline.session import fresh_database_name, fresh_folder, pin_utc
 from faultline.sources import catalog as cat
 from faultline.sources import sinks, tables
@@ -103,8 +104,23 @@ def backfill_all_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restart_after_stop(spark: SparkSession, folder: str, load_date: str = RESTART_LOAD) -> DataFrame:
-    """As :func:`replay_all_loads`, with one load stopped after silver and rerun."""
-    return _replay(spark, folder, "restart-loads", stop_once=(load_date, "silver"))
+    """The load sequence with one load stopped after silver and started again.
+
+    Loads before it are backfilled, the stopped load runs, stops, and runs
+    again from its start with the same ``run_ts``, and later loads follow;
+    the tables end as an uninterrupted sequence leaves them.
+    """
+    runner = _runner(spark, "restart-loads")
+    return restart_sequence(runner, tables.read_equipment_feed(spark, folder),
+                            tables.read_sensor_map(spark, folder),
+                            tables.read_failure_log(spark, folder),
+                            stopped=tables.as_date(load_date))
+
+
+def restart_after_stop_in_order(spark: SparkSession, folder: str,
+                                load_date: str = RESTART_LOAD) -> DataFrame:
+    """As :func:`restart_after_stop`, running every load one after another."""
+    return _replay(spark, folder, "restart-in-order", stop_once=(load_date, "silver"))
 
 
 def scan_silver_partition(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,12 +58,16 @@ def replace_partitions(catalog: LayerCatalog, spec: TableSpec, df: DataFrame,
     """Replace every load partition that ``df`` has rows for, in one write.
 
     ``partition`` computes each row's load partition.  Partitions without
-    rows in ``df`` stay as they are (dynamic partition overwrite).
+    rows in ``df`` stay as they are: the table's folder is written with
+    dynamic partition overwrite, then the new partitions are registered.
     """
     rows = df.withColumns({"etl_inserted": run_ts.cast("timestamp"), "partition": partition})
     (conform(rows, spec).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .insertInto(f"{catalog.database}.{spec.table_name}"))
+     .partitionBy("partition")
+     .parquet(catalog.location(spec)))
+    catalog.spark.catalog.recoverPartitions(f"{catalog.database}.{spec.table_name}")
+    catalog.spark.catalog.refreshTable(f"{catalog.database}.{spec.table_name}")
 
 
 def merge_on_keys(target: DataFrame, source: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:

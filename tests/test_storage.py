@@ -185,3 +185,26 @@ def test_backfill_builds_the_same_tables_as_loads_in_order(spark, sf_small):
                              spark.read.parquet(f"{sf_small}/sensor_map.parquet"),
                              spark.read.parquet(f"{sf_small}/failure_log.parquet"))
     assert snapshot(at_once.catalog) == snapshot(sequential.catalog)
+
+
+def test_restart_leaves_the_same_tables(spark, sf_small):
+    feed = spark.read.parquet(f"{sf_small}/equipment_feed.parquet")
+    sensor_map = spark.read.parquet(f"{sf_small}/sensor_map.parquet")
+    log = spark.read.parquet(f"{sf_small}/failure_log.parquet")
+    uninterrupted = load_jobs._runner(spark, "uninterrupted")
+    load_jobs.backfill_loads(uninterrupted, feed, sensor_map, log)
+    restarted = load_jobs._runner(spark, "restarted")
+    load_jobs.restart_sequence(restarted, feed, sensor_map, log, stopped=dt.date(2020, 7, 1))
+    assert snapshot(restarted.catalog) == snapshot(uninterrupted.catalog)
+
+
+def test_replace_partitions_keeps_partitions_it_has_no_rows_for(spark):
+    catalog = cat.LayerCatalog(spark, fresh_folder(spark, "dynamic"), fresh_database_name("dynamic"))
+    catalog.create(layers=("bronze",))
+    run_ts = utc_timestamp("2024-01-01 00:00:00")
+    lines = spark.createDataFrame([("a", "A"), ("b", "B"), ("c", "B")], "value string, load string")
+    sinks.replace_partitions(catalog, cat.BRONZE_FAILURE_LOG, lines, F.col("load"), run_ts)
+    again = spark.createDataFrame([("d", "B")], "value string, load string")
+    sinks.replace_partitions(catalog, cat.BRONZE_FAILURE_LOG, again, F.col("load"), run_ts)
+    got = sorted((r.value, r.partition) for r in catalog.scan(cat.BRONZE_FAILURE_LOG).collect())
+    assert got == [("a", "A"), ("d", "B")]
