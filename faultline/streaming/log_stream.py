@@ -20,6 +20,8 @@ so a replayed batch overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -156,6 +158,11 @@ def acceptance_start(delivery: Column) -> Column:
     return F.to_timestamp(F.trunc(F.add_months(delivery, -1), "month"))
 
 
+def first_day_of_previous_month(day: dt.date) -> dt.date:
+    """The first day accepted by a delivery on ``day`` (plain date arithmetic)."""
+    return (day.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+
+
 def is_late(event_time: Column, delivery: Column) -> Column:
     return event_time.isNull() | (event_time < acceptance_start(delivery))
 
@@ -221,8 +228,7 @@ def _close_days(spark: SparkSession, batch: DataFrame, batch_id: int, out_root:
     if newest is None:
         watermark = previous
     else:
-        watermark = spark.range(1).select(
-            F.trunc(F.add_months(F.lit(newest), -1), "month").alias("w")).collect()[0]["w"]
+        watermark = first_day_of_previous_month(newest)
         if previous is not None and previous > watermark:
             watermark = previous
     (spark.createDataFrame([(batch_id, watermark)], "batch long, watermark date")

@@ -83,3 +83,11 @@ def test_dimension_stream_equals_replay(spark, sf_small):
     expected = scd2.replay_deliveries(tables.conform_master(feed))
     assert sorted(map(tuple, catalog.scan(cat.SILVER_DIM_EQUIPMENT).collect()), key=repr) == \
         sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_first_day_of_previous_month_matches_spark(spark):
+    import datetime as dt
+    days = [dt.date(2019, 5, 1), dt.date(2020, 1, 1), dt.date(2020, 3, 31), dt.date(2021, 12, 15)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    spark_days = [r.w for r in df.select(F.trunc(F.add_months("d", -1), "month").alias("w")).collect()]
+    assert [log_stream.first_day_of_previous_month(d) for d in days] == spark_days
