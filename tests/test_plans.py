@@ -45,3 +45,21 @@ def test_mart_aggregates_before_joining(spark, sf_small):
     first_join = next(i for i, line in enumerate(lines) if "Join" in line)
     below = "\n".join(lines[first_join:])
     assert "Aggregate" in below, "events are reduced to partial sums below the joins"
+
+
+def test_range_joins_stay_equi_joins(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from faultline.operators import mart, scd2
+    from faultline.sources import tables
+
+    feed = tables.conform_master(tables.read_equipment_feed(spark, sf_small))
+    versions = scd2.replay_deliveries(feed, keep_deliveries=True)
+    events = jobs.parsed_lines(spark, sf_small, keep=()).withColumn("load_date",
+                                                                     F.to_date("created_at_dt"))
+    per_load = mart.daily_failure_mart_per_load(events, tables.read_sensor_map(spark, sf_small),
+                                                versions)
+    for df in (per_load, jobs.daily_failures_as_of(spark, sf_small)):
+        text = plan_text(df)
+        assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+        assert "HashJoin" in text or "SortMergeJoin" in text
