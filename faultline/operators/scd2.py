@@ -317,3 +317,20 @@ def check_history(dimension: DataFrame) -> DataFrame:
 
 def _date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
+def group_moves(dimension: DataFrame) -> DataFrame:
+    """Each change of group between consecutive versions of an id.
+
+    One row per move: the id, the group it left and joined (NULL-safe
+    comparison, so gaining or losing a group counts), and the start of the
+    version that carries the new group.
+    """
+    by_start = Window.partitionBy("equipment_id").orderBy("valid_from")
+    with_previous = (dimension
+                     .withColumn("from_group", F.lag("group_name").over(by_start))
+                     .withColumn("position", F.row_number().over(by_start)))
+    moved = (F.col("position") > 1) & ~F.col("from_group").eqNullSafe(F.col("group_name"))
+    return with_previous.where(moved).select(
+        "equipment_id", "from_group", F.col("group_name").alias("to_group"),
+        F.col("valid_from").alias("moved_at"))

@@ -357,6 +357,15 @@ WHERE valid_from <= TIMESTAMP '2020-07-01 00:00:00' AND TIMESTAMP '2020-07-01 00
 APPLY_DELIVERY_SQL = replay_sql("AND delivery <= DATE '2021-10-01'") + """
 SELECT * FROM versions"""
 
+GROUP_MOVES_SQL = replay_sql() + """
+SELECT equipment_id, from_group, to_group, moved_at FROM (
+  SELECT equipment_id,
+         lag(group_name) OVER (PARTITION BY equipment_id ORDER BY valid_from) AS from_group,
+         group_name AS to_group, valid_from AS moved_at,
+         row_number() OVER (PARTITION BY equipment_id ORDER BY valid_from) AS position
+  FROM versions)
+WHERE position > 1 AND from_group IS DISTINCT FROM to_group"""
+
 HISTORY_CHECK_SQL = replay_sql() + """
 , flagged AS (
   SELECT *, count(*) OVER (PARTITION BY equipment_sk) > 1 AS duplicate_key,

@@ -182,6 +182,11 @@ def dimension_as_of(spark: SparkSession, folder: str, instant: str = DEFAULT_AS_
     return scd2.as_of(replay_dimension(spark, folder), utc_timestamp(instant))
 
 
+def report_group_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Every move of an equipment between groups, over its whole history."""
+    return scd2.group_moves(replay_dimension(spark, folder))
+
+
 def dimension_history_check(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.check_history(replay_dimension(spark, folder))
 

@@ -48,6 +48,7 @@ BATCH = [
     (jobs.scd2_changes, sql.SCD2_CHANGES_SQL),
     (jobs.dimension_as_of, sql.DIMENSION_AS_OF_SQL),
     (jobs.dimension_history_check, sql.HISTORY_CHECK_SQL),
+    (jobs.report_group_moves, sql.GROUP_MOVES_SQL),
     (jobs.replay_dimension_changed_only, sql.REPLAY_CHANGED_ONLY_SQL),
 ]
 
