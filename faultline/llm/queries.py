@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.llm.decontamination import find_benchmark_passages
 from faultline.llm.language_id import identify_languages
 from faultline.llm.minhash import near_duplicates
+from faultline.llm.secret_scan import scan_secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +32,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "lang", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     return identify_languages(docs, ~F.col("held_out")).select(
         "doc_id", "held_out", "lang_pred", "score", "bits", "accepted")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document; a document is a repository, its source the owner."""
+    return scan_secrets(_table(spark, folder, "documents"), "doc_id", "text", "doc_id", "source")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in ten-word windows of benchmark items."""
+    return find_benchmark_passages(_table(spark, folder, "documents"),
+                                   _table(spark, folder, "benchmark"))
