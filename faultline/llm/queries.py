@@ -7,13 +7,17 @@ per document or vector unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm.decontamination import find_benchmark_passages
 from faultline.llm.language_id import identify_languages
 from faultline.llm.minhash import near_duplicates
+from faultline.llm.packing import pack_sequences
 from faultline.llm.secret_scan import scan_secrets
+from faultline.llm.token_files import new_token_folder, read_token_files, write_token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +47,25 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that stand in ten-word windows of benchmark items."""
     return find_benchmark_passages(_table(spark, folder, "documents"),
                                    _table(spark, folder, "benchmark"))
+
+
+def document_token_files(spark: SparkSession, folder: str,
+                         tokenizer: str | None = None) -> DataFrame:
+    """Token ids of every document, written to binary files and read back."""
+    docs = _table(spark, folder, "documents")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = write_token_files(docs, tokenizer, new_token_folder(docs))
+    return read_token_files(files).select(F.col("id").alias("doc_id"), "start", "n_tokens",
+                                          F.crc32("tokens").alias("ids_crc32"))
+
+
+def with_packing_columns(docs: DataFrame) -> DataFrame:
+    """Add ``words`` (words and punctuation marks) and ``copies`` (a digest equal for equal wordings)."""
+    return docs.select("doc_id", "source", F.regexp_count("text", F.lit(r"\w+|[^\w\s]")).alias("words"),
+                       F.xxhash64(F.regexp_replace(F.lower("text"), r"\W+", " ")).alias("copies"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of 2,048 words and marks, never with two documents of one source or wording."""
+    return pack_sequences(with_packing_columns(_table(spark, folder, "documents")),
+                          "words", "source", "copies")
