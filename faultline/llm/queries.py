@@ -18,6 +18,8 @@ from faultline.llm.minhash import near_duplicates
 from faultline.llm.packing import pack_sequences
 from faultline.llm.secret_scan import scan_secrets
 from faultline.llm.token_files import new_token_folder, read_token_files, write_token_files
+from faultline.llm.toxicity import classify_toxicity
+from faultline.llm.vector_join import near_duplicate_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +71,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sequences of 2,048 words and marks, never with two documents of one source or wording."""
     return pack_sequences(with_packing_columns(_table(spark, folder, "documents")),
                           "words", "source", "copies")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality and toxicity of every document, the second informed by the first."""
+    found = classify_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"),
+                              ["quality", "toxic"])
+    return found.withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))

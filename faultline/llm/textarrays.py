@@ -22,6 +22,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_MARK = np.ones(256, dtype=bool)
+_MARK[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
 @dataclass
@@ -81,18 +83,20 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def words_of(block: TextBlock, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words_of(block: TextBlock, lower: bool,
+             marks_break: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words between ASCII white space: hashes, starts, ends and row bounds.
 
-    ``bounds[i]:bounds[i + 1]`` are the words of row ``first + i``.  With
-    ``lower``, A to Z hash as a to z.  Words never cross rows.
+    ``bounds[i]:bounds[i + 1]`` are the words of row ``first + i``.
+    With ``lower``, A to Z hash as a to z; with ``marks_break``, all of ASCII but
+    letters and digits separates words.  Words never cross rows.
     """
     data = block.data
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), none, none, np.zeros(len(block.bounds), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~(_MARK if marks_break else _SPACE)[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     row_starts = block.bounds[:-1][block.bounds[:-1] < n]
