@@ -17,9 +17,11 @@ from faultline.llm.language_id import identify_languages
 from faultline.llm.minhash import near_duplicates
 from faultline.llm.packing import pack_sequences
 from faultline.llm.secret_scan import scan_secrets
+from faultline.llm.suffix_repeats import remove_repeated_strings
 from faultline.llm.token_files import new_token_folder, read_token_files, write_token_files
 from faultline.llm.toxicity import classify_toxicity
 from faultline.llm.vector_join import near_duplicate_vectors
+from faultline.llm.word_repeats import remove_repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +85,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 50 words and more that stand in earlier ones."""
+    return remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the strings of 100 bytes and more that start earlier in the corpus."""
+    return remove_repeated_strings(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -110,3 +110,16 @@ def words_of(block: TextBlock, lower: bool,
     np.cumsum(_SPREAD[_LOWER[data] if lower else data] * up[:n], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts])
     return hashes, starts, ends, np.searchsorted(starts, block.bounds)
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ``values[start:end]`` that are equal for equal contents."""
+    up, down = _POWERS.upto(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
+def spread_bytes(data: np.ndarray) -> np.ndarray:
+    """A random 64-bit value for each byte."""
+    return _SPREAD[data]
