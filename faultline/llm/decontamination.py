@@ -57,8 +57,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
     Returns the id, ``n_words``, ``n_hit`` (words inside any occurrence of a
     window), ``n_items`` and ``items_sha256`` (the items whose windows occur),
-    ``contaminated``, and ``n_near`` (items of which most words stand in place
-    at one offset, whole windows or not).
+    ``contaminated``, ``n_near`` (items of which most words stand in place at one
+    offset, whole windows or not) and ``row_digest``.
     """
     rows = docs.select(F.col(id_col).alias("id"), row_digest(id_col, text_col).alias("row"),
                        F.col(text_col).alias("text"))
@@ -107,4 +107,4 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
                     F.size("items").cast("long").alias("n_items"),
                     sha256_of_list(F.col("items")).alias("items_sha256"),
                     (F.size("items") > 0).alias("contaminated"),
-                    F.coalesce("n_near", F.lit(0)).alias("n_near")))
+                    F.coalesce("n_near", F.lit(0)).alias("n_near"), F.col("row").alias("row_digest")))

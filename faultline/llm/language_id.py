@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.staging import staged
+from faultline.llm.staging import row_digest, staged
 
 ORDER = 4
 UNKNOWN = "und"
@@ -208,22 +208,21 @@ def cross_entropies(models: list[KneserNey], texts: list[str | None]) -> tuple[n
     return bits, sizes
 
 
-def identify_languages(docs: DataFrame, labelled: Column, text_col: str = "text",
+def identify_languages(docs: DataFrame, labelled: Column, id_col: str = "doc_id", text_col: str = "text",
                        label_col: str = "lang") -> DataFrame:
-    """Add the language of every text to ``docs``.
+    """The language of every text.
 
     Rows where ``labelled`` holds and the label is not null train the models and
-    calibrate the rejection; no prediction reads a label.  The result has the
-    rows and columns of ``docs`` without its text, and ``lang_pred``, ``score``
-    (0 to 1, the share of the chosen language among all), ``bits`` (its mean
-    cross-entropy) and ``accepted``.  Without any labelled text every text is ``und``.
+    calibrate the rejection; no prediction reads a label.  Returns per row of
+    ``docs`` the id, ``lang_pred``, ``score`` (0 to 1, the share of the chosen
+    language among all), ``bits`` (its mean cross-entropy), ``accepted`` and
+    ``row_digest``.  Without any labelled text every text is ``und``.
     """
     spark = docs.sparkSession
     known = F.when(labelled, F.col(label_col).cast("string"))
     models = train(docs.select(F.col(text_col).alias("text"), known.alias("lang")), "text", "lang")
     shared = spark.sparkContext.broadcast((list(models), list(models.values())))
-    carried = [name for name in docs.columns if name != text_col]
-    rows = docs.select(F.struct(*carried).alias("row") if carried else F.struct(F.lit(0)).alias("row"),
+    rows = docs.select(F.col(id_col).alias("id"), row_digest(id_col, text_col).alias("row"),
                        known.alias("known"), F.col(text_col).cast("string").alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,17 +236,17 @@ def identify_languages(docs: DataFrame, labelled: Column, text_col: str = "text"
             shares = np.exp2((least[:, None] - bits) * np.minimum(sizes, 50)[:, None])
             some = sizes > 0
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("known"),
+                [batch.column("id"), batch.column("row"), batch.column("known"),
                  pa.array([names[x] if ok else UNKNOWN for x, ok in zip(best, some, strict=True)]),
                  pa.array(np.where(some, 1 / shares.sum(axis=1), 0.0)), pa.array(least),
-                 pa.array(sizes)], ["row", "known", "lang_pred", "score", "bits", "letters"])
+                 pa.array(sizes)], ["id", "row", "known", "lang_pred", "score", "bits", "letters"])
 
-    kinds = f"row {rows.schema['row'].dataType.simpleString()}, known string, "
+    kinds = f"id {rows.schema['id'].dataType.simpleString()}, row long, known string, "
     scored = staged(rows.mapInArrow(
         score, kinds + "lang_pred string, score double, bits double, letters long"), "languages")
     usual = (scored.where(f"known = lang_pred and letters >= {SURE_LENGTH}").groupBy("lang_pred")
              .agg((F.percentile_approx("bits", 0.99, 1000) + SLACK_BITS).alias("most")))
     fits = (F.col("bits") <= F.col("most")) | F.col("most").isNull() | (F.col("letters") < SURE_LENGTH)
     return (scored.join(usual, "lang_pred", "left")
-            .select(*[F.col("row")[name].alias(name) for name in carried],
-                    "lang_pred", "score", "bits", ((F.col("letters") > 0) & fits).alias("accepted")))
+            .select(F.col("id").alias(id_col), "lang_pred", "score", "bits",
+                    ((F.col("letters") > 0) & fits).alias("accepted"), F.col("row").alias("row_digest")))

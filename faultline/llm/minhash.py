@@ -247,8 +247,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Words lie between ASCII white space, with A to Z lower-cased; ``width``
     words make a shingle.  Returns per row of ``docs``: the id, ``n_shingles``,
-    ``component_id`` (the smallest id reachable over links, its own included)
-    and ``kept`` (whether that is its own id).
+    ``component_id`` (the smallest id reachable over links, its own included),
+    ``kept`` (whether that is its own id) and ``row_digest``.  A row without an id
+    is kept only if no row that it links with has one.
     """
     rows = staged(sketches(docs, id_col, text_col, width), "sketches")
     classes = staged(rows.where("digest is not null").groupBy("digest", "size")
@@ -259,7 +260,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("digest", "id", F.coalesce("component", "digest").alias("component"))
     least = known.groupBy("component").agg(F.min("id").alias("least"), F.count("*").alias("n"))
     groups = known.join(least, "component").select("digest", "least")
-    return (rows.select("id", "size", "digest").join(groups, "digest", "left")
+    component = F.coalesce("least", "id")
+    return (rows.select("id", "row", "size", "digest").join(groups, "digest", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-                    F.coalesce("least", "id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
+                    component.alias("component_id"),
+                    F.coalesce(F.col("id") == component, component.isNull()).alias("kept"),
+                    F.col("row").alias("row_digest")))

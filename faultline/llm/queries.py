@@ -30,27 +30,26 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies: three-word shingles, similarity of 0.85 or more."""
-    return near_duplicates(_table(spark, folder, "documents"), width=3, percent=85)
+    return near_duplicates(_table(spark, folder, "documents"), width=3, percent=85).drop("row_digest")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; a fifth of the documents is held out from training."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    docs = _table(spark, folder, "documents").select(
-        "doc_id", "lang", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    return identify_languages(docs, ~F.col("held_out")).select(
-        "doc_id", "held_out", "lang_pred", "score", "bits", "accepted")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    return identify_languages(_table(spark, folder, "documents"), ~held_out) \
+        .withColumn("held_out", held_out).select("doc_id", "held_out", "lang_pred", "score", "bits", "accepted")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document; a document is a repository, its source the owner."""
-    return scan_secrets(_table(spark, folder, "documents"), "doc_id", "text", "doc_id", "source")
+    return scan_secrets(_table(spark, folder, "documents"), "doc_id", "text", "doc_id", "source") \
+        .drop("row_digest", "places")
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that stand in ten-word windows of benchmark items."""
     return find_benchmark_passages(_table(spark, folder, "documents"),
-                                   _table(spark, folder, "benchmark"))
+                                   _table(spark, folder, "benchmark")).drop("row_digest")
 
 
 def document_token_files(spark: SparkSession, folder: str,

@@ -65,8 +65,8 @@ def scan_secrets(docs: DataFrame, id_col: str, text_col: str, repository_col: st
 
     Returns the id, the counts ``n_assign``, ``n_access`` and ``n_hex``,
     ``base_sha256`` (digest of the listed pattern findings), ``spans`` (all
-    findings), and ``n_live`` and ``n_examples`` (findings by the spread of
-    their value over owners).
+    findings), ``n_live`` and ``n_examples`` (findings by the spread of their
+    value over owners), ``row_digest`` and ``places`` (start and end of all findings).
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = docs.select(F.col(id_col).alias("id"), row_digest(id_col, text_col).alias("row"),
@@ -101,4 +101,26 @@ def scan_secrets(docs: DataFrame, id_col: str, text_col: str, repository_col: st
                         "live", lambda x: x["kind"] == weakest)))).alias("spans"),
                     F.size("live").cast("long").alias("n_live"),
                     F.size(F.filter(F.coalesce("copied", none), lambda x: x["kind"] != weakest))
-                    .cast("long").alias("n_examples")))
+                    .cast("long").alias("n_examples"), F.col("row").alias("row_digest"),
+                    F.array_sort(F.transform(F.concat(base, F.filter("live", lambda x: x["kind"] == weakest)),
+                                             lambda x: F.struct(x["start"], x["end"]))).alias("places")))
+
+
+def redact_secrets(docs: DataFrame, found: DataFrame, id_col: str, text_col: str,
+                   mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every finding of ``scan_secrets`` replaced by a mask."""
+    digest = row_digest(id_col, text_col)
+    places = found.where(F.size("places") > 0).select("row_digest", "places").dropDuplicates(["row_digest"])
+    text = F.col(text_col)
+
+    def step(done: Column, place: Column) -> Column:
+        new = place["start"] >= done["at"]
+        gap = F.substring(text, done["at"] + 1, place["start"] - done["at"])
+        return F.struct(F.greatest(done["at"], place["end"]).alias("at"),
+                        F.when(new, F.concat(done["text"], gap, F.lit(mask))).otherwise(done["text"]).alias("text"))
+
+    folded = F.aggregate("places", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+                         lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    joined = docs.join(places, digest == F.col("row_digest"), "left")
+    return joined.select(*[F.when(F.col("places").isNull(), text).otherwise(folded).alias(name)
+                           if name == text_col else F.col(name) for name in docs.columns])
