@@ -8,8 +8,8 @@ the transform gives those that agree on more.  Common prefixes so come up by
 increasing length, and the search stops at the minimum length.  What then still
 shares an interval is a repeated string.
 
-The first steps go back one byte at a time; their composition then goes back
-several bytes at once.
+A step joined with itself goes back twice as many bytes, so the intervals widen
+by powers of two up to the minimum length.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ ANCHOR_BYTES = 32
 CROWD = 4096
 
 _JOINED_BYTES = 1 << 18
-_STRIDE = 10
 
 
 def byte_segments(block: TextBlock, length: int = LENGTH) -> Segments:
@@ -67,23 +66,34 @@ def byte_segments(block: TextBlock, length: int = LENGTH) -> Segments:
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """All suffixes in order; ``symbols`` are at most 256 and end with the only 0."""
-    rank, known = np.zeros(len(symbols), np.uint64), 7
+    """All suffixes in order; ``symbols`` are at most 256 and end with the only 0.
+
+    Suffixes are sorted by their first symbols, then by the ranks of the parts
+    that follow each other; as many ranks are joined in one key as fit it.
+    """
+    size, known = len(symbols), 7
     padded = np.concatenate([symbols, np.zeros(known, symbols.dtype)]).astype(np.uint64)
+    rank = np.zeros(size, np.uint64)
     for step in range(known):
-        rank = (rank << np.uint64(9)) | padded[step:step + len(symbols)]
+        rank = (rank << np.uint64(9)) | padded[step:step + size]
+    bits = size.bit_length()
     while True:
         order = np.argsort(rank)
         ordered = rank[order]
-        number = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])]).astype(np.uint64)
-        if number[-1] == len(symbols) - 1:
+        number = np.empty(size, np.int32)
+        number[0] = 1
+        np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32, out=number[1:])
+        number[1:] += 1
+        if number[-1] == size:
             return order
-        place = np.empty(len(symbols), np.uint64)
-        place[order] = number + np.uint64(1)
-        follow = np.zeros(len(symbols), np.uint64)
-        follow[:-known] = place[known:]
-        rank = (place << np.uint64(32)) | follow
-        known *= 2
+        place = np.empty(size, np.uint64)
+        place[order] = number
+        rank, joined = place.copy(), 64 // bits
+        for part in range(1, joined):
+            rank <<= np.uint64(bits)
+            if part * known < size:
+                rank[:-part * known] |= place[part * known:]
+        known *= joined
 
 
 def repeated_intervals(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,26 +101,23 @@ def repeated_intervals(data: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
     symbols = np.append(data.astype(np.uint16) + 1, 0).astype(np.uint16)
     order = suffix_order(symbols)
     transform = symbols[order - 1]
-    back = np.argsort(transform, kind="stable")  # from a suffix to the one without its first byte
+    back = np.argsort(transform, kind="stable").astype(np.int32)  # to the suffix without its first byte
     first = transform[back]
-    step_edges = np.concatenate([[True], first[1:] != first[:-1]])
-
-    def widened(edges: np.ndarray, back: np.ndarray, step_edges: np.ndarray) -> np.ndarray:
-        interval = np.cumsum(edges)[back]
-        return step_edges | np.concatenate([[True], interval[1:] != interval[:-1]])
-
-    stride = _STRIDE if length >= 2 * _STRIDE else 1
-    edges, jump = step_edges, back
-    for _ in range(stride - 1):
-        edges = widened(edges, back, step_edges)
-        jump = back[jump]
-    stride_edges, reached = edges, stride
-    while reached + stride <= length:
-        edges = widened(edges, jump, stride_edges)
-        reached += stride
-    for _ in range(length - reached):
-        edges = widened(edges, back, step_edges)
-    return order, np.cumsum(edges) - 1
+    edges = np.concatenate([[True], first[1:] != first[:-1]])
+
+    def widened(front: np.ndarray, jump: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """Edges between suffixes that differ in the front part or in the rest after the jump."""
+        interval = np.cumsum(rest, dtype=np.int32)[jump]
+        return front | np.concatenate([[True], interval[1:] != interval[:-1]])
+
+    found, stride = None, 1
+    while stride <= length:  # prefixes of 1, 2, 4, ... bytes, joined to the wanted length
+        if length & stride:
+            found = edges if found is None else widened(edges, back, found)
+        if 2 * stride <= length:
+            edges, back = widened(edges, back, edges), back[back]
+        stride *= 2
+    return order, np.cumsum(found) - 1
 
 
 def repeated_starts(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
