@@ -72,9 +72,10 @@ def in_years(ts: Column, years: Iterable[int] | None) -> Column:
     return F.coalesce(F.year(ts).isin(*chosen), F.lit(False)) if chosen else F.lit(False)
 
 
-def integral_divide(a: Column, b: Column) -> Column:
-    """Integer quotient ``a div b`` of exact numbers, as BIGINT."""
-    return F.call_function("div", a, b)
+def whole_quotient(a: Column, b: Column) -> Column:
+    """Integer quotient of non-negative whole decimals, as a decimal that cannot overflow a BIGINT."""
+    a, b = a.cast("decimal(38,0)"), b.cast("decimal(38,0)")
+    return ((a - a % b) / b).cast("decimal(38,0)")
 
 
 def rounded_mean(total: Column, n: Column) -> Column:
@@ -86,8 +87,8 @@ def rounded_mean(total: Column, n: Column) -> Column:
     """
     cents = (total * F.lit(100)).cast("decimal(38,0)")
     divisor = (F.lit(2) * n).cast("decimal(38,0)")
-    micro_units = integral_divide(F.lit(20000) * F.abs(cents) + n, divisor)
-    cent_units = integral_divide(micro_units + F.lit(5000), F.lit(10000))
+    micro_units = whole_quotient(F.lit(20000) * F.abs(cents) + n, divisor)
+    cent_units = whole_quotient(micro_units + F.lit(5000), F.lit(10000).cast("decimal(38,0)"))
     signed = F.when(cents < 0, -cent_units).otherwise(cent_units)
     value = (signed.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(18,2)")
     return F.when(n > 0, value)

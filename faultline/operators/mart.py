@@ -171,8 +171,11 @@ def daily_failure_mart(events: DataFrame, sensor_map: DataFrame, current: DataFr
     """
     chosen = events if years is None else filter_years(events, years)
     partials = partial_daily_sums(with_event_day(chosen))
-    enriched = enrich_current(bridge_sensors(partials, sensor_map), current)
-    return finish_daily(enriched)
+    # The map meets the dimension first: both are small beside the log, which is then joined once.
+    mounted = enrich_current(sensor_map.select(F.col("sensor_id").alias("map_sensor_id"), "equipment_id"),
+                             current)
+    enriched = partials.join(mounted, partials["sensor_id"] == mounted["map_sensor_id"], "left")
+    return finish_daily(enriched.drop("map_sensor_id"))
 
 
 def daily_failure_mart_as_of(events: DataFrame, sensor_map: DataFrame,

@@ -54,6 +54,21 @@ def current_versions(dimension: DataFrame) -> DataFrame:
     return dimension.where(F.col("current"))
 
 
+def open_before(dimension: DataFrame, later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The versions that were open before some deliveries were applied.
+
+    ``later`` and ``earlier`` are the equipment rows landed since then and
+    until then.  Versions that only a later row can have opened are left out,
+    and each id's newest remaining version was its open one.
+    """
+    key = surrogate_key(F.col("equipment_id"), F.col("updated_at_dt")).alias("equipment_sk")
+    since = later.select(key).distinct().join(earlier.select(key).distinct(), "equipment_sk", "left_anti")
+    newest = Window.partitionBy("equipment_id").orderBy(F.desc("valid_from"))
+    return (dimension.join(since, "equipment_sk", "left_anti")
+            .withColumn("age", F.row_number().over(newest)).where("age = 1").drop("age")
+            .withColumn("current", F.lit(True)))
+
+
 def incoming_rows(batch: DataFrame) -> DataFrame:
     """Reduce a conformed delivery to one incoming row per id.
 

@@ -95,13 +95,25 @@ class LoadRunner:
                                 self.run_ts)
 
     def gold(self, load_date: str) -> None:
-        """Aggregate the load's events into its daily failure mart partition."""
+        """Aggregate the load's events into its daily failure mart partition.
+
+        The events meet the versions that were open after this load, so running
+        an old load again gives the rows it gave at first.
+        """
         events = self.catalog.scan(cat.SILVER_FAILURE_EVENTS, load_date)
         sensor_map = self.catalog.scan(cat.BRONZE_EQUIPMENT_SENSORS, load_date)
-        current = scd2.current_versions(self.catalog.scan(cat.SILVER_DIM_EQUIPMENT))
+        current = self.open_versions(F.col("partition") > load_date)
         mart = mart_ops.daily_failure_mart(events, sensor_map, current, years=None)
         sinks.replace_partition(self.catalog, cat.GOLD_FAILURE_MART, mart, load_date, self.run_ts)
 
+    def open_versions(self, later: Column) -> DataFrame:
+        """The dimension's open versions as they were before the ``later`` equipment partitions."""
+        landed = self.catalog.scan(cat.BRONZE_EQUIPMENT)
+        dimension = self.catalog.scan(cat.SILVER_DIM_EQUIPMENT)
+        if landed.where(later).isEmpty():
+            return scd2.current_versions(dimension)
+        return scd2.open_before(dimension, landed.where(later), landed.where(~later))
+
     # Whole loads ---------------------------------------------------------------
 
     def run(self, load_date: str, inputs: LoadInputs, stop_after: str | None = None) -> DataFrame:
@@ -203,8 +215,11 @@ def backfill_loads(runner: LoadRunner, feed: DataFrame, sensor_map: DataFrame,
                              load_text, run_ts)
 
     stored = catalog.scan(cat.SILVER_DIM_EQUIPMENT)
-    by_load = equipment.drop("delivery").withColumnRenamed("load_date", "delivery")
-    touched = scd2.continue_replay(stored, by_load)
+    # Replay from the state before the first load, over everything landed since,
+    # so that a repeated backfill derives the same versions and load bounds.
+    since = F.col("partition") >= loads[0].isoformat()
+    landed = catalog.scan(cat.BRONZE_EQUIPMENT).where(since).withColumn("delivery", F.to_date("partition"))
+    touched = scd2.continue_replay(runner.open_versions(since), landed)
     sinks.overwrite_versioned(catalog, cat.SILVER_DIM_EQUIPMENT,
                               scd2.upsert_versions(stored, touched))
     events = parse_failure_log(lines, keep=("load_date",))

@@ -114,7 +114,9 @@ class LayerCatalog:
         try:
             markers = (self.spark.read.option("recursiveFileLookup", "true")
                        .text(self.commits_path(spec)).collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return 0
         return max((int(r.value) for r in markers if r.value.strip()), default=0)
 

@@ -59,3 +59,8 @@ def test_year_ranges(spark):
     keep = df.where(year_ranges(F.col("ts"), [2019])).count()
     everything = df.where(year_ranges(F.col("ts"), None)).count()
     assert (keep, everything) == (1, 3)
+
+
+def test_large_means_do_not_overflow(spark):
+    row = spark.sql("SELECT CAST('40000000000000.00' AS DECIMAL(28,2)) AS s, 2L AS n")
+    assert str(row.select(rounded_mean(F.col("s"), F.col("n"))).first()[0]) == "20000000000000.00"

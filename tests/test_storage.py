@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from faultline.functions.keys import utc_timestamp
-from faultline.plans import load_jobs
+from faultline.plans import layers, load_jobs
 from faultline.session import fresh_database_name, fresh_folder
 from faultline.sources import catalog as cat
 from faultline.sources import sinks
@@ -208,3 +208,25 @@ def test_replace_partitions_keeps_partitions_it_has_no_rows_for(spark):
     sinks.replace_partitions(catalog, cat.BRONZE_FAILURE_LOG, again, F.col("load"), run_ts)
     got = sorted((r.value, r.partition) for r in catalog.scan(cat.BRONZE_FAILURE_LOG).collect())
     assert got == [("a", "A"), ("d", "B")]
+
+
+def test_rerunning_old_loads_leaves_every_table_unchanged(spark, sf_small):
+    feed, sensor_map, log = (spark.read.parquet(f"{sf_small}/{name}.parquet")
+                             for name in ("equipment_feed", "sensor_map", "failure_log"))
+    catalog = cat.LayerCatalog(spark, fresh_folder(spark, "rerun"), fresh_database_name("rerun"))
+    catalog.create()
+    runner = layers.LoadRunner(spark, catalog, "2022-07-01 00:00:00")
+    tables = (cat.BRONZE_EQUIPMENT, cat.SILVER_DIM_EQUIPMENT, cat.GOLD_FAILURE_MART)
+    state = lambda: [sorted(map(str, catalog.scan(table).collect())) for table in tables]
+
+    layers.backfill_loads(runner, feed, sensor_map, log)
+    before = state()
+    layers.backfill_loads(runner, feed, sensor_map, log)
+    assert state() == before
+
+    dates = layers.load_dates(log)
+    old = dates[2]
+    runner.run(old.isoformat(), layers.LoadInputs(
+        equipment=layers.equipment_for_load(feed, dates[1], old), sensor_map=sensor_map,
+        log_lines=log.where(F.col("delivery") == F.lit(old))))
+    assert state() == before
