@@ -20,6 +20,8 @@ def _rows():
     rows[10][1] = rows[3][1]
     rows[11][1] = rows[3][1].replace("light", "fire", 1) + " end"
     rows[12][1] = " ".join(rows[5][1].split()[:60] + rows[8][1].split()[-70:])
+    rows[10][2] = rows[11][2] = rows[3][2]  # copied texts keep their language
+    rows[12][2] = rows[5][2]
     rows[13][1] = "la " * 300
     rows[14][1] = "Été, ÉTÉ: " * 40 + rows[3][1].upper()
     odd = [[60, None, None, None], [61, "", "en", "s0"], [62, " \n\t", "en", "s1"], [63, "12 34 !!", None, "s1"],
