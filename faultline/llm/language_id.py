@@ -247,6 +247,7 @@ def identify_languages(docs: DataFrame, labelled: Column, id_col: str = "doc_id"
     usual = (scored.where(f"known = lang_pred and letters >= {SURE_LENGTH}").groupBy("lang_pred")
              .agg((F.percentile_approx("bits", 0.99, 1000) + SLACK_BITS).alias("most")))
     fits = (F.col("bits") <= F.col("most")) | F.col("most").isNull() | (F.col("letters") < SURE_LENGTH)
-    return (scored.join(usual, "lang_pred", "left")
+    # One row per trained language: far smaller than the models sent to the tasks above.
+    return (scored.join(F.broadcast(usual), "lang_pred", "left")
             .select(F.col("id").alias(id_col), "lang_pred", "score", "bits",
                     ((F.col("letters") > 0) & fits).alias("accepted"), F.col("row").alias("row_digest")))
