@@ -7,6 +7,8 @@ keys (NULL last), so ties come out in a stable order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -177,6 +179,33 @@ def unknown_equipment(events: DataFrame, sensor_map: DataFrame, current: DataFra
             .orderBy(F.col("lines").desc(), F.col("equipment_id")))
 
 
+def failure_questions(mart: DataFrame) -> DataFrame:
+    """The four failure questions over one mart, as rows told apart by ``report``.
+
+    ``level`` and ``equipment`` total the failures, ``group`` adds the mean count
+    per mart row and the failures per distinct sensor, and ``top_sensors`` lists
+    the ten sensors with the most failures.  Other columns are NULL.
+    """
+    failures = F.sum("count").cast("long").alias("failures")
+    sensors = F.count_distinct("sensor_id").cast("double")
+    groups = mart.groupBy("group_name").agg(
+        failures, F.avg("count").alias("avg_failures"),
+        F.try_divide(F.sum("count").cast("double"), sensors).alias("avg_by_qty_sensor"))
+    answers = {
+        "level": mart.groupBy("log_level").agg(failures),
+        "equipment": mart.groupBy("equipment_name").agg(failures),
+        "group": groups,
+        "top_sensors": top_sensors(mart).drop("rank"),
+    }
+    columns = {"log_level": "string", "equipment_name": "string", "group_name": "string",
+               "sensor_id": "string", "failures": "long", "avg_failures": "double",
+               "avg_by_qty_sensor": "double"}
+    rows = [answer.select(F.lit(name).alias("report"), *[
+        (F.col(c) if c in answer.columns else F.lit(None)).cast(kind).alias(c)
+        for c, kind in columns.items()]) for name, answer in answers.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def failures_by_group_month(mart: DataFrame) -> DataFrame:
     """Failures per equipment group and calendar month, for trends over time."""
     return (mart.groupBy("group_name", F.trunc("created_at_dt", "month").alias("month"))

@@ -559,3 +559,85 @@ UNION ALL SELECT 'silver_dim_equipment', (SELECT count(*) FROM versions)
 UNION ALL SELECT 'silver_equipment_failure_sensors',
        (SELECT count(*) FROM failure_log WHERE delivery = DATE '2019-04-01')
 UNION ALL SELECT 'gold_equipment_failure_mart', (SELECT count(*) FROM gold)"""
+
+STORED_MART_REPORTS_SQL = f"""
+WITH gold AS ({REPLAYED_GOLD_SQL})
+SELECT 'level' AS report, log_level, NULL::VARCHAR AS equipment_name, NULL::VARCHAR AS group_name,
+       NULL::VARCHAR AS sensor_id, CAST(sum(count) AS BIGINT) AS failures,
+       NULL::DOUBLE AS avg_failures, NULL::DOUBLE AS avg_by_qty_sensor
+FROM gold GROUP BY log_level
+UNION ALL
+SELECT 'equipment', NULL, equipment_name, NULL, NULL, CAST(sum(count) AS BIGINT), NULL, NULL
+FROM gold GROUP BY equipment_name
+UNION ALL
+SELECT 'group', NULL, NULL, group_name, NULL, CAST(sum(count) AS BIGINT), avg(count),
+       CAST(sum(count) AS DOUBLE) / nullif(count(DISTINCT sensor_id), 0)
+FROM gold GROUP BY group_name
+UNION ALL
+SELECT * FROM (
+  SELECT 'top_sensors', NULL, equipment_name, group_name, sensor_id,
+         CAST(sum(count) AS BIGINT) AS failures, NULL, NULL
+  FROM gold GROUP BY equipment_name, group_name, sensor_id
+  ORDER BY failures DESC, equipment_name NULLS LAST, group_name NULLS LAST, sensor_id NULLS LAST
+  LIMIT 10)"""
+
+_KEPT_EVENTS = """
+kept AS (
+  SELECT * FROM events e
+  WHERE delivery <> DATE '2019-07-01' OR (created_at_dt IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM failure_log a JOIN failure_log b
+      ON a.file_name = b.file_name AND a.line_no = b.line_no - 1 AND a.value = b.value
+         AND a.delivery = b.delivery
+    WHERE b.file_name = e.file_name AND b.line_no = e.line_no))
+),
+bridged AS ("""
+
+CORRECTED_GOLD_SQL = (
+    REPLAYED_GOLD_SQL.replace("\nbridged AS (", _KEPT_EVENTS).replace("FROM events e LEFT", "FROM kept e LEFT")
+    .replace(f"{_RUN_TS} AS", f"CASE WHEN delivery = DATE '2019-07-01' THEN TIMESTAMP '2024-02-01 00:00:00' "
+                              f"ELSE {_RUN_TS} END AS"))
+
+TIME_BETWEEN_FAILURES_SQL = _with(_FIELDS, _TEXTS, _EVENTS, _CURRENT) + """,
+times AS (
+  SELECT DISTINCT m.equipment_id, e.created_at_dt AS moment
+  FROM events e JOIN sensor_map m ON e.sensor_id = m.sensor_id WHERE e.created_at_dt IS NOT NULL
+),
+gaps AS (
+  SELECT *, lag(moment) OVER w AS since, epoch(moment) - epoch(lag(moment) OVER w) AS seconds
+  FROM times WINDOW w AS (PARTITION BY equipment_id ORDER BY moment)
+),
+longest AS (
+  SELECT * FROM gaps WHERE since IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY equipment_id ORDER BY seconds DESC, since) = 1
+),
+found AS (
+  SELECT equipment_id, count(*) AS n, min(moment) AS first_failure, max(moment) AS last_failure,
+         avg(seconds) / 3600 AS mean_hours
+  FROM gaps GROUP BY equipment_id
+)
+SELECT c.equipment_id, c.name AS equipment_name, c.group_name, coalesce(f.n, 0) AS failure_times,
+       f.first_failure, f.last_failure, f.mean_hours, l.seconds / 3600 AS longest_hours,
+       l.since AS longest_from
+FROM current_versions c LEFT JOIN found f USING (equipment_id) LEFT JOIN longest l USING (equipment_id)"""
+
+WARNING_LEAD_SQL = MART_BASE + """,
+levels AS (
+  SELECT DISTINCT sensor_id, created_at_dt AS moment, log_level FROM events
+  WHERE created_at_dt IS NOT NULL AND sensor_id <> '' AND log_level IN ('ERROR', 'WARNING')
+),
+errors AS (
+  SELECT sensor_id, moment, lag(moment) OVER (PARTITION BY sensor_id ORDER BY moment) AS previous
+  FROM levels WHERE log_level = 'ERROR'
+),
+leads AS (
+  SELECT e.sensor_id, e.moment, epoch(e.moment) - epoch(min(w.moment)) AS seconds
+  FROM errors e LEFT JOIN levels w
+    ON w.log_level = 'WARNING' AND w.sensor_id = e.sensor_id AND w.moment < e.moment
+       AND (e.previous IS NULL OR w.moment > e.previous)
+  GROUP BY e.sensor_id, e.moment
+)
+SELECT r.group_name, count(*) AS errors, count(l.seconds) AS announced,
+       avg(l.seconds) / 3600 AS mean_lead_hours
+FROM enriched r JOIN leads l ON l.sensor_id = r.sensor_id AND l.moment = r.event_time
+WHERE r.log_level = 'ERROR'
+GROUP BY r.group_name"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from faultline.functions import logparse
 from faultline.functions.keys import day_bucket, surrogate_key, utc_timestamp
 from faultline.operators import mart as mart_ops
-from faultline.operators import quality, reports, scd2
+from faultline.operators import quality, reliability, reports, scd2
 from faultline.session import pin_utc
 from faultline.sources import tables
 
@@ -268,6 +268,20 @@ def report_sensor_failure_streaks(spark: SparkSession, folder: str) -> DataFrame
     return reports.sensor_failure_streaks(mart_all(spark, folder))
 
 
+def report_time_between_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and longest time between failures per equipment, those without failures included."""
+    return reliability.time_between_failures(parsed_lines(spark, folder, keep=()),
+                                             tables.read_sensor_map(spark, folder),
+                                             current_dimension(spark, folder))
+
+
+def report_warning_lead(spark: SparkSession, folder: str) -> DataFrame:
+    """How many errors a warning announced, and how far ahead, per equipment group."""
+    return reliability.warning_lead(parsed_lines(spark, folder, keep=()),
+                                    tables.read_sensor_map(spark, folder),
+                                    current_dimension(spark, folder))
+
+
 def report_unmapped_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unmapped_sensors(parsed_lines(spark, folder, keep=()),
                                     tables.read_sensor_map(spark, folder))

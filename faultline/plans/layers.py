@@ -89,6 +89,10 @@ class LoadRunner:
                                         load_date, self.run_ts)
             changes = scd2.change_set(scd2.incoming_rows(batch), dimension)
             sinks.upsert(self.catalog, cat.SILVER_DIM_EQUIPMENT, changes)
+        self.silver_events(load_date)
+
+    def silver_events(self, load_date: str) -> None:
+        """Replace the load's typed events with those of its bronze log lines."""
         lines = self.catalog.scan(cat.BRONZE_FAILURE_LOG, load_date)
         events = parse_failure_log(lines)
         sinks.replace_partition(self.catalog, cat.SILVER_FAILURE_EVENTS, events, load_date,
@@ -114,6 +118,18 @@ class LoadRunner:
             return scd2.current_versions(dimension)
         return scd2.open_before(dimension, landed.where(later), landed.where(~later))
 
+    def correct_log(self, load_date: str, log_lines: DataFrame) -> DataFrame:
+        """Load a past date's log again from corrected lines; returns the gold table.
+
+        Replaces the date's lines, events and mart rows.  The equipment, the
+        sensor map, the dimension and all other loads stay as they are.
+        """
+        sinks.replace_partition(self.catalog, cat.BRONZE_FAILURE_LOG, log_lines.select("value"),
+                                load_date, self.run_ts)
+        self.silver_events(load_date)
+        self.gold(load_date)
+        return self.catalog.scan(cat.GOLD_FAILURE_MART)
+
     # Whole loads ---------------------------------------------------------------
 
     def run(self, load_date: str, inputs: LoadInputs, stop_after: str | None = None) -> DataFrame:

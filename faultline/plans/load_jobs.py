@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.logparse import parse_failure_log
 from faultline.functions.keys import utc_timestamp
-from faultline.operators import quality, scd2
+from faultline.operators import quality, reports, scd2
 from faultline.plans.layers import (LoadInputs, LoadRunner, backfill_loads, replay_loads,
                                     restart_sequence)
 from faultline.session import fresh_database_name, fresh_folder, pin_utc
@@ -23,6 +23,8 @@ from faultline.sources import sinks, tables
 DEFAULT_LOAD = "2019-04-01"
 DEFAULT_RUN_TS = "2024-01-01 00:00:00"
 RESTART_LOAD = "2020-07-01"
+CORRECTED_LOAD = "2019-07-01"
+CORRECTION_RUN_TS = "2024-02-01 00:00:00"
 
 
 def _runner(spark: SparkSession, label: str, run_ts: str = DEFAULT_RUN_TS) -> LoadRunner:
@@ -95,12 +97,38 @@ def replay_all_loads(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(spark, folder, "replay-loads")
 
 
+def _backfill(spark: SparkSession, folder: str, label: str) -> LoadRunner:
+    runner = _runner(spark, label)
+    backfill_loads(runner, tables.read_equipment_feed(spark, folder),
+                   tables.read_sensor_map(spark, folder), tables.read_failure_log(spark, folder))
+    return runner
+
+
 def backfill_all_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Every load date's partitions built in one set-based pass; returns the gold table."""
-    runner = _runner(spark, "backfill-loads")
-    return backfill_loads(runner, tables.read_equipment_feed(spark, folder),
-                          tables.read_sensor_map(spark, folder),
-                          tables.read_failure_log(spark, folder))
+    return _backfill(spark, folder, "backfill-loads").catalog.scan(cat.GOLD_FAILURE_MART)
+
+
+def report_stored_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The four failure questions, answered from the published gold table alone."""
+    runner = _backfill(spark, folder, "stored-mart")
+    return reports.failure_questions(runner.catalog.scan(cat.GOLD_FAILURE_MART))
+
+
+def corrected_lines(log: DataFrame, load_date: str) -> DataFrame:
+    """A delivery's lines without those lacking a time or repeating the line before them."""
+    lines = tables.log_delivery(log, load_date)
+    follows = lines.select("file_name", (F.col("line_no") + 1).alias("line_no"), "value")
+    timed = parse_failure_log(lines, keep=("file_name", "line_no", "value")).where("created_at_dt IS NOT NULL")
+    return timed.select("file_name", "line_no", "value").join(
+        follows, ["file_name", "line_no", "value"], "left_anti")
+
+
+def correct_delivery(spark: SparkSession, folder: str, load_date: str = CORRECTED_LOAD,
+                     run_ts: str = CORRECTION_RUN_TS) -> DataFrame:
+    """Load one past date again from its corrected log, after all loads; returns the gold table."""
+    runner = LoadRunner(spark, _backfill(spark, folder, "correct-delivery").catalog, run_ts)
+    return runner.correct_log(load_date, corrected_lines(tables.read_failure_log(spark, folder), load_date))
 
 
 def restart_after_stop(spark: SparkSession, folder: str, load_date: str = RESTART_LOAD) -> DataFrame:

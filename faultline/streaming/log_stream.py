@@ -181,9 +181,10 @@ def start_watermarked_daily_failures(spark: SparkSession, landing: str, out_root
 
     A line is on time when its event lies on or after the first day of the
     month before its delivery; other lines (and lines without time) go,
-    unchanged, to the late table.  Deliveries arrive in date order, so once
-    delivery ``d`` is seen no later line can be on time for a day before
-    ``acceptance_start(d)``: that is the closing watermark.  Each micro-batch
+    unchanged, to the late table.  The newest delivery ``d`` seen so far closes
+    the days before ``acceptance_start(d)``.  A delivery that arrives after a
+    newer one can hold lines of closed days; they go to the late table too,
+    with the ``months_late`` of their own delivery.  Each micro-batch
 
     1. appends late lines to ``late/batch=<id>``;
     2. appends partial sums of on-time lines to ``open/batch=<id>`` (the
@@ -211,7 +212,10 @@ def start_watermarked_daily_failures(spark: SparkSession, landing: str, out_root
 
 def _close_days(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str) -> None:
     """One micro-batch of the watermarked stream (see its starter)."""
+    previous = _last_watermark(spark, out_root, batch_id)
     late_flag = is_late(F.col("event_time"), F.col("delivery"))
+    if previous is not None:
+        late_flag = late_flag | (F.col("event_time") < F.lit(previous))
     (batch.where(late_flag)
      .select("file_name", "line_no", "delivery", "value",
              F.col("event_time").alias("created_at_dt"),
@@ -224,7 +228,6 @@ def _close_days(spark: SparkSession, batch: DataFrame, batch_id: int, out_root:
      .parquet(f"{out_root}/open/batch={batch_id}"))
 
     newest = batch.agg(F.max("delivery").alias("d")).collect()[0]["d"]
-    previous = _last_watermark(spark, out_root, batch_id)
     if newest is None:
         watermark = previous
     else:

@@ -36,6 +36,8 @@ BATCH = [
     (jobs.report_unmapped_sensors, sql.UNMAPPED_SENSORS_SQL),
     (jobs.report_failures_by_month, sql.FAILURES_BY_MONTH_SQL),
     (jobs.report_sensor_failure_streaks, sql.SENSOR_FAILURE_STREAKS_SQL),
+    (jobs.report_time_between_failures, sql.TIME_BETWEEN_FAILURES_SQL),
+    (jobs.report_warning_lead, sql.WARNING_LEAD_SQL),
     (jobs.report_unknown_equipment, sql.UNKNOWN_EQUIPMENT_SQL),
     (jobs.reconcile_mart_totals, sql.RECONCILE_TOTALS_SQL),
     (jobs.failure_log_quarantine, sql.FAILURE_LOG_QUARANTINE_SQL),
@@ -64,6 +66,8 @@ LOADS = [
     (load_jobs.drop_and_redeclare, sql.LAYER_ROW_COUNTS_SQL),
     (load_jobs.declare_over_existing_load, sql.LAYER_ROW_COUNTS_SQL),
     (load_jobs.backfill_all_loads, sql.REPLAYED_GOLD_SQL),
+    (load_jobs.report_stored_mart, sql.STORED_MART_REPORTS_SQL),
+    (load_jobs.correct_delivery, sql.CORRECTED_GOLD_SQL),
 ]
 
 

@@ -70,6 +70,22 @@ def test_watermarked_stream_splits_every_line_once(spark, log):
     assert late.count() + on_time.count() == log.count()
 
 
+def test_watermarked_stream_keeps_lines_of_deliveries_out_of_order(spark, log):
+    out, checkpoint, landing = (fresh_folder(spark, name) for name in ("wm", "ck", "landing"))
+    for delivery in ("2019-02-01", "2019-05-01", "2019-03-01", "2019-04-01"):
+        land(log, landing, [delivery])
+        log_stream.run_available(log_stream.start_watermarked_daily_failures(
+            spark, landing, out, checkpoint, 1))
+    closed = log_stream.read_closed_days(spark, out)
+    late = log_stream.read_late_lines(spark, out)
+    open_days = spark.read.parquet(f"{out}/open").where("created_at_dt >= DATE'2019-04-01'")
+    total = (closed.agg(F.sum("count")).first()[0] + (open_days.agg(F.sum("n_rows")).first()[0] or 0)
+             + parse_failure_log(late).where("sensor_id IS NOT NULL").count())
+    assert total == parse_failure_log(log).where("sensor_id IS NOT NULL").count()
+    days = closed.select("sensor_id", "log_level", "created_at_dt")
+    assert days.count() == days.distinct().count()
+
+
 def test_dimension_stream_equals_replay(spark, sf_small):
     catalog = cat.LayerCatalog(spark, fresh_folder(spark, "dim"), fresh_database_name("dim"))
     catalog.create(layers=("silver",))
