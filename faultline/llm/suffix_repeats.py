@@ -31,7 +31,7 @@ LENGTH = 100
 ANCHOR_BYTES = 32
 CROWD = 4096
 
-_JOINED_BYTES = 1 << 18
+_JOINED_BYTES = 60_000  # places then take 16 bits, four to a key
 
 
 def byte_segments(block: TextBlock, length: int = LENGTH) -> Segments:
@@ -68,32 +68,32 @@ def byte_segments(block: TextBlock, length: int = LENGTH) -> Segments:
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """All suffixes in order; ``symbols`` are at most 256 and end with the only 0.
 
-    Suffixes are sorted by their first symbols, then by the ranks of the parts
-    that follow each other; as many ranks are joined in one key as fit it.
+    Suffixes are sorted by their first symbols; those that still share a place are
+    sorted again by the places of the parts that follow each other.  As many
+    places are joined in one key as fit it.
     """
     size, known = len(symbols), 7
     padded = np.concatenate([symbols, np.zeros(known, symbols.dtype)]).astype(np.uint64)
-    rank = np.zeros(size, np.uint64)
+    keys = np.zeros(size, np.uint64)
     for step in range(known):
-        rank = (rank << np.uint64(9)) | padded[step:step + size]
+        keys = (keys << np.uint64(9)) | padded[step:step + size]
     bits = size.bit_length()
-    while True:
-        order = np.argsort(rank)
-        ordered = rank[order]
-        number = np.empty(size, np.int32)
-        number[0] = 1
-        np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32, out=number[1:])
-        number[1:] += 1
-        if number[-1] == size:
-            return order
-        place = np.empty(size, np.uint64)
-        place[order] = number
-        rank, joined = place.copy(), 64 // bits
-        for part in range(1, joined):
-            rank <<= np.uint64(bits)
-            if part * known < size:
-                rank[:-part * known] |= place[part * known:]
+    joined = 64 // bits
+    order, place = np.empty(size, np.int64), np.empty(size, np.uint64)
+    slots = suffixes = np.arange(size)
+    while len(slots):
+        resorted = np.argsort(keys)
+        suffixes, keys = suffixes[resorted], keys[resorted]
+        order[slots] = suffixes
+        opens = np.concatenate([[True], keys[1:] != keys[:-1]])
+        place[suffixes] = slots[opens][np.cumsum(opens) - 1]
+        shared = ~(opens & np.append(opens[1:], True))
+        slots, suffixes = slots[shared], suffixes[shared]
+        keys = place[suffixes]
+        for part in range(1, joined):  # what lies past the end follows the end mark, which decides
+            keys = keys << np.uint64(bits) | place[np.minimum(suffixes + part * known, size - 1)]
         known *= joined
+    return order
 
 
 def repeated_intervals(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
