@@ -1,8 +1,10 @@
 """Language identification with character language models.
 
 Each language gets an interpolated Kneser-Ney model of four-character
-sequences, held as sorted arrays of packed character keys.  A text belongs to
-the language under which its characters have the lowest mean cross-entropy.
+sequences.  The counts behind it stay in the shared folder, as sorted runs of
+packed character keys, and tasks read the runs that their texts need; so the
+models hold every sequence of the corpus, however many there are.  A text belongs
+to the language under which its characters have the lowest mean cross-entropy.
 Texts that fit no language about as well as that language's own training texts
 are rejected.
 
@@ -12,23 +14,31 @@ texts and texts without letters have no language: ``und``, score 0, rejected.
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.session import fresh_folder
 from faultline.llm.staging import row_digest, staged
 
 ORDER = 4
 UNKNOWN = "und"
-MODEL_ENTRIES = 2_000_000
 SLACK_BITS = 1.0
 SURE_LENGTH = 40
 
 _BLOCK_CHARS = 1 << 18
+#: Runs that a Python worker keeps in memory; others are read again when needed.
+_KEPT_RUNS = 512
+#: Probabilities kept from block to block; beyond that they are computed again.
+_KEPT_VALUES = 1 << 23
 
 
 #: Marks the end of a text; a lone surrogate, so no text can hold it.
@@ -130,80 +140,137 @@ def sequence_counts(docs: DataFrame, text_col: str, label_col: str) -> DataFrame
             .groupBy("lang", "key").agg(F.sum("n").alias("n")))
 
 
+@lru_cache(_KEPT_RUNS)
+def _run(path: str, offset: int, size: int) -> np.ndarray:
+    """Three rows of a stored run: its sorted keys, their counts and their kinds."""
+    system, place = fs.FileSystem.from_uri(path)
+    with system.open_input_file(place) as file:
+        return np.frombuffer(file.read_at(24 * size, offset), np.int64).reshape(3, size)
+
+
+@dataclass
+class StoredCounts:
+    """Sorted keys with two numbers each, in runs of which only the first keys are held."""
+
+    lows: np.ndarray
+    places: list[tuple[str, int, int]]
+
+    def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counts and the kinds of the keys, 0 where a key is absent."""
+        found = np.zeros((2, len(keys)), np.int64)
+        at = np.maximum(np.searchsorted(self.lows, keys, "right") - 1, 0)
+        order = np.argsort(at, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(at[order])) + 1) if len(self.lows) > 1 else [slice(None)]:
+            own = keys[rows]
+            run = _run(*self.places[at[rows][0]])
+            place = np.minimum(np.searchsorted(run[0], own), run.shape[1] - 1)
+            found[:, rows] = np.where(run[0][place] == own, run[1:, place], 0)
+        return found[0], found[1]
+
+
 @dataclass
 class KneserNey:
-    """Sorted keys with log2 probabilities, and contexts with back-off weights, by length."""
+    """Counts of sequences and of their contexts, and the discounts, by length."""
 
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    backoffs: list[tuple[np.ndarray, np.ndarray]]
+    grams: list[StoredCounts]
+    contexts: list[StoredCounts]
+    discounts: list[float]
     floor: float
 
-    @classmethod
-    def fit(cls, keys: np.ndarray, counts: np.ndarray) -> KneserNey:
-        order = np.argsort(keys)
-        levels = [(keys[order], counts[order].astype(float))]
-        for length in range(ORDER - 1, 0, -1):
-            suffixes = levels[-1][0] & np.uint64((1 << 16 * length) - 1)
-            found, n = np.unique(suffixes, return_counts=True)
-            levels.append((found, n.astype(float)))
-        model = cls([], [], -np.log2(2.0 * len(levels[-1][0]) + 2))
-        for length, (found, n) in enumerate(reversed(levels), 1):
-            once, twice = (n == 1).sum(), (n == 2).sum()
-            discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
-            contexts, at = np.unique(found >> np.uint64(16), return_inverse=True)
-            totals = np.bincount(at, n)
-            weights = discount * np.bincount(at) / totals
-            lower = np.exp2(model.log_probability(found, length - 1))
-            model.grams.append((found, np.log2((n - discount) / totals[at] + weights[at] * lower)))
-            model.backoffs.append((contexts, np.log2(weights)))
-        return model
-
-    def log_probability(self, keys: np.ndarray, length: int = ORDER) -> np.ndarray:
-        """log2 of the last symbol's probability after the ``length - 1`` before it."""
-        if not length:
-            return np.full(len(keys), self.floor)
-        keys = keys & np.uint64((1 << 16 * length) - 1) if length < 4 else keys
-        result, missing = _looked_up(self.grams[length - 1], keys)
-        rest = keys[missing]
-        weights, _ = _looked_up(self.backoffs[length - 1], rest >> np.uint64(16))
-        result[missing] = weights + self.log_probability(rest, length - 1)
-        return result
-
-
-def _looked_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Values of the keys in a sorted table (0 where absent), and which are absent."""
-    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-    missing = table[0][at] != keys
-    return np.where(missing, 0.0, table[1][at]), missing
-
-
-def train(docs: DataFrame, text_col: str, label_col: str,
-          max_entries: int = MODEL_ENTRIES) -> dict[str, KneserNey]:
-    """One model per language from all labelled texts.
-
-    Counts cover every text.  The models keep the ``max_entries`` most frequent
-    sequences over all languages, which bounds what is sent to the tasks.
+    def log_probability(self, keys: np.ndarray) -> np.ndarray:
+        """log2 of the last symbol's probability after the ones before it."""
+        likely = np.full(len(keys), self.floor)
+        for length, discount in enumerate(self.discounts, 1):
+            own = keys & np.uint64((1 << 16 * length) - 1)
+            n, _ = self.grams[length - 1].of(own.view(np.int64))
+            total, kinds = self.contexts[length - 1].of((own >> np.uint64(16)).view(np.int64))
+            mixed = (np.maximum(n - discount, 0) + discount * kinds * likely) / np.maximum(total, 1)
+            likely = np.where(total > 0, mixed, likely)
+        return np.log2(likely)
+
+
+def _stored(counts: DataFrame) -> dict[tuple[str, int, bool], StoredCounts]:
+    """Write rows (lang, length, context, key, n, kinds) as sorted runs; one table per first three."""
+    folder = fresh_folder(counts.sparkSession, "models")
+    order = ["lang", "length", "context", "key"]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, offset, runs = f"{folder}/{uuid.uuid4().hex}.bin", 0, []
+        system, place = fs.FileSystem.from_uri(path)
+        system.create_dir(place.rsplit("/", 1)[0], recursive=True)
+        with system.open_output_stream(place) as out:
+            for batch in batches:
+                names = [batch.column(x).to_numpy(zero_copy_only=False) for x in order[:3]]
+                numbers = np.stack([batch.column(x).to_numpy() for x in ("key", "n", "kinds")])
+                new = np.any([x[1:] != x[:-1] for x in names], axis=0)
+                cuts = [0, *(np.flatnonzero(new) + 1).tolist(), batch.num_rows] if batch.num_rows else []
+                for low, high in zip(cuts, cuts[1:]):
+                    out.write(numbers[:, low:high].tobytes())
+                    runs.append((*[x[low] for x in names], numbers[0, low], path, offset, high - low))
+                    offset += 24 * (high - low)
+        if runs:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*runs, strict=True)],
+                                             [*order, "path", "offset", "size"])
+
+    runs = (counts.repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(write, "lang string, length long, context boolean, key long, "
+                               "path string, offset long, size long").collect())
+    tables = defaultdict(list)
+    for run in sorted(runs):
+        tables[run[:3]].append(run[3:])
+    return {name: StoredCounts(np.array([x[0] for x in own]), [x[1:] for x in own])
+            for name, own in tables.items()}
+
+
+def train(docs: DataFrame, text_col: str, label_col: str) -> dict[str, KneserNey]:
+    """One model per language from all sequences of all labelled texts.
+
+    A sequence shorter than four symbols counts once for each symbol that
+    precedes it.
     """
-    counts = staged(sequence_counts(docs, text_col, label_col), "sequences")
-    if counts.count() > max_entries:
-        counts = counts.orderBy(F.desc("n"), "lang", "key").limit(max_entries)
-    table = counts.toArrow()
-    langs = np.array(table.column("lang").to_pylist(), dtype=object)
-    keys = table.column("key").to_numpy().view(np.uint64)
-    numbers = table.column("n").to_numpy()
-    return {lang: KneserNey.fit(keys[langs == lang], numbers[langs == lang])
-            for lang in sorted(set(langs))}
+    level, parts = staged(sequence_counts(docs, text_col, label_col), "sequences"), []
+    for length in range(ORDER, 0, -1):
+        if length < ORDER:
+            suffix = F.col("key").bitwiseAND(F.lit((1 << 16 * length) - 1)).alias("key")
+            level = staged(level.groupBy("lang", suffix).agg(F.count("*").alias("n")), "sequences")
+        before = level.groupBy("lang", F.shiftrightunsigned("key", 16).alias("key")).agg(
+            F.sum("n").alias("n"), F.count("*").alias("kinds"))
+        for part, context in ((level.withColumn("kinds", F.lit(0).cast("long")), False), (before, True)):
+            parts.append(part.select("lang", F.lit(length).cast("long").alias("length"),
+                                     F.lit(context).alias("context"), "key", "n", "kinds"))
+    counts = reduce(DataFrame.union, parts)
+    tables = _stored(counts)
+    sizes = {(x.lang, x.length): x for x in counts.where("not context").groupBy("lang", "length").agg(
+        F.count("*").alias("found"), F.count_if(F.col("n") == 1).alias("once"),
+        F.count_if(F.col("n") == 2).alias("twice")).collect()}
+    models, lengths = {}, range(1, ORDER + 1)
+    for lang in sorted({x for x, _ in sizes}):
+        own = [sizes[lang, x] for x in lengths]
+        models[lang] = KneserNey(
+            [tables[lang, x, False] for x in lengths], [tables[lang, x, True] for x in lengths],
+            [min(max(x.once / max(x.once + 2 * x.twice, 1), 0.1), 0.9) for x in own], 0.5 / (own[0].found + 1))
+    return models
 
 
 def cross_entropies(models: list[KneserNey], texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Mean bits per symbol of each text (row) under each model, and its letters."""
     bits, sizes = np.zeros((len(texts), len(models))), np.zeros(len(texts), np.int64)
+    known, values = np.zeros(0, np.uint64), np.zeros((len(models), 0))
     for block in character_sequences(texts):
         rows = slice(block.first, block.first + len(block.letters))
         sizes[rows] = block.letters
         lengths = np.maximum(np.diff(block.bounds), 1)
-        for column, model in enumerate(models):
-            sums = np.cumsum(np.concatenate([[0.0], -model.log_probability(block.keys)[block.where]]))
+        if values.size > _KEPT_VALUES:
+            known, values = known[:0], values[:, :0]
+        new = np.setdiff1d(block.keys, known, assume_unique=True)
+        if len(new):
+            known = np.concatenate([known, new])
+            order = np.argsort(known, kind="stable")
+            added = np.array([x.log_probability(new) for x in models]).reshape(len(models), len(new))
+            known, values = known[order], np.concatenate([values, added], axis=1)[:, order]
+        at = np.searchsorted(known, block.keys)
+        for column in range(len(models)):
+            sums = np.cumsum(np.concatenate([[0.0], -values[column, at][block.where]]))
             bits[rows, column] = (sums[block.bounds[1:]] - sums[block.bounds[:-1]]) / lengths
     return bits, sizes
 
