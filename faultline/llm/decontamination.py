@@ -2,7 +2,9 @@
 
 The index holds postings (text, position) of benchmark terms.  A phrase is
 looked up from its two rarest terms: their postings, shifted by the terms'
-places in the item, meet on the same offset wherever the phrase may stand.  The
+places in the item, meet on the same offset wherever the phrase may stand.  An
+item of which some words may differ is looked up from two terms more than that,
+so that two of them are left at any offset where most words stand in place.  The
 postings of the item's other terms are then intersected at those offsets only.
 Frequent terms are never looked up first, so their long lists stay unread.
 
@@ -40,13 +42,19 @@ def postings(rows: DataFrame, text_col: str, key: str) -> DataFrame:
 
 
 def _rarest_terms(items: DataFrame, terms: DataFrame, window: int) -> DataFrame:
-    """Rows (term, item, spot): the two rarest terms of each window of each item."""
+    """Rows (term, item, spot): the rarest terms of each item and the two rarest of each window.
+
+    An item has two more of them than words that may be missing from a near match.
+    """
+    missing = F.col("words") - F.ceil(NEAR_SHARE * F.col("words"))
     starts = F.sequence(F.greatest(F.lit(0), F.col("spot") - window + 1),
                         F.least(F.col("spot"), F.greatest(F.lit(0), F.col("words") - window)))
     order = Window.partitionBy("item", "start").orderBy("frequency", "spot")
     return (items.join(terms, "term", "left").fillna(0, ["frequency"])
+            .withColumn("near", F.row_number().over(Window.partitionBy("item").orderBy("frequency", "spot"))
+                        <= missing + 2)
             .withColumn("start", F.explode(starts))
-            .withColumn("rank", F.row_number().over(order)).where("rank <= 2")
+            .withColumn("rank", F.row_number().over(order)).where("near or rank <= 2")
             .select("term", "item", "spot", F.least("words", F.lit(2)).alias("needed")).distinct())
 
 
@@ -75,8 +83,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     offsets = staged(held.join(seeds, "term")
                      .select("row", "item", (F.col("at") - F.col("spot")).alias("offset"), "spot", "needed")
                      .groupBy("row", "item", "offset")
-                     .agg(F.count_distinct("spot").alias("met"), F.max("needed").alias("needed"))
-                     .where("met >= needed").select("row", "item", "offset"), "offsets")
+                     .agg(F.min("spot").alias("low"), F.max("spot").alias("high"), F.max("needed").alias("needed"))
+                     .where("needed = 1 or low < high").select("row", "item", "offset"), "offsets")
 
     texts = rows.select("row", "text").join(offsets.select("row").distinct(), "row").dropDuplicates(["row"])
     placed = (offsets.join(items, "item")
