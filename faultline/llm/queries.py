@@ -12,12 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.llm.byte_bpe import decode_tokens, encode_texts
 from faultline.llm.decontamination import find_benchmark_passages
 from faultline.llm.language_id import identify_languages
 from faultline.llm.minhash import near_duplicates
 from faultline.llm.packing import pack_sequences
 from faultline.llm.secret_scan import scan_secrets
 from faultline.llm.suffix_repeats import remove_repeated_strings
+from faultline.llm.token_alignment import align_tokenizers
 from faultline.llm.token_files import new_token_folder, read_token_files, write_token_files
 from faultline.llm.toxicity import classify_toxicity
 from faultline.llm.vector_join import near_duplicate_vectors
@@ -96,3 +98,24 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     """Documents without the strings of 100 bytes and more that start earlier in the corpus."""
     return remove_repeated_strings(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def document_byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level BPE ids of every document, and the text that they decode to."""
+    ranks = _tokenizer_path(tokenizers, "byte_bpe_50k.tiktoken")
+    found = decode_tokens(encode_texts(_table(spark, folder, "documents"), ranks), ranks)
+    return found.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(" ", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer lie over every document."""
+    found = align_tokenizers(_table(spark, folder, "documents"), _tokenizer_path(tokenizers, "byte_bpe_50k.json"),
+                             _tokenizer_path(tokenizers, "piece_bpe_32k.model"))
+    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))) \
+        .drop("groups")
