@@ -33,7 +33,7 @@ from faultline.llm.wordcache import WordCache
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PIECES = regex.compile(SPLIT_PATTERN)
-_STATES = 400_000
+_STATES = 150_000
 _PART_CHARACTERS = 1 << 20
 _ROWS = 256
 
@@ -66,10 +66,10 @@ class MergeTransducer:
                     self.token_at.append(None)
                 node = found
             self.token_at[node] = rank
-        self.stable: dict[tuple[int | None, int], bool] = {}
         self._restart()
 
     def _restart(self) -> None:
+        self.stable: dict[tuple[int | None, int], bool] = {}
         start = ((None, 0, ()),)
         self.numbers = {start: 0}
         self.states = [start]
@@ -153,7 +153,7 @@ class TextEncoder:
 
     def __init__(self, lines: str) -> None:
         self.transducer = MergeTransducer(read_ranks(lines))
-        self.words = WordCache(lambda words: [self._pieces(f" {x}") for x in words])
+        self.words = WordCache(lambda words: [self._pieces(f" {x}") for x in words], 150_000)
 
     def _pieces(self, text: str) -> bytes:
         encode = self.transducer.encode
