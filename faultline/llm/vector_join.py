@@ -5,14 +5,15 @@ are sorted by grid cells of that width on their leading principal dimensions and
 cut into blocks along the order.  Intervals of the order are joined recursively,
 from the whole sequence down to pairs of blocks, and a pair of intervals is
 dropped as soon as their bounding boxes are further apart than that width.  The
-pairs of blocks that remain are compared in full.
+pairs of blocks that remain are compared in full, in tiles of neighbouring
+blocks, so that a block travels once for each tile and not once for each pair.
 
 Equal vectors are one class, compared once.  A block pair reports how many
 vectors each of its vectors links with, and as many links as keep its linked
 vectors connected, so a dense group never lists its pairs.
 
-Vectors that are null, zero or hold null or non-finite components link with
-nothing, as do vectors of another length than the most common one.
+Vectors of each length are joined on their own.  Vectors that are null, zero or
+hold null or non-finite components link with nothing.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ AXES_SAMPLE = 10_000
 
 _FANOUT = 8
 _CHUNK = 512
+_TILE = 4
 
 
 def unit_vectors(values: np.ndarray) -> np.ndarray:
@@ -83,11 +85,10 @@ def _blocks(classes: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
                 held.append(batch)
 
     def pack(table: pa.Table) -> pa.RecordBatch:
-        vectors = unit_vectors(_matrix(table.column("vector")))
-        spots = vectors @ shared.value
+        spots = unit_vectors(_matrix(table.column("vector"))) @ shared.value
         return pa.RecordBatch.from_pydict({
             "digests": [table.column("digest").to_numpy().tobytes()],
-            "copies": [table.column("copies").to_numpy().tobytes()], "vectors": [vectors.tobytes()],
+            "copies": [table.column("copies").to_numpy().tobytes()], "vectors": [_matrix(table.column("vector")).tobytes()],
             "first": [table.column("digest")[0].as_py()], "cells": [[int(table.column(x)[0].as_py()) for x in names]],
             "low": [spots.min(axis=0).tolist()], "high": [spots.max(axis=0).tolist()]})
 
@@ -162,6 +163,60 @@ def compare_blocks(one: np.ndarray, other: np.ndarray, cosine: float, own: bool,
     return np.concatenate(counts), np.concatenate(sources or none), np.concatenate(targets or none)
 
 
+def _block_links(blocks: DataFrame, pairs: DataFrame, length: int, kind: str, cosine: float) -> DataFrame:
+    """Compare pairs of blocks: links (a, b) that connect digests, and counts (a, null, n)."""
+    tiles = pairs.withColumn("row", F.floor(F.col("a") / _TILE)).withColumn("column", F.floor(F.col("b") / _TILE))
+    firsts = tiles.select("row", "column", F.col("a").alias("place"), F.lit(None).cast("array<long>").alias("partners"))
+    seconds = tiles.groupBy("row", "column", F.col("b").alias("place")).agg(F.collect_list("a").alias("partners"))
+    sent = (firsts.distinct().unionByName(seconds).join(blocks.select("place", "digests", "copies", "vectors"), "place")
+            .repartition("row", "column")
+            .sortWithinPartitions("row", "column", F.col("partners").isNotNull(), "place"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, held = None, {}
+        for batch in batches:
+            for at in range(batch.num_rows):
+                value = lambda name, kind: np.frombuffer(batch.column(name)[at].as_buffer(), kind)
+                own = batch.column("row")[at].as_py(), batch.column("column")[at].as_py()
+                if own != tile:
+                    tile, held = own, {}
+                place, partners = batch.column("place")[at].as_py(), batch.column("partners")[at].as_py()
+                block = (value("digests", np.int64), value("copies", np.int64),
+                         unit_vectors(value("vectors", kind).reshape(-1, length)))
+                if partners is None:
+                    held[place] = block
+                for other in partners or ():
+                    names, copies, vectors = held[other]
+                    counts, sources, targets = compare_blocks(vectors, block[2], cosine, other == place,
+                                                              (copies, block[1]))
+                    names = np.concatenate([names, block[0]])
+                    some = np.flatnonzero(counts)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate([names[some], names[sources]])),
+                         pa.array([None] * len(some) + names[targets].tolist(), pa.int64()),
+                         pa.array(np.concatenate([counts[some], np.zeros(len(sources), np.int64)]))], ["a", "b", "n"])
+
+    return sent.mapInArrow(compare, "a long, b long, n long")
+
+
+def _groups(classes: DataFrame, length: int, cosine: float) -> DataFrame:
+    """Component and number of links of each class of equal vectors, all of one length."""
+    sample = classes.orderBy("digest").limit(AXES_SAMPLE).select("vector").toArrow()
+    axes = principal_axes(unit_vectors(_matrix(sample.column("vector"))))
+    width = float(np.sqrt(2 - 2 * cosine))
+    blocks = _blocks(classes, axes, width)
+    kind = _matrix(sample.column("vector")).dtype.str
+    links = staged(_block_links(blocks, _near_blocks(blocks, width), length, kind, cosine), "links")
+    parts = connected_components(links.where("b is not null").select("a", "b"))
+    known = (classes.select("digest", "least", "copies")
+             .join(links.groupBy(F.col("a").alias("digest")).agg(F.sum("n").alias("n")), "digest", "left")
+             .join(parts.withColumnRenamed("vertex", "digest"), "digest", "left")
+             .withColumn("component", F.coalesce("component", "digest")))
+    least = known.groupBy("component").agg(F.min("least").alias("component_id"))
+    return known.join(least, "component").select(
+        "digest", "component_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                            cosine: float = 0.9) -> DataFrame:
     """One row per row of ``vectors``.
@@ -175,48 +230,13 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
            & F.exists(vector, lambda x: x != 0))
     rows = vectors.select(F.col(id_col).alias("id"), F.when(fit, vector).alias("vector"))
     rows = rows.withColumn("digest", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
-    sizes = (rows.where("digest is not null").groupBy(F.size("vector").alias("n")).count()
-             .orderBy(F.desc("count"), "n").first())
-    length = sizes["n"] if sizes else 0
-    classes = staged(rows.where((F.col("digest").isNotNull()) & (F.size("vector") == length)).groupBy("digest")
+    classes = staged(rows.where("digest is not null").groupBy("digest")
                      .agg(F.min("id").alias("least"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
                      "classes")
-    sample = classes.orderBy("digest").limit(AXES_SAMPLE).select("vector").toArrow()
-    axes = principal_axes(unit_vectors(_matrix(sample.column("vector")))) if len(sample) else np.eye(max(length, 1))[:, :AXES]
-    width = float(np.sqrt(2 - 2 * cosine))
-    blocks = _blocks(classes, axes, width)
-    pairs = _near_blocks(blocks, width) if len(sample) else \
-        classes.sparkSession.createDataFrame([], "a long, b long")
-    side = blocks.select("place", "digests", "copies", "vectors")
-    joined = (pairs.join(side.toDF("a", "digests_a", "copies_a", "vectors_a"), "a")
-              .join(side.toDF("b", "digests_b", "copies_b", "vectors_b"), "b").repartition("a", "b"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                value = lambda name, kind: np.frombuffer(batch.column(name)[at].as_buffer(), kind)
-                own = batch.column("a")[at] == batch.column("b")[at]
-                copies = value("copies_a", np.int64), value("copies_b", np.int64)
-                counts, sources, targets = compare_blocks(
-                    value("vectors_a", np.float64).reshape(-1, length),
-                    value("vectors_b", np.float64).reshape(-1, length), cosine, own, copies)
-                names = np.concatenate([value("digests_a", np.int64), value("digests_b", np.int64)])
-                some = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([names[some], names[sources]])),
-                     pa.array([None] * len(some) + names[targets].tolist(), pa.int64()),
-                     pa.array(np.concatenate([counts[some], np.zeros(len(sources), np.int64)]))], ["a", "b", "n"])
-
-    links = staged(joined.mapInArrow(compare, "a long, b long, n long"), "links")
-    parts = connected_components(links.where("b is not null").select("a", "b"))
-    known = (classes.select("digest", "least", "copies")
-             .join(links.groupBy(F.col("a").alias("digest")).agg(F.sum("n").alias("n")), "digest", "left")
-             .join(parts.withColumnRenamed("vertex", "digest"), "digest", "left")
-             .withColumn("component", F.coalesce("component", "digest")))
-    least = known.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = known.join(least, "component").select(
-        "digest", "component_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return (rows.select("id", "digest").join(groups, "digest", "left")
+    found = rows.select("digest", F.col("id").alias("component_id"), F.lit(0).cast("long").alias("n_links")).limit(0)
+    for (length,) in classes.select(F.size("vector")).distinct().collect():
+        found = found.unionByName(_groups(classes.where(F.size("vector") == length), length, cosine))
+    return (rows.select("id", "digest").join(found, "digest", "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
