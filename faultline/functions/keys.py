@@ -72,23 +72,13 @@ def in_years(ts: Column, years: Iterable[int] | None) -> Column:
     return F.coalesce(F.year(ts).isin(*chosen), F.lit(False)) if chosen else F.lit(False)
 
 
-def whole_quotient(a: Column, b: Column) -> Column:
-    """Integer quotient of non-negative whole decimals, as a decimal that cannot overflow a BIGINT."""
-    a, b = a.cast("decimal(38,0)"), b.cast("decimal(38,0)")
-    return ((a - a % b) / b).cast("decimal(38,0)")
-
-
 def rounded_mean(total: Column, n: Column) -> Column:
     """Mean ``total / n`` of two-place decimals, as DECIMAL(18,2).
 
-    Rounds half away from zero to 6 places and then that to 2 places, in exact
-    integer arithmetic, so the result does not depend on how the sum and the
-    count were split across partitions.  NULL when ``n`` is 0 or NULL.
+    Rounds half away from zero to 6 places and then that to 2 places, so the
+    result does not depend on how the sum and the count were split across
+    partitions.  NULL when ``n`` is 0 or NULL.
     """
-    cents = (total * F.lit(100)).cast("decimal(38,0)")
-    divisor = (F.lit(2) * n).cast("decimal(38,0)")
-    micro_units = whole_quotient(F.lit(20000) * F.abs(cents) + n, divisor)
-    cent_units = whole_quotient(micro_units + F.lit(5000), F.lit(10000).cast("decimal(38,0)"))
-    signed = F.when(cents < 0, -cent_units).otherwise(cent_units)
-    value = (signed.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(18,2)")
-    return F.when(n > 0, value)
+    # Decimals of these sizes divide to a quotient of 6 places.
+    mean = F.try_divide(total.cast("decimal(38,2)"), n.cast("decimal(20,0)"))
+    return F.round(mean, 2).cast("decimal(18,2)")

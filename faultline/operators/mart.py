@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.keys import day_bucket, in_years, rounded_mean, year_ranges
@@ -109,9 +109,9 @@ def aggregate_daily(enriched: DataFrame) -> DataFrame:
     ).select(*MART_COLUMNS)
 
 
-def partial_daily_sums(events: DataFrame) -> DataFrame:
+def partial_daily_sums(events: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Partial sums per (sensor, level, day); ``created_at_dt`` must be a day."""
-    return events.groupBy("sensor_id", "log_level", "created_at_dt").agg(
+    return events.groupBy("sensor_id", "log_level", "created_at_dt", *extra_keys).agg(
         F.count("sensor_id").alias("n_rows"),
         F.sum("temperature").alias("sum_temperature"),
         F.count("temperature").alias("n_temperature"),
@@ -129,24 +129,22 @@ def finish_daily(partials: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataF
     ).select(*MART_COLUMNS, *extra_keys)
 
 
-def daily_failure_mart_per_load(events: DataFrame, sensor_map: DataFrame,
-                                versions: DataFrame) -> DataFrame:
+def daily_failure_mart_per_load(events: DataFrame, sensor_map: DataFrame, versions: DataFrame,
+                                event_sensor: Column | None = None) -> DataFrame:
     """The daily mart of many loads at once, each against its own current versions.
 
     ``events`` carries ``load_date``; ``versions`` carries ``opened_in`` and
     ``replaced_in``, the loads that opened and replaced each version.  A load
     sees the version opened at or before it and not yet replaced, exactly the
-    open version a run of that load would find.
+    open version a run of that load would find.  A ``sensor_map`` with
+    ``load_date`` holds each load's own map.  ``event_sensor`` computes the id
+    that an event looks up in the map, if not its ``sensor_id`` as it is.
     """
-    partials = events.withColumn("created_at_dt", day_bucket(F.col("created_at_dt"))).groupBy(
-        "sensor_id", "log_level", "created_at_dt", "load_date").agg(
-        F.count("sensor_id").alias("n_rows"),
-        F.sum("temperature").alias("sum_temperature"),
-        F.count("temperature").alias("n_temperature"),
-        F.sum("vibration").alias("sum_vibration"),
-        F.count("vibration").alias("n_vibration"),
-    )
-    bridged = bridge_sensors(partials, sensor_map)
+    partials = partial_daily_sums(with_event_day(events), extra_keys=("load_date",))
+    partials = partials.withColumn("lookup_id", F.col("sensor_id") if event_sensor is None else event_sensor)
+    own_map = ["load_date"] if "load_date" in sensor_map.columns else []
+    bridge = sensor_map.select("equipment_id", F.col("sensor_id").alias("lookup_id"), *own_map)
+    bridged = partials.join(bridge, ["lookup_id", *own_map], "left")
     current = versions.select(
         F.col("equipment_id").alias("dim_equipment_id"),
         F.col("name").alias("equipment_name"), "group_name", "opened_in", "replaced_in")

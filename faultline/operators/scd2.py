@@ -54,19 +54,14 @@ def current_versions(dimension: DataFrame) -> DataFrame:
     return dimension.where(F.col("current"))
 
 
-def open_before(dimension: DataFrame, later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The versions that were open before some deliveries were applied.
+def open_after_load(dimension: DataFrame, load: Column) -> DataFrame:
+    """The versions that were open once ``load`` had run, whatever later loads did.
 
-    ``later`` and ``earlier`` are the equipment rows landed since then and
-    until then.  Versions that only a later row can have opened are left out,
-    and each id's newest remaining version was its open one.
+    ``dimension`` is the stored one: its versions carry ``opened_in`` and
+    ``replaced_in``, the loads that opened and replaced them.
     """
-    key = surrogate_key(F.col("equipment_id"), F.col("updated_at_dt")).alias("equipment_sk")
-    since = later.select(key).distinct().join(earlier.select(key).distinct(), "equipment_sk", "left_anti")
-    newest = Window.partitionBy("equipment_id").orderBy(F.desc("valid_from"))
-    return (dimension.join(since, "equipment_sk", "left_anti")
-            .withColumn("age", F.row_number().over(newest)).where("age = 1").drop("age")
-            .withColumn("current", F.lit(True)))
+    return dimension.where((F.col("opened_in") <= load)
+                           & (F.col("replaced_in").isNull() | (load < F.col("replaced_in"))))
 
 
 def incoming_rows(batch: DataFrame) -> DataFrame:
@@ -103,7 +98,7 @@ def incoming_rows(batch: DataFrame) -> DataFrame:
 
 
 def change_set(incoming: DataFrame, dimension: DataFrame,
-               compare: tuple[str, ...] = ()) -> DataFrame:
+               compare: tuple[str, ...] = (), load: Column | None = None) -> DataFrame:
     """The changes one delivery makes: new keys, new versions, closed versions.
 
     ``incoming`` is the output of :func:`incoming_rows`.  One left join of the
@@ -117,7 +112,8 @@ def change_set(incoming: DataFrame, dimension: DataFrame,
 
     ``compare`` optionally names attributes of which at least one must differ
     (NULL-safe) for a newer row to open a version; by default any newer row does.  The result
-    has the dimension columns plus ``change``.
+    has the dimension columns plus ``change``.  With ``load`` (a date), for the
+    stored dimension, it also has ``opened_in`` and ``replaced_in``.
     """
     inc = incoming.alias("inc")
     cur = current_versions(dimension).alias("cur")
@@ -131,8 +127,11 @@ def change_set(incoming: DataFrame, dimension: DataFrame,
         newer = newer & changed
     has_open = F.col("cur.equipment_id").isNotNull()
 
+    loads = [] if load is None else [
+        (load.alias("opened_in"), F.lit(None).cast("date").alias("replaced_in")),
+        (F.col("cur.opened_in").alias("opened_in"), load.alias("replaced_in"))]
     opened = F.struct(*_version(F.col("inc.equipment_id"), F.col("inc.name"),
-                                F.col("inc.group_name"), F.col("inc.updated_at_dt")))
+                                F.col("inc.group_name"), F.col("inc.updated_at_dt")), *(loads[0] if loads else ()))
     closed = F.struct(
         F.col("cur.equipment_sk").alias("equipment_sk"),
         F.col("cur.equipment_id").alias("equipment_id"),
@@ -142,13 +141,14 @@ def change_set(incoming: DataFrame, dimension: DataFrame,
         F.lit(False).alias("current"),
         F.col("cur.valid_from").alias("valid_from"),
         F.col("inc.updated_at_dt").alias("valid_to"),
+        *(loads[1] if loads else ()),
     )
     changes = (F.when(~has_open, F.array(_tagged(opened, CHANGE_NEW_KEY)))
                .when(newer, F.array(_tagged(opened, CHANGE_NEW_VERSION),
                                     _tagged(closed, CHANGE_CLOSED)))
                .otherwise(F.array()))
     return (joined.select(F.explode(changes).alias("c"))
-            .select(*[F.col(f"c.row.{c}").alias(c) for c in DIM_COLUMNS], F.col("c.change")))
+            .select("c.row.*", "c.change"))
 
 
 def _tagged(row: Column, kind: str) -> Column:
@@ -178,11 +178,20 @@ def apply_delivery(dimension: DataFrame, conformed_batch: DataFrame,
 
 
 def _newest_per_delivery(conformed: DataFrame) -> DataFrame:
-    """Per (id, delivery): the newest row, as the delivery's incoming row."""
+    """Per (id, delivery): the newest row, as the delivery's incoming row.
+
+    Two different rows of one id at its newest time make the job fail when it runs.
+    """
+    other = F.min(F.struct(-F.unix_micros("updated_at_dt"), "name", "group_name"))
+    same = (F.col("top.name").eqNullSafe(F.col("other.name"))
+            & F.col("top.group_name").eqNullSafe(F.col("other.group_name")))
+    checked_id = F.when(same | F.col("top.updated_at_dt").isNull(), F.col("equipment_id")).otherwise(
+        F.raise_error(F.concat(F.lit("equipment delivery repeats id "), F.col("equipment_id"),
+                               F.lit(" with different rows at its newest time"))))
     return (conformed.where(F.col("equipment_id").isNotNull())
             .groupBy("equipment_id", "delivery")
-            .agg(F.max(F.struct("updated_at_dt", "name", "group_name")).alias("top"))
-            .select("equipment_id", "delivery",
+            .agg(F.max(F.struct("updated_at_dt", "name", "group_name")).alias("top"), other.alias("other"))
+            .select(checked_id.alias("equipment_id"), "delivery",
                     F.col("top.updated_at_dt").alias("ts"),
                     F.col("top.name").alias("name"),
                     F.col("top.group_name").alias("group_name")))
@@ -234,25 +243,19 @@ def replay_deliveries(conformed: DataFrame, up_to: str | dt.date | None = None,
     return _versions_from_starts(starts, keep_deliveries)
 
 
-# Sorts before any real delivery, so a stored open version is applied first.
-STORED_STATE = "0001-01-01"
-
-
-def continue_replay(dimension: DataFrame, conformed: DataFrame) -> DataFrame:
+def continue_replay(opened: DataFrame, conformed: DataFrame) -> DataFrame:
     """Versions that applying later deliveries to a stored dimension touches.
 
-    Each id's open version enters the closed-form replay as the first step,
-    so it is either kept open or closed by the first newer delivery, and its
-    surrogate key (from the id and its start) comes out unchanged.  Returns
-    the re-derived open versions and all new ones, with ``opened_in`` and
-    ``replaced_in``; upserting them on ``equipment_sk`` gives the dimension
-    after the deliveries.
+    ``opened`` holds the versions open before the first of the deliveries (see
+    :func:`open_after_load`).  Each enters the closed-form replay as its id's
+    first step, so it is either kept open or closed by the first newer delivery,
+    and its surrogate key (from the id and its start) comes out unchanged.
+    Returns these versions and all new ones, with ``opened_in`` and ``replaced_in``.
     """
-    seed = current_versions(dimension).select(
-        "equipment_id", "name", "group_name", F.col("valid_from").alias("updated_at_dt"),
-        F.expr(f"DATE'{STORED_STATE}'").alias("delivery"))
+    first = opened.select("equipment_id", "name", "group_name", F.col("valid_from").alias("updated_at_dt"),
+                          F.col("opened_in").alias("delivery"))
     steps = conformed.select("equipment_id", "name", "group_name", "updated_at_dt", "delivery")
-    return replay_deliveries(seed.unionByName(steps), keep_deliveries=True)
+    return replay_deliveries(first.unionByName(steps), keep_deliveries=True)
 
 
 # A delivery's newest row opens a version only when it is newer than the open

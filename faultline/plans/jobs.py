@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from faultline.functions import logparse
 from faultline.functions.keys import day_bucket, surrogate_key, utc_timestamp
 from faultline.operators import mart as mart_ops
-from faultline.operators import quality, reliability, reports, scd2
+from faultline.operators import outlook, quality, reliability, reports, scd2
 from faultline.session import pin_utc
 from faultline.sources import tables
 
 DEFAULT_YEARS = (2019,)
 DEFAULT_DELIVERY = "2021-10-01"
 DEFAULT_AS_OF = "2020-07-01 00:00:00"
+DEFAULT_FORECAST = "2021-10-01"
 DEFAULT_LOAD = "2019-04-01"
 DEFAULT_RUN_TS = "2024-01-01 00:00:00"
 LINE_KEYS = ("file_name", "line_no")
@@ -282,6 +283,17 @@ def report_warning_lead(spark: SparkSession, folder: str) -> DataFrame:
                                     current_dimension(spark, folder))
 
 
+def report_failure_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which an equipment failed far more often than in the four weeks before."""
+    return outlook.failure_spikes(mart_all(spark, folder))
+
+
+def forecast_failures(spark: SparkSession, folder: str, first_month: str = DEFAULT_FORECAST) -> DataFrame:
+    """Expected failures of every equipment for three months, beside what happened."""
+    return outlook.forecast_failures(mart_all(spark, folder), current_dimension(spark, folder),
+                                     tables.as_date(first_month))
+
+
 def report_unmapped_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unmapped_sensors(parsed_lines(spark, folder, keep=()),
                                     tables.read_sensor_map(spark, folder))

@@ -87,7 +87,7 @@ class LoadRunner:
                 profile = quality.profile_batch(batch, scd2.current_versions(dimension))
                 sinks.replace_partition(self.check_batches, cat.EQUIPMENT_BATCH_CHECKS, profile,
                                         load_date, self.run_ts)
-            changes = scd2.change_set(scd2.incoming_rows(batch), dimension)
+            changes = scd2.change_set(scd2.incoming_rows(batch), dimension, load=_load(load_date))
             sinks.upsert(self.catalog, cat.SILVER_DIM_EQUIPMENT, changes)
         self.silver_events(load_date)
 
@@ -106,17 +106,70 @@ class LoadRunner:
         """
         events = self.catalog.scan(cat.SILVER_FAILURE_EVENTS, load_date)
         sensor_map = self.catalog.scan(cat.BRONZE_EQUIPMENT_SENSORS, load_date)
-        current = self.open_versions(F.col("partition") > load_date)
+        current = scd2.open_after_load(self.catalog.scan(cat.SILVER_DIM_EQUIPMENT), _load(load_date))
         mart = mart_ops.daily_failure_mart(events, sensor_map, current, years=None)
         sinks.replace_partition(self.catalog, cat.GOLD_FAILURE_MART, mart, load_date, self.run_ts)
 
-    def open_versions(self, later: Column) -> DataFrame:
-        """The dimension's open versions as they were before the ``later`` equipment partitions."""
-        landed = self.catalog.scan(cat.BRONZE_EQUIPMENT)
-        dimension = self.catalog.scan(cat.SILVER_DIM_EQUIPMENT)
-        if landed.where(later).isEmpty():
-            return scd2.current_versions(dimension)
-        return scd2.open_before(dimension, landed.where(later), landed.where(~later))
+    def rebuild_gold(self, loads: list[str], sensor_map: DataFrame | None = None,
+                     event_sensor: Column | None = None) -> None:
+        """Aggregate many loads' stored events again, each against its own versions, in one write.
+
+        Uses each load's own sensor map unless ``sensor_map`` is given;
+        ``event_sensor`` computes the sensor id that an event looks up there.
+        """
+        chosen = F.col("partition").isin(*loads)
+        load = F.to_date("partition").alias("load_date")
+        events = self.catalog.scan(cat.SILVER_FAILURE_EVENTS).where(chosen).select("*", load)
+        if sensor_map is None:
+            sensor_map = self.catalog.scan(cat.BRONZE_EQUIPMENT_SENSORS).where(chosen).select(
+                "equipment_id", "sensor_id", load)
+        mart = mart_ops.daily_failure_mart_per_load(
+            events, sensor_map, self.catalog.scan(cat.SILVER_DIM_EQUIPMENT), event_sensor)
+        sinks.replace_partitions(self.catalog, cat.GOLD_FAILURE_MART, mart, F.date_format("load_date", "yyyy-MM-dd"),
+                                 self.run_ts, loads)
+
+    def rebuild_dimension(self, since: str) -> None:
+        """Derive the versions again that loads from ``since`` on opened or closed.
+
+        They follow from the versions open before that load and all equipment
+        rows landed since, so deliveries count in the order of their loads,
+        whenever they arrived.
+        """
+        stored, first = self.catalog.scan(cat.SILVER_DIM_EQUIPMENT), _load(since)
+        landed = (self.catalog.scan(cat.BRONZE_EQUIPMENT).where(F.col("partition") >= since)
+                  .withColumn("delivery", F.to_date("partition")))
+        opened = stored.where((F.col("opened_in") < first)
+                              & (F.col("replaced_in").isNull() | (F.col("replaced_in") >= first)))
+        settled = stored.where(F.col("replaced_in") < first)
+        sinks.overwrite_versioned(self.catalog, cat.SILVER_DIM_EQUIPMENT,
+                                  settled.unionByName(scd2.continue_replay(opened, landed)))
+
+    def load_missed_equipment(self, load_date: str, equipment: DataFrame) -> list[str]:
+        """Load equipment rows that arrived after later loads had run.
+
+        ``equipment`` holds all rows that belong to ``load_date``.  They land in
+        its partition, take their place in history, and the gold partitions that
+        saw other names or groups than they do now are built again.  Returns these.
+        """
+        spec = cat.SILVER_DIM_EQUIPMENT
+        before = self.catalog.version_path(spec, self.catalog.current_version(spec))
+        sinks.replace_partition(self.catalog, cat.BRONZE_EQUIPMENT, conform_master(equipment).drop("delivery"),
+                                load_date, self.run_ts)
+        self.rebuild_dimension(load_date)
+        seen = ["equipment_id", "name", "group_name", "opened_in", "replaced_in"]
+        old = self.spark.read.schema(spec.schema).parquet(before).select(*seen)
+        new = self.catalog.scan(spec).select(*seen)
+        loads = [r.partition for r in self.catalog.scan(cat.SILVER_FAILURE_EVENTS)
+                 .where(F.col("partition") >= load_date).select("partition").distinct().orderBy("partition").collect()]
+        if not loads:
+            return []
+        spans = old.exceptAll(new).unionByName(new.exceptAll(old)).select("opened_in", "replaced_in").distinct()
+        held = F.filter(F.array(*[F.lit(x) for x in loads]), lambda x: (F.col("opened_in") <= x.cast("date")) & (
+            F.col("replaced_in").isNull() | (x.cast("date") < F.col("replaced_in"))))
+        changed = sorted(r.load for r in spans.select(F.explode(held).alias("load")).distinct().collect())
+        if changed:
+            self.rebuild_gold(changed)
+        return changed
 
     def correct_log(self, load_date: str, log_lines: DataFrame) -> DataFrame:
         """Load a past date's log again from corrected lines; returns the gold table.
@@ -150,10 +203,14 @@ class LoadRunner:
         return self.catalog.scan(cat.GOLD_FAILURE_MART, load_date)
 
     def seed_dimension(self, versions: DataFrame) -> None:
-        """Start the stored dimension from given versions (e.g. replayed history)."""
+        """Start the stored dimension from replayed history, which names each version's deliveries."""
         sinks.overwrite_versioned(self.catalog, cat.SILVER_DIM_EQUIPMENT, versions)
 
 
+def _load(load_date: str) -> Column:
+    return F.lit(load_date).cast("date")
+
+
 def load_dates(log: DataFrame) -> list[dt.date]:
     """Distinct deliveries of the log, ascending (a small list: one per load)."""
     return [r.delivery for r in log.select("delivery").distinct().orderBy("delivery").collect()]
@@ -197,8 +254,8 @@ def backfill_loads(runner: LoadRunner, feed: DataFrame, sensor_map: DataFrame,
     The set-based way to rebuild history: each layer table is written once,
     with every selected load partition replaced together, instead of one small
     job per load and table.  ``after`` / ``up_to`` select the loads (exclusive
-    / inclusive); the stored dimension is continued from its open versions, so
-    a backfill can follow loads that already ran.  Equipment deliveries belong
+    / inclusive); the stored dimension is continued from the versions
+    open before the first of them, so a backfill can follow or repeat loads.  Equipment deliveries belong
     to the first load on or after their date (a mapping as long as the list
     of deliveries, so it is broadcast); each load's gold rows meet the version
     that was open when that load ran.  Returns the whole gold table.
@@ -216,36 +273,34 @@ def backfill_loads(runner: LoadRunner, feed: DataFrame, sensor_map: DataFrame,
     equipment = conform_master(feed).join(F.broadcast(applies_at), "delivery")
     load_text = F.date_format("load_date", "yyyy-MM-dd")
 
-    sinks.replace_partitions(catalog, cat.BRONZE_EQUIPMENT, equipment, load_text, run_ts)
+    names = [load.isoformat() for load in loads]
+    sinks.replace_partitions(catalog, cat.BRONZE_EQUIPMENT, equipment, load_text, run_ts, names)
     # Every load lands the whole map; the load dates are a literal list, so
     # the copies come from a generator, not a join.
-    every_load = F.explode(F.array(*[F.lit(load.isoformat()) for load in loads]))
+    every_load = F.explode(F.array(*[F.lit(name) for name in names]))
     sinks.replace_partitions(catalog, cat.BRONZE_EQUIPMENT_SENSORS,
-                             sensor_map.select("equipment_id", "sensor_id",
-                                               every_load.alias("load")),
-                             F.col("load"), run_ts)
+                             sensor_map.select("equipment_id", "sensor_id", every_load.alias("load")),
+                             F.col("load"), run_ts, names)
     in_range = F.col("delivery") >= F.lit(loads[0])
     in_range = in_range & (F.col("delivery") <= F.lit(loads[-1]))
     lines = log.where(in_range).withColumn("load_date", F.col("delivery"))
     sinks.replace_partitions(catalog, cat.BRONZE_FAILURE_LOG, lines.select("value", "load_date"),
-                             load_text, run_ts)
-
-    stored = catalog.scan(cat.SILVER_DIM_EQUIPMENT)
-    # Replay from the state before the first load, over everything landed since,
-    # so that a repeated backfill derives the same versions and load bounds.
-    since = F.col("partition") >= loads[0].isoformat()
-    landed = catalog.scan(cat.BRONZE_EQUIPMENT).where(since).withColumn("delivery", F.to_date("partition"))
-    touched = scd2.continue_replay(runner.open_versions(since), landed)
-    sinks.overwrite_versioned(catalog, cat.SILVER_DIM_EQUIPMENT,
-                              scd2.upsert_versions(stored, touched))
+                             load_text, run_ts, names)
+    if runner.check_batches is not None:
+        landed = catalog.scan(cat.BRONZE_EQUIPMENT).select(
+            "equipment_id", "name", "group_name", F.col("updated_at_dt").alias("extracted_at"),
+            F.to_date("partition").alias("delivery"))
+        checks = quality.profile_equipment_batches(landed).where(F.col("delivery") >= F.lit(loads[0]))
+        sinks.replace_partitions(runner.check_batches, cat.EQUIPMENT_BATCH_CHECKS, checks,
+                                 F.date_format("delivery", "yyyy-MM-dd"), run_ts)
+    runner.rebuild_dimension(names[0])
     events = parse_failure_log(lines, keep=("load_date",))
-    sinks.replace_partitions(catalog, cat.SILVER_FAILURE_EVENTS, events, load_text, run_ts)
+    sinks.replace_partitions(catalog, cat.SILVER_FAILURE_EVENTS, events, load_text, run_ts, names)
 
-    stored_events = (catalog.scan(cat.SILVER_FAILURE_EVENTS)
-                     .where(F.col("partition").isin(*[load.isoformat() for load in loads]))
+    stored_events = (catalog.scan(cat.SILVER_FAILURE_EVENTS).where(F.col("partition").isin(*names))
                      .withColumn("load_date", F.to_date("partition")))
-    mart = mart_ops.daily_failure_mart_per_load(stored_events, sensor_map, touched)
-    sinks.replace_partitions(catalog, cat.GOLD_FAILURE_MART, mart, load_text, run_ts)
+    mart = mart_ops.daily_failure_mart_per_load(stored_events, sensor_map, catalog.scan(cat.SILVER_DIM_EQUIPMENT))
+    sinks.replace_partitions(catalog, cat.GOLD_FAILURE_MART, mart, load_text, run_ts, names)
     return catalog.scan(cat.GOLD_FAILURE_MART)
 
 

@@ -7,24 +7,30 @@ in a fresh database, and returns what it published, read back from storage.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.logparse import parse_failure_log
 from faultline.functions.keys import utc_timestamp
-from faultline.operators import quality, reports, scd2
-from faultline.plans.layers import (LoadInputs, LoadRunner, backfill_loads, replay_loads,
-                                    restart_sequence)
+from faultline.operators import reports, scd2
+from faultline.plans import maintenance
+from faultline.plans.layers import (LoadInputs, LoadRunner, backfill_loads, equipment_for_load, load_dates,
+                                    replay_loads, restart_sequence)
+from faultline.schemas import DIM_COLUMNS
 from faultline.session import fresh_database_name, fresh_folder, pin_utc
 from faultline.sources import catalog as cat
-from faultline.sources import sinks, tables
+from faultline.sources import raw, sinks, tables
 
 DEFAULT_LOAD = "2019-04-01"
 DEFAULT_RUN_TS = "2024-01-01 00:00:00"
 RESTART_LOAD = "2020-07-01"
 CORRECTED_LOAD = "2019-07-01"
 CORRECTION_RUN_TS = "2024-02-01 00:00:00"
+DEFAULT_EQUIPMENT_DELIVERY = "2021-10-01"
+MISSED_DELIVERY = "2020-01-01"
+EXPIRY_CUTOFF = "2020-01-01"
+SWITCHED_LOADS = ("2019-04-01", "2019-07-01")
+RAW_FILES_LOAD = "2024-01-01"
 
 
 def _runner(spark: SparkSession, label: str, run_ts: str = DEFAULT_RUN_TS) -> LoadRunner:
@@ -47,7 +53,7 @@ def _inputs(spark: SparkSession, folder: str, load_date: str) -> LoadInputs:
 def _seed_history(runner: LoadRunner, spark: SparkSession, folder: str, load_date: str) -> None:
     """Store the dimension as the deliveries before ``load_date`` left it."""
     feed = tables.conform_master(tables.read_equipment_feed(spark, folder))
-    runner.seed_dimension(scd2.replay_deliveries(feed, before=load_date))
+    runner.seed_dimension(scd2.replay_deliveries(feed, before=load_date, keep_deliveries=True))
 
 
 def bronze_load(spark: SparkSession, folder: str, load_date: str = DEFAULT_LOAD,
@@ -247,37 +253,90 @@ def drop_and_redeclare(spark: SparkSession, folder: str, load_date: str = DEFAUL
     catalog = runner.catalog
     catalog.drop()
     catalog.create()
-    return catalog.row_counts()
+    return catalog.row_counts().drop("partition")
+
+
+def _checked_log(spark: SparkSession, folder: str, label: str, run_ts: str) -> cat.LayerCatalog:
+    pin_utc(spark)
+    catalog = maintenance.checked_catalog(spark, fresh_folder(spark, label), fresh_database_name(label))
+    catalog.create(layers=("silver",))
+    maintenance.store_checked_lines(catalog, tables.read_failure_log(spark, folder), utc_timestamp(run_ts))
+    return catalog
 
 
 def route_checked_failure_log(spark: SparkSession, folder: str,
                               run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Check every log line and store it once: as an event or in quarantine.
+    """Store every log line once, as a silver event or in quarantine; returns the quarantine."""
+    catalog = _checked_log(spark, folder, "checked-log", run_ts)
+    return catalog.scan(cat.QUARANTINED_LINES).select("file_name", "line_no", "delivery", "value", "reason")
 
-    Lines passing every check go to the checked events table, the others to
-    the quarantine table with their first failing check; both are partitioned
-    by delivery.  The checked lines are persisted for the two writes, so each
-    line is parsed once.  Returns the quarantine table read back.
-    """
+
+def repair_quarantined_lines(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Recover the records of quarantined lines that lost their line breaks; returns their events."""
+    return maintenance.repair_quarantine(_checked_log(spark, folder, "repaired-log", run_ts), utc_timestamp(run_ts))
+
+
+def apply_stored_delivery(spark: SparkSession, folder: str, delivery: str = DEFAULT_EQUIPMENT_DELIVERY) -> DataFrame:
+    """Upsert one equipment delivery into the stored dimension; returns all versions read back."""
     pin_utc(spark)
-    catalog = cat.LayerCatalog(spark, fresh_folder(spark, "checked-log"),
-                               fresh_database_name("checked_log"),
-                               tables=cat.CHECKED_TABLES)
+    spec = cat.SILVER_DIM_EQUIPMENT
+    catalog = cat.LayerCatalog(spark, fresh_folder(spark, "dimension"), fresh_database_name("dimension"), (spec,))
     catalog.create(layers=("silver",))
-    log = tables.read_failure_log(spark, folder)
-    parsed = parse_failure_log(log, keep=("file_name", "line_no", "delivery", "value"))
-    checked = quality.check_lines(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        load = F.date_format("delivery", "yyyy-MM-dd")
-        run = utc_timestamp(run_ts)
-        sinks.replace_partitions(catalog, cat.CHECKED_FAILURE_EVENTS,
-                                 quality.passing_lines(checked), load, run)
-        sinks.replace_partitions(catalog, cat.QUARANTINED_LINES,
-                                 quality.quarantined_lines(checked), load, run)
-    finally:
-        checked.unpersist()
-    return catalog.scan(cat.QUARANTINED_LINES).select(
-        "file_name", "line_no", "delivery", "value", "reason")
+    feed = tables.conform_master(tables.read_equipment_feed(spark, folder))
+    sinks.overwrite_versioned(catalog, spec, scd2.replay_deliveries(feed, before=delivery, keep_deliveries=True))
+    batch = scd2.incoming_rows(feed.where(tables.delivery_is(delivery)))
+    sinks.upsert(catalog, spec, scd2.change_set(batch, catalog.scan(spec), load=F.lit(tables.as_date(delivery))))
+    return catalog.scan(spec).select(*DIM_COLUMNS)
+
+
+def load_missed_delivery(spark: SparkSession, folder: str, delivery: str = MISSED_DELIVERY) -> DataFrame:
+    """Load an equipment delivery that arrives after all later loads; returns the gold table."""
+    runner = _runner(spark, "missed-delivery")
+    feed, log = tables.read_equipment_feed(spark, folder), tables.read_failure_log(spark, folder)
+    backfill_loads(runner, feed.where(~tables.delivery_is(delivery)), tables.read_sensor_map(spark, folder), log)
+    dates, missed = load_dates(log), tables.as_date(delivery)
+    load = next((x for x in dates if x >= missed), None)
+    if load is not None:
+        previous = max((x for x in dates if x < load), default=None)
+        runner.load_missed_equipment(load.isoformat(), equipment_for_load(feed, previous, load))
+    return runner.catalog.scan(cat.GOLD_FAILURE_MART).drop("etl_inserted")
+
+
+def gold_with_clean_map(spark: SparkSession, folder: str, run_ts: str = CORRECTION_RUN_TS) -> DataFrame:
+    """Clean the sensor map and build every gold partition again with it; returns the gold table."""
+    runner = LoadRunner(spark, _backfill(spark, folder, "clean-map").catalog, run_ts)
+    return maintenance.rebuild_with_clean_map(runner, tables.read_sensor_map(spark, folder))
+
+
+def expire_old_failures(spark: SparkSession, folder: str, cutoff: str = EXPIRY_CUTOFF) -> DataFrame:
+    """Delete failures before a day from the log, events and mart tables; returns what was deleted and left."""
+    return maintenance.expire_failures(_backfill(spark, folder, "expiry").catalog, cutoff)
+
+
+def switch_storage_root(spark: SparkSession, folder: str) -> DataFrame:
+    """Load two dates into two storage roots, and declare one set of names over the first, then the second."""
+    database = fresh_database_name("switched")
+    for load_date in SWITCHED_LOADS:
+        runner = _runner(spark, f"root-{load_date}")
+        _seed_history(runner, spark, folder, load_date)
+        runner.run(load_date, _inputs(spark, folder, load_date))
+        declared = cat.LayerCatalog(spark, runner.catalog.root, database)
+        declared.create()
+    return declared.row_counts()
+
+
+def load_raw_files(spark: SparkSession, equipment_json: str, sensor_csv: str, log_text: str,
+                   load_date: str = RAW_FILES_LOAD, run_ts: str = DEFAULT_RUN_TS,
+                   runner: LoadRunner | None = None) -> DataFrame:
+    """Load raw files through all layers in one run; returns the gold partition.
+
+    Equipment rows whose export has no time get the run time.
+    """
+    runner = runner or _runner(spark, "raw-files", run_ts)
+    equipment = raw.read_equipment_json(spark, equipment_json)
+    return runner.run(load_date, LoadInputs(
+        equipment=equipment.withColumn("extracted_at", F.coalesce("extracted_at", runner.run_ts)),
+        sensor_map=raw.read_sensor_csv(spark, sensor_csv), log_lines=raw.read_log_text(spark, log_text)))
 
 
 def declare_over_existing_load(spark: SparkSession, folder: str,
@@ -292,4 +351,4 @@ def declare_over_existing_load(spark: SparkSession, folder: str,
     runner.run(load_date, _inputs(spark, folder, load_date))
     declared = cat.LayerCatalog(spark, runner.catalog.root, fresh_database_name("declared"))
     declared.create()
-    return declared.row_counts()
+    return declared.row_counts().drop("partition")

@@ -63,6 +63,13 @@ DIM_EQUIPMENT = StructType([
     StructField("valid_to", TimestampType()),
 ])
 
+# The stored dimension also names the loads that opened and replaced each version.
+STORED_DIM_EQUIPMENT = StructType([
+    *DIM_EQUIPMENT.fields,
+    StructField("opened_in", DateType()),
+    StructField("replaced_in", DateType()),
+])
+
 FAILURE_EVENTS = StructType([
     StructField("created_at_dt", TimestampType()),
     StructField("log_level", StringType()),

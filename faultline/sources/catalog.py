@@ -53,22 +53,20 @@ BRONZE_EQUIPMENT = TableSpec("bronze", "equipment", schemas.BRONZE_EQUIPMENT)
 BRONZE_EQUIPMENT_SENSORS = TableSpec("bronze", "equipment_sensors",
                                      schemas.BRONZE_EQUIPMENT_SENSORS)
 BRONZE_FAILURE_LOG = TableSpec("bronze", "equipment_failure_sensors", schemas.BRONZE_FAILURE_LOG)
-SILVER_DIM_EQUIPMENT = TableSpec("silver", "dim_equipment", schemas.DIM_EQUIPMENT,
+SILVER_DIM_EQUIPMENT = TableSpec("silver", "dim_equipment", schemas.STORED_DIM_EQUIPMENT,
                                  partitioned=False, keys=("equipment_sk",))
 SILVER_FAILURE_EVENTS = TableSpec("silver", "equipment_failure_sensors",
                                   schemas.SILVER_FAILURE_EVENTS)
 GOLD_FAILURE_MART = TableSpec("gold", "equipment_failure_mart", schemas.GOLD_FAILURE_MART)
 
-# Optional silver tables of the checked route: lines that pass every check,
-# and lines set aside with the first failing check.
-CHECKED_FAILURE_EVENTS = TableSpec("silver", "checked_failure_events", StructType([
-    StructField("file_name", StringType()), StructField("line_no", LongType()),
-    *schemas.FAILURE_EVENTS.fields, *schemas.AUDIT_FIELDS]))
+# Lines that cannot be a complete failure event, with the first failing check.
 QUARANTINED_LINES = TableSpec("silver", "quarantined_lines", StructType([
     StructField("file_name", StringType()), StructField("line_no", LongType()),
     StructField("delivery", DateType()), StructField("value", StringType()),
     StructField("reason", StringType()), *schemas.AUDIT_FIELDS]))
-CHECKED_TABLES = (CHECKED_FAILURE_EVENTS, QUARANTINED_LINES)
+
+# The sensor map with canonical ids, each pair once.
+CLEAN_SENSOR_MAP = TableSpec("silver", "clean_sensor_map", schemas.SENSOR_MAP, partitioned=False)
 
 # Checks of each equipment batch, recorded by the load before the dimension upsert.
 EQUIPMENT_BATCH_CHECKS = TableSpec("silver", "equipment_batch_checks", StructType([
@@ -84,11 +82,13 @@ class LayerCatalog:
     """Declares, drops and reads the layer tables of one storage root."""
 
     def __init__(self, spark: SparkSession, root: str, database: str,
-                 tables: tuple[TableSpec, ...] = LAYER_TABLES):
+                 tables: tuple[TableSpec, ...] = LAYER_TABLES, places: dict[str, str] | None = None):
+        """``places`` maps table names to folders under ``root`` other than their usual ones."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         self.tables = tables
+        self.places = places or {}
 
     # Names and places ------------------------------------------------------
 
@@ -96,7 +96,7 @@ class LayerCatalog:
         return f"`{self.database}`.`{spec.table_name}`"
 
     def location(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.layer}/{spec.name}"
+        return f"{self.root}/{self.places.get(spec.table_name, f'{spec.layer}/{spec.name}')}"
 
     def commits_path(self, spec: TableSpec) -> str:
         return f"{self.location(spec)}/{COMMITS}"
@@ -133,8 +133,10 @@ class LayerCatalog:
     def create(self, layers=LAYERS) -> None:
         """Declare the layers' tables as external Parquet tables.
 
-        Existing files are picked up: partitions are recovered, and the
-        upserted table points at its newest committed version.
+        A table that is declared already gets the new location and columns; the
+        files under its old location stay.  Existing files are picked up:
+        partitions are recovered, and the upserted table points at its newest
+        committed version.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                        f"LOCATION '{self.root}/_catalog/{self.database}.db'")
@@ -145,8 +147,9 @@ class LayerCatalog:
             else:
                 location = self.version_path(spec, self.current_version(spec))
                 clause = ""
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec)}")
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(spec)} ({schemas.ddl(spec.schema)}) "
+                f"CREATE TABLE {self.qualified(spec)} ({schemas.ddl(spec.schema)}) "
                 f"USING parquet {clause} LOCATION '{location}'")
             if spec.partitioned:
                 self._recover_partitions(spec)
@@ -159,6 +162,11 @@ class LayerCatalog:
             if "FileNotFoundException" not in str(error.java_exception):
                 raise
 
+    def refresh(self, spec: TableSpec) -> None:
+        """Make partitions and files that were written by path readable by name."""
+        self._recover_partitions(spec)
+        self.spark.catalog.refreshTable(f"{self.database}.{spec.table_name}")
+
     def drop(self, layers=LAYERS) -> None:
         """Unregister exactly the layers' own tables; their files stay in place."""
         for spec in self.layer_tables(layers):
@@ -177,9 +185,11 @@ class LayerCatalog:
         return df
 
     def row_counts(self, layers=LAYERS) -> DataFrame:
-        """One row per table with its row count, built as one union of counts."""
-        counts = [self.scan(spec).agg(F.count(F.lit(1)).alias("rows"))
-                  .select(F.lit(spec.table_name).alias("table_name"), "rows")
+        """One row per table with its newest partition and row count, built as one union of counts."""
+        counts = [self.scan(spec).agg(F.count(F.lit(1)).alias("rows"),
+                                      (F.max("partition") if spec.partitioned else F.max(F.lit(None).cast("string")))
+                                      .alias("partition"))
+                  .select(F.lit(spec.table_name).alias("table_name"), "partition", "rows")
                   for spec in self.layer_tables(layers)]
         result = counts[0]
         for df in counts[1:]:

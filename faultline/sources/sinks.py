@@ -53,21 +53,36 @@ def replace_partition(catalog: LayerCatalog, spec: TableSpec, df: DataFrame, par
         catalog.spark.catalog.dropTempView(view)
 
 
-def replace_partitions(catalog: LayerCatalog, spec: TableSpec, df: DataFrame,
-                       partition: Column, run_ts: Column) -> None:
-    """Replace every load partition that ``df`` has rows for, in one write.
+def replace_partitions(catalog: LayerCatalog, spec: TableSpec, df: DataFrame, partition: Column,
+                       run_ts: Column | None, replaced: list[str] | None = None) -> None:
+    """Replace many load partitions in one write.
 
-    ``partition`` computes each row's load partition.  Partitions without
-    rows in ``df`` stay as they are: the table's folder is written with
-    dynamic partition overwrite, then the new partitions are registered.
+    ``partition`` computes each row's load partition.  The partitions named in
+    ``replaced`` that ``df`` has no rows for are emptied; others stay as they are.
+    Without ``run_ts`` the rows keep the ``etl_inserted`` they have.
     """
-    rows = df.withColumns({"etl_inserted": run_ts.cast("timestamp"), "partition": partition})
-    (conform(rows, spec).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    rows = df.withColumn("partition", partition)
+    if run_ts is not None:
+        rows = rows.withColumn("etl_inserted", run_ts.cast("timestamp"))
+    before = _files_of(catalog, spec, replaced)
+    (conform(rows, spec).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("partition")
      .parquet(catalog.location(spec)))
-    catalog.spark.catalog.recoverPartitions(f"{catalog.database}.{spec.table_name}")
-    catalog.spark.catalog.refreshTable(f"{catalog.database}.{spec.table_name}")
+    catalog.refresh(spec)
+    # Partitions that still hold the files from before got no new rows.
+    after = _files_of(catalog, spec, list(before))
+    none = catalog.spark.createDataFrame([], spec.schema)
+    for left in sorted(x for x in before if before[x] == after.get(x)):
+        replace_partition(catalog, spec, none, left)
+
+
+def _files_of(catalog: LayerCatalog, spec: TableSpec, partitions: list[str] | None) -> dict[str, str]:
+    """The last file name of each of the load partitions that has rows; reads no column."""
+    if not partitions:
+        return {}
+    files = (catalog.scan(spec).where(F.col("partition").isin(*partitions))
+             .groupBy("partition").agg(F.max("_metadata.file_name").alias("file")))
+    return {r.partition: r.file for r in files.collect()}
 
 
 def merge_on_keys(target: DataFrame, source: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
@@ -85,14 +100,17 @@ def merge_on_keys(target: DataFrame, source: DataFrame, keys: list[str] | tuple[
     missing = [k for k in keys if k not in columns or k not in source.columns]
     if missing:
         raise ValueError(f"key columns {missing} are missing")
-    repeats = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     all_keys = F.lit(True)
     for k in keys:
         all_keys = all_keys & F.col(k).isNotNull()
+    # Rows without a key cannot repeat one; a number of their own keeps them out of one window.
+    apart = "_apart"
+    repeats = F.count(F.lit(1)).over(Window.partitionBy(*keys, apart))
     guarded = F.when(all_keys & (repeats > 1),
                      F.raise_error(F.lit(f"upsert source repeats a key of {keys}"))
                      ).otherwise(F.col(keys[0]))
-    checked = source.select(*[F.col(c) for c in columns]).withColumn(keys[0], guarded)
+    numbered = source.select(*columns, F.when(~all_keys, F.monotonically_increasing_id()).alias(apart))
+    checked = numbered.withColumn(keys[0], guarded).drop(apart)
     kept = target.join(checked.select(*keys), keys, "left_anti")
     return kept.select(*columns).unionByName(checked)
 
@@ -112,6 +130,27 @@ def upsert(catalog: LayerCatalog, spec: TableSpec, source: DataFrame,
     catalog.spark.catalog.refreshTable(f"{catalog.database}.{spec.table_name}")
 
 
+def append_rows(catalog: LayerCatalog, spec: TableSpec, rows: DataFrame) -> None:
+    """Add rows to the current version of a versioned table."""
+    conform(rows, spec).write.mode("append").parquet(catalog.version_path(spec, catalog.current_version(spec)))
+    catalog.spark.catalog.refreshTable(f"{catalog.database}.{spec.table_name}")
+
+
+def keep_latest(catalog: LayerCatalog, spec: TableSpec, order: str) -> None:
+    """Compact a table of changes to each key's row with the greatest ``order``.
+
+    The result takes the table's place; later changes can be appended to it.
+    """
+    overwrite_versioned(catalog, spec, latest_rows(catalog.scan(spec), spec.keys, order))
+
+
+def latest_rows(changes: DataFrame, keys: tuple[str, ...], order: str) -> DataFrame:
+    """Per key, NULL parts being equal, the row with the greatest ``order``."""
+    others = [x for x in changes.columns if x not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("latest"))
+    return latest.select(*keys, "latest.*").select(*changes.columns)
+
+
 def overwrite_versioned(catalog: LayerCatalog, spec: TableSpec, rows: DataFrame) -> None:
     """Replace the whole content of a versioned table (used to seed it)."""
     new_version = catalog.current_version(spec) + 1

@@ -40,7 +40,7 @@ def apply_batch(catalog: cat.LayerCatalog, batch: DataFrame) -> None:
     for delivery in deliveries:
         rows = conform_master(batch.where(F.col("delivery") == F.lit(delivery)))
         dimension = catalog.scan(cat.SILVER_DIM_EQUIPMENT)
-        changes = scd2.change_set(scd2.incoming_rows(rows), dimension)
+        changes = scd2.change_set(scd2.incoming_rows(rows), dimension, load=F.lit(delivery))
         sinks.upsert(catalog, cat.SILVER_DIM_EQUIPMENT, changes)
 
 

@@ -32,6 +32,8 @@ from faultline.functions.keys import rounded_mean
 from faultline.functions.logparse import event_columns
 from faultline.schemas import FAILURE_EVENTS, FAILURE_LOG_TABLE
 from faultline.session import pin_utc
+from faultline.sources.catalog import LayerCatalog, TableSpec
+from faultline.sources.sinks import append_rows, keep_latest, latest_rows
 
 BRONZE_LINES = StructType([StructField("value", StringType()),
                            StructField("partition", StringType())])
@@ -49,6 +51,12 @@ PARTIAL_COLUMNS = ("n_rows", "sum_temperature", "n_temperature", "sum_vibration"
 DAY_KEYS = ("sensor_id", "log_level", "created_at_dt")
 
 
+# Changed rows of the daily failure sums, with the batch that changed them.
+DAILY_CHANGES = TableSpec("silver", "daily_failure_changes", StructType([
+    *[f for f in OPEN_STATE.fields if f.name != "batch"], StructField("changed_in", LongType())]),
+    partitioned=False, keys=DAY_KEYS)
+
+
 def log_source(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw log lines from the landing folder."""
     reader = pin_utc(spark).readStream.schema(FAILURE_LOG_TABLE)
@@ -125,32 +133,32 @@ def _finish(partials: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_failures(spark: SparkSession, landing: str, changes_path: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_daily_failures(spark: SparkSession, landing: str, catalog: LayerCatalog, checkpoint: str,
+                         max_files_per_trigger: int | None = None, compact_every: int = 20) -> StreamingQuery:
     """Maintain daily failure sums per (sensor, level, day), every line counted.
 
     The running sums live in the state store (kept in the checkpoint across
-    restarts).  Each micro-batch emits the rows whose sums changed; they are
-    written to ``changes_path/batch=<id>``, an append-only change table that
-    :func:`read_daily_failures` folds into the current rows.
+    restarts).  Each micro-batch appends the rows whose sums changed to the
+    table :data:`DAILY_CHANGES` of ``catalog``, and every ``compact_every``
+    batches the table is rewritten with one row per key, so it grows with its
+    keys and not with the stream.  A batch that is run again after a restart
+    appends rows equal to those it appended before.
     """
     partials = _partial_sums(_day_events(log_source(spark, landing, max_files_per_trigger)))
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{changes_path}/batch={batch_id}")
+        append_rows(catalog, DAILY_CHANGES, changed.withColumn("changed_in", F.lit(batch_id)))
+        if batch_id % compact_every == compact_every - 1:
+            keep_latest(catalog, DAILY_CHANGES, "changed_in")
 
     return (partials.writeStream.outputMode("update").foreachBatch(write_changes)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def read_daily_failures(spark: SparkSession, changes_path: str) -> DataFrame:
+def read_daily_failures(catalog: LayerCatalog) -> DataFrame:
     """Current daily failure rows: per key, its row from the latest batch."""
-    changes = spark.read.parquet(changes_path)
-    latest = changes.groupBy(*DAY_KEYS).agg(
-        F.max_by(F.struct(*PARTIAL_COLUMNS), F.col("batch")).alias("latest"))
-    return _finish(latest.select(*DAY_KEYS, *[F.col(f"latest.{c}").alias(c)
-                                              for c in PARTIAL_COLUMNS]))
+    return _finish(latest_rows(catalog.scan(DAILY_CHANGES), DAILY_CHANGES.keys, "changed_in"))
 
 
 def acceptance_start(delivery: Column) -> Column:

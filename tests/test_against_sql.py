@@ -5,6 +5,7 @@ import pytest
 from faultline.compare import diff, duckdb_rows, spark_rows
 from faultline.plans import duckdb_sql as sql
 from faultline.plans import jobs, load_jobs
+from faultline.plans import maintenance_sql as upkeep_sql
 
 BATCH = [
     (jobs.parse_failure_log, sql.PARSED_EVENTS_SQL),
@@ -33,6 +34,7 @@ BATCH = [
     (jobs.report_group_failures_per_sensor, sql.GROUP_FAILURES_PER_SENSOR_SQL),
     (jobs.report_top_sensors, sql.TOP_SENSORS_SQL),
     (jobs.report_rank_sensors, sql.RANK_SENSORS_SQL),
+    (jobs.report_failure_spikes, upkeep_sql.FAILURE_SPIKES_SQL),
     (jobs.report_unmapped_sensors, sql.UNMAPPED_SENSORS_SQL),
     (jobs.report_failures_by_month, sql.FAILURES_BY_MONTH_SQL),
     (jobs.report_sensor_failure_streaks, sql.SENSOR_FAILURE_STREAKS_SQL),
@@ -68,6 +70,13 @@ LOADS = [
     (load_jobs.backfill_all_loads, sql.REPLAYED_GOLD_SQL),
     (load_jobs.report_stored_mart, sql.STORED_MART_REPORTS_SQL),
     (load_jobs.correct_delivery, sql.CORRECTED_GOLD_SQL),
+    (load_jobs.apply_stored_delivery, sql.APPLY_DELIVERY_SQL),
+    (load_jobs.route_checked_failure_log, sql.FAILURE_LOG_QUARANTINE_SQL),
+    (load_jobs.repair_quarantined_lines, upkeep_sql.REPAIRED_LINES_SQL),
+    (load_jobs.load_missed_delivery, upkeep_sql.MISSED_DELIVERY_SQL),
+    (load_jobs.gold_with_clean_map, upkeep_sql.CLEAN_MAP_GOLD_SQL),
+    (load_jobs.expire_old_failures, upkeep_sql.EXPIRED_FAILURES_SQL),
+    (load_jobs.switch_storage_root, upkeep_sql.SWITCHED_ROOT_SQL),
 ]
 
 

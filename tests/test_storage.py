@@ -148,16 +148,6 @@ def test_uncommitted_version_is_ignored_and_overwritten(spark):
     assert rows(catalog.scan(spec)) == [(1, "a", "v1"), (2, "b", "v2")]
 
 
-def test_checked_route_stores_each_line_once(spark, sf_small):
-    quarantine = load_jobs.route_checked_failure_log(spark, sf_small)
-    log_rows = spark.read.parquet(f"{sf_small}/failure_log.parquet").count()
-    root = quarantine.inputFiles()[0].split("/silver/")[0]
-    events = spark.read.parquet(f"{root}/silver/checked_failure_events")
-    assert events.count() + quarantine.count() == log_rows
-    both = events.select("file_name", "line_no").intersect(quarantine.select("file_name", "line_no"))
-    assert both.count() == 0
-
-
 def test_batch_checks_recorded_before_upsert(spark, sf_small):
     from faultline.operators import quality
     from faultline.plans.layers import LoadRunner
@@ -198,7 +188,7 @@ def test_restart_leaves_the_same_tables(spark, sf_small):
     assert snapshot(restarted.catalog) == snapshot(uninterrupted.catalog)
 
 
-def test_replace_partitions_keeps_partitions_it_has_no_rows_for(spark):
+def test_replace_partitions_empties_only_named_partitions(spark):
     catalog = cat.LayerCatalog(spark, fresh_folder(spark, "dynamic"), fresh_database_name("dynamic"))
     catalog.create(layers=("bronze",))
     run_ts = utc_timestamp("2024-01-01 00:00:00")
@@ -208,6 +198,10 @@ def test_replace_partitions_keeps_partitions_it_has_no_rows_for(spark):
     sinks.replace_partitions(catalog, cat.BRONZE_FAILURE_LOG, again, F.col("load"), run_ts)
     got = sorted((r.value, r.partition) for r in catalog.scan(cat.BRONZE_FAILURE_LOG).collect())
     assert got == [("a", "A"), ("d", "B")]
+    sinks.replace_partitions(catalog, cat.BRONZE_FAILURE_LOG, again.withColumn("load", F.lit("C")), F.col("load"),
+                             run_ts, ["B", "C", "never loaded"])
+    got = sorted((r.value, r.partition) for r in catalog.scan(cat.BRONZE_FAILURE_LOG).collect())
+    assert got == [("a", "A"), ("d", "C")]
 
 
 def test_rerunning_old_loads_leaves_every_table_unchanged(spark, sf_small):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.logparse import parse_failure_log
 from faultline.operators import scd2
+from faultline.schemas import DIM_COLUMNS
 from faultline.session import fresh_database_name, fresh_folder
 from faultline.sources import catalog as cat
 from faultline.sources import tables
@@ -45,9 +46,11 @@ def test_parse_stream_equals_batch_parse(spark, log):
 
 
 def test_daily_stream_counts_every_line(spark, log):
-    out, checkpoint = fresh_folder(spark, "daily"), fresh_folder(spark, "ck")
-    two_parts(log, lambda landing: log_stream.start_daily_failures(spark, landing, out, checkpoint, 1))
-    result = log_stream.read_daily_failures(spark, out)
+    catalog = cat.LayerCatalog(spark, fresh_folder(spark, "daily"), fresh_database_name("daily"), (log_stream.DAILY_CHANGES,))
+    catalog.create(("silver",))
+    checkpoint = fresh_folder(spark, "ck")
+    two_parts(log, lambda landing: log_stream.start_daily_failures(spark, landing, catalog, checkpoint, 1, compact_every=3))
+    result = log_stream.read_daily_failures(catalog)
     parsed = parse_failure_log(log)
     assert result.agg(F.sum("count")).first()[0] == parsed.where("sensor_id IS NOT NULL").count()
     keys = result.select("sensor_id", "log_level", "created_at_dt")
@@ -97,7 +100,7 @@ def test_dimension_stream_equals_replay(spark, sf_small):
     land(feed, landing, deliveries[5:])
     log_stream.run_available(dim_stream.start_dimension_stream(spark, landing, catalog, checkpoint, 1))
     expected = scd2.replay_deliveries(tables.conform_master(feed))
-    assert sorted(map(tuple, catalog.scan(cat.SILVER_DIM_EQUIPMENT).collect()), key=repr) == \
+    assert sorted(map(tuple, catalog.scan(cat.SILVER_DIM_EQUIPMENT).select(*DIM_COLUMNS).collect()), key=repr) == \
         sorted(map(tuple, expected.collect()), key=repr)
 
 
