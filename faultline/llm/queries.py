@@ -64,10 +64,14 @@ def document_token_files(spark: SparkSession, folder: str,
                                           F.crc32("tokens").alias("ids_crc32"))
 
 
+# Words of any script, ideographs one by one, and marks.
+_UNITS = r"(?U)\p{IsIdeographic}|[\w&&[^\p{IsIdeographic}]]+|[^\w\s]"
+
+
 def with_packing_columns(docs: DataFrame) -> DataFrame:
-    """Add ``words`` (words and punctuation marks) and ``copies`` (a digest equal for equal wordings)."""
-    return docs.select("doc_id", "source", F.regexp_count("text", F.lit(r"\w+|[^\w\s]")).alias("words"),
-                       F.xxhash64(F.regexp_replace(F.lower("text"), r"\W+", " ")).alias("copies"))
+    """Add ``words`` (words, ideographs and punctuation marks) and ``copies`` (a digest equal for equal wordings)."""
+    return docs.select("doc_id", "source", F.regexp_count("text", F.lit(_UNITS)).alias("words"),
+                       F.xxhash64(F.regexp_replace(F.lower("text"), r"(?U)\W+", " ")).alias("copies"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

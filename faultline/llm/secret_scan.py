@@ -3,7 +3,8 @@
 Patterns find assigned credentials, access keys and long hex strings; other
 long strings of letters and digits are weaker candidates.  Every candidate
 value is counted over the whole corpus by distinct repositories and owners: a
-value that many owners share is a copied example, one that stays with its owner
+value that many owners share, or that stands in very many repositories, is a copied
+example; another one
 looks live.  Pattern findings are always reported; weaker candidates only where
 their value looks live.
 
@@ -27,6 +28,7 @@ PATTERNS = {
     "owned": (r"[A-Za-z0-9+/_-]{24,}", 0, 24),
 }
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 100
 
 _KINDS = list(PATTERNS)
 
@@ -60,13 +62,15 @@ def _listed(spans: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame, id_col: str, text_col: str, repository_col: str,
-                 owner_col: str, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 owner_col: str, example_owners: int = EXAMPLE_OWNERS,
+                 example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """One row per row of ``docs``.
 
     Returns the id, the counts ``n_assign``, ``n_access`` and ``n_hex``,
     ``base_sha256`` (digest of the listed pattern findings), ``spans`` (all
     findings), ``n_live`` and ``n_examples`` (findings by the spread of their
-    value over owners), ``row_digest`` and ``places`` (start and end of all findings).
+    value over owners and repositories), ``n_repositories`` (the widest spread of
+    its values), ``row_digest`` and ``places`` (start and end of all findings).
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = docs.select(F.col(id_col).alias("id"), row_digest(id_col, text_col).alias("row"),
@@ -85,9 +89,9 @@ def scan_secrets(docs: DataFrame, id_col: str, text_col: str, repository_col: st
               .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
               .groupBy("value").agg(F.count("*").alias("owners"),
                                     F.sum("repositories").alias("repositories")))
-    live = F.col("owners") < example_owners
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
     extra = (values.join(spread, "value").groupBy("row")
-             .agg(F.collect_set(F.when(live, F.col("at"))).alias("live"),
+             .agg(F.max("repositories").alias("repositories"), F.collect_set(F.when(live, F.col("at"))).alias("live"),
                   F.collect_set(F.when(~live, F.col("at"))).alias("copied")))
     none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
     base = F.transform("base", lambda x: F.struct(x["start"], x["kind"], x["end"]))
@@ -101,7 +105,8 @@ def scan_secrets(docs: DataFrame, id_col: str, text_col: str, repository_col: st
                         "live", lambda x: x["kind"] == weakest)))).alias("spans"),
                     F.size("live").cast("long").alias("n_live"),
                     F.size(F.filter(F.coalesce("copied", none), lambda x: x["kind"] != weakest))
-                    .cast("long").alias("n_examples"), F.col("row").alias("row_digest"),
+                    .cast("long").alias("n_examples"),
+                    F.coalesce("repositories", F.lit(0)).alias("n_repositories"), F.col("row").alias("row_digest"),
                     F.array_sort(F.transform(F.concat(base, F.filter("live", lambda x: x["kind"] == weakest)),
                                              lambda x: F.struct(x["start"], x["end"]))).alias("places")))
 
@@ -109,9 +114,10 @@ def scan_secrets(docs: DataFrame, id_col: str, text_col: str, repository_col: st
 def redact_secrets(docs: DataFrame, found: DataFrame, id_col: str, text_col: str,
                    mask: str = "[secret]") -> DataFrame:
     """``docs`` with every finding of ``scan_secrets`` replaced by a mask."""
-    digest = row_digest(id_col, text_col)
+    # The row travels as one column, so that its names cannot clash with those of the findings.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_digest(id_col, text_col).alias("row_digest"))
     places = found.where(F.size("places") > 0).select("row_digest", "places").dropDuplicates(["row_digest"])
-    text = F.col(text_col)
+    text = F.col("row")[text_col]
 
     def step(done: Column, place: Column) -> Column:
         new = place["start"] >= done["at"]
@@ -121,6 +127,6 @@ def redact_secrets(docs: DataFrame, found: DataFrame, id_col: str, text_col: str
 
     folded = F.aggregate("places", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
                          lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    joined = docs.join(places, digest == F.col("row_digest"), "left")
+    joined = rows.join(places, "row_digest", "left")
     return joined.select(*[F.when(F.col("places").isNull(), text).otherwise(folded).alias(name)
-                           if name == text_col else F.col(name) for name in docs.columns])
+                           if name == text_col else F.col("row")[name].alias(name) for name in docs.columns])

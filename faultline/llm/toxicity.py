@@ -9,6 +9,9 @@ The models are fitted on a bounded sample of the labelled rows and applied to
 every whole text.  Words are runs of ASCII letters, digits and characters beyond
 ASCII, with A to Z lower-cased.  Null and empty texts have no words and get the
 models' base rates.  Without labelled texts every probability is 0.
+
+Each model keeps the ``KEPT_WORDS`` words that tell its classes apart best, among
+those in at least ``LEAST_TEXTS`` training texts.
 """
 
 from __future__ import annotations
@@ -26,9 +29,9 @@ from faultline.llm.textarrays import text_blocks, words_of
 SLOTS = 1 << 18
 TRAINING_ROWS = 20_000
 FOLDS = 5
+KEPT_WORDS = 2000
+LEAST_TEXTS = 5
 
-_KEPT_WORDS = 2000
-_LEAST_TEXTS = 5
 _STEPS = 300
 
 
@@ -62,8 +65,8 @@ class LinearModel:
         hits = np.bincount(slots, truth[rows], minlength=SLOTS)
         rate = positive / max(len(truth), 1)
         surprise = np.abs(hits - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
-        surprise[seen < _LEAST_TEXTS] = 0
-        kept = np.sort(np.argsort(-surprise, kind="stable")[:_KEPT_WORDS])
+        surprise[seen < LEAST_TEXTS] = 0
+        kept = np.sort(np.argsort(-surprise, kind="stable")[:KEPT_WORDS])
         place = np.full(SLOTS, -1)
         place[kept] = np.arange(len(kept))
         inside = place[slots] >= 0
