@@ -22,7 +22,7 @@ from faultline.llm.staging import row_digest, staged
 def _without(docs: DataFrame, found: DataFrame, dropped: Column | str) -> DataFrame:
     """The rows of ``docs`` that an operator's result does not mark as dropped."""
     marked = found.where(dropped).select("row_digest").distinct()
-    return docs.join(marked, row_digest("doc_id", "text") == F.col("row_digest"), "left_anti")
+    return docs.join(marked, row_digest("doc_id", "text") == marked["row_digest"], "left_anti")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,8 +35,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     found = staged(near_duplicates(docs, width=5, percent=80), "groups")
     left = _without(docs, found, "not kept")
     if found.groupBy("row_digest").count().where("count > 1").take(1):
-        repeated = row_digest("doc_id", "text")
-        left = left.withColumn("row_digest", repeated).dropDuplicates(["row_digest"]).drop("row_digest")
+        rows = left.select(F.struct(*left.columns).alias("row"), row_digest("doc_id", "text").alias("row_digest"))
+        left = rows.dropDuplicates(["row_digest"]).select("row.*")
     return left
 
 
@@ -50,6 +50,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """Mask the secrets in the texts; every document stays."""
     found = scan_secrets(docs, "doc_id", "text", "doc_id", "source")
     masked = redact_secrets(docs, found, "doc_id", "text")
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
