@@ -33,7 +33,8 @@ from faultline.llm.wordcache import WordCache
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PIECES = regex.compile(SPLIT_PATTERN)
-_STATES = 150_000
+_STATES = 200_000
+_PAIRS = 500_000
 _PART_CHARACTERS = 1 << 20
 _ROWS = 256
 
@@ -66,10 +67,11 @@ class MergeTransducer:
                     self.token_at.append(None)
                 node = found
             self.token_at[node] = rank
+        self.stable: dict[int, bool] = {}
         self._restart()
 
     def _restart(self) -> None:
-        self.stable: dict[tuple[int | None, int], bool] = {}
+        self.runs: dict[tuple, tuple] = {}
         start = ((None, 0, ()),)
         self.numbers = {start: 0}
         self.states = [start]
@@ -90,10 +92,13 @@ class MergeTransducer:
 
     def _follows(self, before: int | None, token: int) -> bool:
         """Whether merging leaves the two neighbours as they are."""
-        known = self.stable.get((before, token))
+        key = (-1 if before is None else before) << 32 | token
+        known = self.stable.get(key)
         if known is None:
+            if len(self.stable) > _PAIRS:
+                self.stable.clear()
             pair = [self.texts[x] for x in (before, token) if x is not None]
-            known = self.stable[before, token] = self.merged(b"".join(pair)) == pair
+            known = self.stable[key] = self.merged(b"".join(pair)) == pair
         return known
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
@@ -112,7 +117,9 @@ class MergeTransducer:
         while all(len(x[2]) > shared and x[2][shared] == runs[0][2][shared] for x in runs):
             shared += 1
         tokens = runs[0][2][:shared]
-        after = tuple((before, node, waiting[shared:]) for before, node, waiting in runs)
+        # States have many sequences in common, which are held once.
+        left = [(before, node, waiting[shared:]) for before, node, waiting in runs]
+        after = tuple([self.runs.setdefault(x, x) for x in left])
         number = self.numbers.get(after)
         if number is None:
             number = self.numbers[after] = len(self.states)

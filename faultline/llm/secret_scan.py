@@ -3,10 +3,9 @@
 Patterns find assigned credentials, access keys and long hex strings; other
 long strings of letters and digits are weaker candidates.  Every candidate
 value is counted over the whole corpus by distinct repositories and owners: a
-value that many owners share, or that stands in very many repositories, is a copied
-example; another one
-looks live.  Pattern findings are always reported; weaker candidates only where
-their value looks live.
+value that many owners share, or that stands in very many repositories, is a
+copied example; another one looks live.  Pattern findings are always reported;
+weaker candidates only where their value looks live.
 
 Null texts are empty.  Positions count code points, ends are exclusive.  Rows
 that share an id and a text get the same result.
