@@ -4,8 +4,10 @@ Merges turn a piece of text into the one sequence of tokens in which every two
 neighbours stay as they are when merged on their own.  A transducer reads the
 piece byte by byte and follows all token sequences that could still become
 that one.  It is made deterministic as texts need it: a state is the set of
-open sequences, each with the tokens that not all of them share yet.  Tokens
-leave as soon as all open sequences agree, at most the longest token later.
+open sequences, each with its last whole token and the place in the token it
+is in.  Every move names the token that ends at its byte.  Tokens leave at the
+end of the piece; in long pieces, every 4,096 bytes those leave on which all
+open sequences agree.
 
 Decoding reads token ids in order.  Its state is the unfinished character at
 the end of the last token, so text leaves in whole characters however the ids
@@ -19,7 +21,10 @@ from __future__ import annotations
 import base64
 import codecs
 import re
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +40,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _PIECES = regex.compile(SPLIT_PATTERN)
 _STATES = 200_000
 _PAIRS = 500_000
+_LOOKAHEAD = 4096
 _PART_CHARACTERS = 1 << 20
 _ROWS = 256
 
@@ -49,6 +55,23 @@ def read_ranks(lines: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines.splitlines())}
 
 
+class _State(dict):
+    """The open sequences after some bytes; its items are the states after one more.
+
+    ``runs`` has each sequence's last whole token and the place in the next
+    one; ``last`` is the token that ends here, of ``size`` bytes.
+    """
+
+    __slots__ = ("move", "runs", "last", "size")
+
+    def __init__(self, move: Callable, runs: tuple, last: int | None, size: int) -> None:
+        self.move, self.runs, self.last, self.size = move, runs, last, size
+
+    def __missing__(self, byte: int) -> _State:
+        self[byte] = found = self.move(self, byte)
+        return found
+
+
 class MergeTransducer:
     """Tokens of byte strings under merge ranks, by a lazily deterministic transducer."""
 
@@ -57,6 +80,7 @@ class MergeTransducer:
         self.texts = {rank: token for token, rank in ranks.items()}
         self.next_bytes: list[dict[int, int]] = [{}]
         self.token_at: list[int | None] = [None]
+        self.depth = [0]
         for token, rank in ranks.items():
             node = 0
             for byte in token:
@@ -65,18 +89,15 @@ class MergeTransducer:
                     found = self.next_bytes[node][byte] = len(self.token_at)
                     self.next_bytes.append({})
                     self.token_at.append(None)
+                    self.depth.append(self.depth[node] + 1)
                 node = found
             self.token_at[node] = rank
         self.stable: dict[int, bool] = {}
         self._restart()
 
     def _restart(self) -> None:
-        self.runs: dict[tuple, tuple] = {}
-        start = ((None, 0, ()),)
-        self.numbers = {start: 0}
-        self.states = [start]
-        self.last = [()]
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.states: dict[tuple, _State] = {}
+        self.start = _State(self._move, ((None, 0),), None, 0)
 
     def merged(self, text: bytes) -> list[bytes]:
         """Merge the leftmost lowest-ranked pair until no pair is a token."""
@@ -101,45 +122,48 @@ class MergeTransducer:
             known = self.stable[key] = self.merged(b"".join(pair)) == pair
         return known
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after one more byte and the tokens that all its sequences share."""
-        runs = []
-        for before, node, waiting in self.states[state]:
+    def _move(self, state: _State, byte: int) -> _State:
+        runs, last = [], None
+        for before, node in state.runs:
             node = self.next_bytes[node].get(byte)
             if node is None:
                 continue
             token = self.token_at[node]
             if self.next_bytes[node]:
-                runs.append((before, node, waiting))
-            if token is not None and self._follows(before, token):
-                runs.append((token, 0, (*waiting, token)))
-        shared = 0
-        while all(len(x[2]) > shared and x[2][shared] == runs[0][2][shared] for x in runs):
-            shared += 1
-        tokens = runs[0][2][:shared]
-        # States have many sequences in common, which are held once.
-        left = [(before, node, waiting[shared:]) for before, node, waiting in runs]
-        after = tuple([self.runs.setdefault(x, x) for x in left])
-        number = self.numbers.get(after)
-        if number is None:
-            number = self.numbers[after] = len(self.states)
-            self.states.append(after)
-            self.last.append(next(waiting for _, node, waiting in after if node == 0))
-        self.moves[state << 8 | byte] = found = number, tokens
-        return found
+                runs.append((before, node))
+            if last is None and token is not None and self._follows(before, token):
+                last = token
+        after = (*runs, (last, 0))
+        if after not in self.states:
+            self.states[after] = _State(self._move, after, last, len(self.texts[last]))
+        return self.states[after]
+
+    def _agreed(self, path: list[_State]) -> int:
+        """Where the open sequences last meet: all tokens before it are final."""
+        open_at = {len(path) - 1 - self.depth[node] for _, node in path[-1].runs}
+        while len(open_at) > 1:
+            end = max(open_at)
+            open_at.remove(end)
+            open_at.add(end - path[end].size)
+        return open_at.pop()
 
     def encode(self, piece: bytes) -> list[int]:
         """The tokens of a piece, in time proportional to its length."""
+        whole = self.ranks.get(piece)  # also tokens that merges never build
+        if whole is not None:
+            return [whole]
         if len(self.states) > _STATES:
             self._restart()
-        state, out, moves = 0, [], self.moves
-        for byte in piece:
-            state, tokens = moves.get(state << 8 | byte) or self._move(state, byte)
-            if tokens:
-                out += tokens
-        out += self.last[state]
-        if len(out) > 1 and piece in self.ranks:  # a token that merges never build
-            return [self.ranks[piece]]
+        out, path = [], [self.start]
+        for at in range(0, len(piece), _LOOKAHEAD):
+            path += accumulate(piece[at:at + _LOOKAHEAD], getitem, initial=path.pop())
+            end = final = len(path) - 1 if at + _LOOKAHEAD >= len(piece) else self._agreed(path)
+            tokens = []
+            while end:
+                tokens.append(path[end].last)
+                end -= path[end].size
+            out += reversed(tokens)
+            del path[:final]
         return out
 
 
@@ -155,6 +179,10 @@ def text_parts(text: str, size: int = _PART_CHARACTERS) -> Iterator[str]:
     yield text[at:]
 
 
+def _packed(tokens: list[int]) -> bytes:
+    return struct.pack(f"<{len(tokens)}i", *tokens)
+
+
 class TextEncoder:
     """Packed 32-bit token ids of texts; words are looked up once known."""
 
@@ -164,7 +192,9 @@ class TextEncoder:
 
     def _pieces(self, text: str) -> bytes:
         encode = self.transducer.encode
-        return np.array([x for piece in _PIECES.findall(text) for x in encode(piece.encode())], "<i4").tobytes()
+        if text[:1] == " " and text.isascii() and text[1:].isalpha():  # one piece
+            return _packed(encode(text.encode()))
+        return _packed([x for piece in _PIECES.findall(text) for x in encode(piece.encode())])
 
     def encode(self, text: str) -> bytes:
         out = []

@@ -47,6 +47,19 @@ def test_byte_tokens_match_the_library_and_decode_to_the_text(folder, mixed_docs
     assert byte_bpe.encode_texts(mixed_docs.limit(0), path).count() == 0
 
 
+def test_long_pieces_release_their_tokens_early(folder, monkeypatch):
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken")) as file:
+        coder = byte_bpe.MergeTransducer(byte_bpe.read_ranks(file.read()))
+    pick = random.Random(4)
+    pieces = ["".join(pick.choice(signs) for _ in range(900)).encode() for signs in ("a", "ab", "theinga", "éñ漢字か")]
+    whole = [coder.encode(x) for x in pieces]
+    for lookahead in (1, 3, 64):
+        monkeypatch.setattr(byte_bpe, "_LOOKAHEAD", lookahead)
+        assert [coder.encode(x) for x in pieces] == whole
+    library = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=coder.ranks, special_tokens={})
+    assert whole == [library.encode_ordinary(x.decode()) for x in pieces]
+
+
 def test_tokens_decode_alike_however_they_are_cut():
     pick = random.Random(2)
     texts = {at: bytes(pick.choice([97, 0xC3, 0xA9, 0xE5, 0xAD, 0x97, 0xF0, 0x9F, 0x98, 0x80]) for _ in range(pick.randint(1, 3)))
