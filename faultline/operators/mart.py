@@ -176,21 +176,24 @@ def daily_failure_mart(events: DataFrame, sensor_map: DataFrame, current: DataFr
     return finish_daily(enriched.drop("map_sensor_id"))
 
 
+def event_times(events: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Events by day, with the ``event_time`` that decides their version.
+
+    On most days no version starts or ends, so all events of the day see the
+    same versions and share one time.  On the other days each keeps its own.
+    """
+    bounds = F.explode(F.array(day_bucket(F.col("valid_from")), day_bucket(F.col("valid_to"))))
+    # At most one row per calendar day, however large the dimension is.
+    change_days = F.broadcast(dimension.select(bounds.alias("change_day")).distinct())
+    timed = with_event_day(events.withColumn("event_time", F.col("created_at_dt")))
+    shared = F.when(F.col("change_day").isNull(), F.date_trunc("day", "event_time")).otherwise(F.col("event_time"))
+    return (timed.join(change_days, F.col("created_at_dt") == F.col("change_day"), "left")
+            .withColumn("event_time", shared).drop("change_day"))
+
+
 def daily_failure_mart_as_of(events: DataFrame, sensor_map: DataFrame,
                              dimension: DataFrame) -> DataFrame:
     """The daily mart with each event enriched by the version valid at its time."""
-    timed = events.select(
-        "log_level", "sensor_id", "temperature", "vibration",
-        F.col("created_at_dt").alias("event_time"),
-        day_bucket(F.col("created_at_dt")).alias("created_at_dt"),
-    )
-    # Repeated (sensor, level, time) rows collapse before the joins.
-    partials = timed.groupBy("sensor_id", "log_level", "event_time", "created_at_dt").agg(
-        F.count("sensor_id").alias("n_rows"),
-        F.sum("temperature").alias("sum_temperature"),
-        F.count("temperature").alias("n_temperature"),
-        F.sum("vibration").alias("sum_vibration"),
-        F.count("vibration").alias("n_vibration"),
-    )
+    partials = partial_daily_sums(event_times(events, dimension), extra_keys=("event_time",))
     enriched = enrich_as_of(bridge_sensors(partials, sensor_map), dimension, ts="event_time")
     return finish_daily(enriched)

@@ -1,5 +1,6 @@
 """The fast mart path against the row-level definition, plus report laws."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -37,9 +38,11 @@ def test_fast_path_on_odd_tables(spark, odd_dir):
                 row_level_mart(events, sensor_map, current))
 
 
-def test_as_of_mart_against_row_level(spark, sf_small):
-    events, sensor_map, _ = inputs(spark, sf_small)
-    dimension = jobs.replay_dimension(spark, sf_small)
+@pytest.mark.parametrize("tables_of", ["sf_small", "odd_dir"])
+def test_as_of_mart_against_row_level(spark, request, tables_of):
+    folder = request.getfixturevalue(tables_of)
+    events, sensor_map, _ = inputs(spark, folder)
+    dimension = jobs.replay_dimension(spark, folder)
     timed = events.withColumn("event_time", F.col("created_at_dt")).withColumn(
         "created_at_dt", F.to_date("created_at_dt"))
     expected = mart.aggregate_daily(
@@ -47,6 +50,15 @@ def test_as_of_mart_against_row_level(spark, sf_small):
     assert same(mart.daily_failure_mart_as_of(events, sensor_map, dimension), expected)
 
 
+def test_as_of_mart_sums_days_before_the_joins(spark, sf_small):
+    events, sensor_map, _ = inputs(spark, sf_small)
+    dimension = jobs.replay_dimension(spark, sf_small)
+    change_days = {day for x in dimension.collect() for day in (x.valid_from.date(), x.valid_to.date())}
+    calm = events.where(~F.to_date("created_at_dt").isin(*change_days))
+    times = mart.event_times(calm, dimension).select("event_time", "created_at_dt").distinct()
+    assert times.count() == times.select("created_at_dt").distinct().count() > 1
+
+
 def test_reconciliation_laws(spark, sf_mid):
     row = jobs.reconcile_mart_totals(spark, sf_mid).first()
     assert row.joined_with_sensor == row.mart_total == row.level_total == row.equipment_total \
