@@ -3,7 +3,10 @@
 Row-level path (:func:`bridge_sensors`, :func:`enrich_current`,
 :func:`aggregate_daily`): every event joins the sensor map, then the current
 equipment version, then groups.  It is the literal definition and is kept
-for the row-level outputs and as the brute-force check of the fast path.
+as the brute-force check of the fast path.
+
+Row-level outputs (:func:`bridge_events`, :func:`enrich_events`) join each
+event once, and split busy sensors and events without a sensor over tasks.
 
 Fast path (:func:`daily_failure_mart`): events are first reduced to partial
 sums per (sensor, level, day) with map-side combine, and only those partial
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.keys import day_bucket, in_years, rounded_mean, year_ranges
+from faultline.operators.lookup import join_lookup
 from faultline.schemas import MART_COLUMNS, MART_KEYS
 
 
@@ -74,6 +78,26 @@ def enrich_current(bridged: DataFrame, current: DataFrame) -> DataFrame:
                          "equipment_name", "group_name", "equipment_sk")
 
 
+def bridge_events(events: DataFrame, sensor_map: DataFrame) -> DataFrame:
+    """The rows of :func:`bridge_sensors` for a whole log of single events."""
+    bridge = sensor_map.select(F.col("sensor_id").alias("map_sensor_id"), "equipment_id")
+    return join_lookup(events, bridge, "sensor_id", "map_sensor_id")
+
+
+def mounted_sensors(sensor_map: DataFrame, current: DataFrame) -> DataFrame:
+    """Each map row (``map_sensor_id``) with the open version of its equipment."""
+    return enrich_current(sensor_map.select(F.col("sensor_id").alias("map_sensor_id"), "equipment_id"), current)
+
+
+def enrich_events(events: DataFrame, sensor_map: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows of :func:`bridge_sensors` and :func:`enrich_current` for single events.
+
+    The map meets the dimension first, so unmapped events never gather under
+    a NULL equipment id.
+    """
+    return join_lookup(events, mounted_sensors(sensor_map, current), "sensor_id", "map_sensor_id")
+
+
 def enrich_as_of(bridged: DataFrame, dimension: DataFrame, ts: str = "event_time") -> DataFrame:
     """Left join to the version valid at the event time.
 
@@ -170,8 +194,7 @@ def daily_failure_mart(events: DataFrame, sensor_map: DataFrame, current: DataFr
     chosen = events if years is None else filter_years(events, years)
     partials = partial_daily_sums(with_event_day(chosen))
     # The map meets the dimension first: both are small beside the log, which is then joined once.
-    mounted = enrich_current(sensor_map.select(F.col("sensor_id").alias("map_sensor_id"), "equipment_id"),
-                             current)
+    mounted = mounted_sensors(sensor_map, current)
     enriched = partials.join(mounted, partials["sensor_id"] == mounted["map_sensor_id"], "left")
     return finish_daily(enriched.drop("map_sensor_id"))
 

@@ -235,19 +235,22 @@ def sensor_failure_streaks(mart: DataFrame) -> DataFrame:
 
 
 def reconcile_totals(spark: SparkSession, lines: DataFrame, events: DataFrame,
-                     bridged: DataFrame, mart: DataFrame) -> DataFrame:
+                     sensor_map: DataFrame, mart: DataFrame) -> DataFrame:
     """One row of totals that must agree when no failure is lost or doubled.
 
     Each total is a scalar subquery over its own input, so the row is built
-    without joining the inputs.
+    without joining the inputs.  Events meet the map as one count per sensor.
     """
+    per_sensor = events.groupBy("sensor_id").agg(F.count("sensor_id").alias("n"))
+    joined = per_sensor.join(sensor_map.select("sensor_id"), "sensor_id", "left")
+
     def total(df: DataFrame, expr: Column) -> Column:
         return df.agg(expr.cast("long")).scalar()
 
     sums = {
         "lines": total(lines, F.count(F.lit(1))),
-        "events_with_sensor": total(events, F.count("sensor_id")),
-        "joined_with_sensor": total(bridged, F.count("sensor_id")),
+        "events_with_sensor": total(per_sensor, F.sum("n")),
+        "joined_with_sensor": total(joined, F.sum("n")),
         "mart_total": total(mart, F.sum("count")),
         "level_total": total(failures_by_level(mart), F.sum("failures")),
         "equipment_total": total(failures_by_equipment(mart), F.sum("failures")),

@@ -51,9 +51,9 @@ def current_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.current_from_feed(_conformed_feed(spark, folder))
 
 
-def _bridged_events(spark: SparkSession, folder: str) -> DataFrame:
+def _enriched_events(spark: SparkSession, folder: str) -> DataFrame:
     events = mart_ops.with_event_day(parsed_lines(spark, folder))
-    return mart_ops.bridge_sensors(events, tables.read_sensor_map(spark, folder))
+    return mart_ops.enrich_events(events, tables.read_sensor_map(spark, folder), current_dimension(spark, folder))
 
 
 def mart_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,15 +199,14 @@ def equipment_batch_profile(spark: SparkSession, folder: str) -> DataFrame:
 # Mart and enrichment ------------------------------------------------------
 
 def sensor_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    return _bridged_events(spark, folder).select(
+    events = mart_ops.with_event_day(parsed_lines(spark, folder))
+    return mart_ops.bridge_events(events, tables.read_sensor_map(spark, folder)).select(
         *LINE_KEYS, "log_level", "sensor_id", "temperature", "vibration", "created_at_dt",
         "equipment_id")
 
 
 def current_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    enriched = mart_ops.enrich_current(_bridged_events(spark, folder),
-                                       current_dimension(spark, folder))
-    return enriched.select(
+    return _enriched_events(spark, folder).select(
         *LINE_KEYS, "log_level", "sensor_id", "temperature", "vibration", "created_at_dt",
         "equipment_id", "equipment_name", "group_name", "equipment_sk")
 
@@ -308,7 +307,7 @@ def report_unknown_equipment(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_mart_totals(spark: SparkSession, folder: str) -> DataFrame:
     events = parsed_lines(spark, folder, keep=())
     return reports.reconcile_totals(
-        pin_utc(spark), _log(spark, folder), events, _bridged_events(spark, folder),
+        pin_utc(spark), _log(spark, folder), events, tables.read_sensor_map(spark, folder),
         mart_all(spark, folder))
 
 
@@ -317,9 +316,7 @@ def approx_sensors_per_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    enriched = mart_ops.enrich_current(_bridged_events(spark, folder),
-                                       current_dimension(spark, folder))
-    return reports.measure_quantiles(enriched)
+    return reports.measure_quantiles(_enriched_events(spark, folder))
 
 
 def approx_top_sensors(spark: SparkSession, folder: str) -> DataFrame:

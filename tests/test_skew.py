@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.logparse import parse_failure_log
 from faultline.operators import mart, reports, scd2
+from faultline.operators.lookup import join_lookup
 
 T = "\t"
 
@@ -80,3 +81,34 @@ def test_hot_sensor_means_match_decimal_arithmetic(spark):
         assert row["count"] == len(values)
         assert row.avg_temperature == exact_mean([t for t, _ in values])
         assert row.avg_vibration == exact_mean([v for _, v in values])
+
+
+def test_lookups_split_busy_and_missing_sensors(spark):
+    """Half of the made-up events have sensor 7 or none; results are whole and no task is crowded."""
+    n = 40_000
+    sensor = F.when(F.col("id") % 3 == 0, "7").when(F.col("id") % 6 != 1, F.col("id").cast("string"))
+    events = spark.range(n).select(F.col("id").alias("line_no"), sensor.alias("sensor_id"))
+    lookup = spark.createDataFrame([("1", "7"), ("2", "7"), ("3", "8"), ("3", "8"), ("4", None), (None, "10")],
+                                   "equipment_id string, map_sensor_id string")
+    plain = events.join(lookup, F.col("sensor_id") == F.col("map_sensor_id"), "left").drop("map_sensor_id")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        split = join_lookup(events, lookup, "sensor_id", "map_sensor_id", small_rows=0)
+        sizes = sorted(r["count"] for r in split.groupBy(F.spark_partition_id()).count().collect())
+        assert split.columns == plain.columns
+        assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(sizes) == 8 and sizes[-1] < 1.5 * sizes[4]
+    small = join_lookup(events, lookup, "sensor_id", "map_sensor_id")
+    assert small.exceptAll(plain).isEmpty() and plain.exceptAll(small).isEmpty()
+
+
+def test_lookup_of_no_events(spark):
+    events = spark.createDataFrame([], "line_no long, sensor_id string")
+    lookup = spark.createDataFrame([("1", "7")], "equipment_id string, map_sensor_id string")
+    assert join_lookup(events, lookup, "sensor_id", "map_sensor_id", small_rows=0).count() == 0
