@@ -20,7 +20,7 @@ from faultline.llm.packing import pack_sequences
 from faultline.llm.secret_scan import scan_secrets
 from faultline.llm.suffix_repeats import remove_repeated_strings
 from faultline.llm.token_alignment import align_tokenizers
-from faultline.llm.token_files import new_token_folder, read_token_files, write_token_files
+from faultline.llm.token_files import new_token_folder, read_token_files, token_counter, write_token_files
 from faultline.llm.toxicity import classify_toxicity
 from faultline.llm.vector_join import near_duplicate_vectors
 from faultline.llm.word_repeats import remove_repeated_passages
@@ -64,20 +64,20 @@ def document_token_files(spark: SparkSession, folder: str,
                                           F.crc32("tokens").alias("ids_crc32"))
 
 
-# Words of any script, ideographs one by one, and marks.
-_UNITS = r"(?U)\p{IsIdeographic}|[\w&&[^\p{IsIdeographic}]]+|[^\w\s]"
+def with_packing_columns(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Add ``tokens`` (token ids with the end id) and ``copies`` (a digest equal for equal wordings).
 
-
-def with_packing_columns(docs: DataFrame) -> DataFrame:
-    """Add ``words`` (words, ideographs and punctuation marks) and ``copies`` (a digest equal for equal wordings)."""
-    return docs.select("doc_id", "source", F.regexp_count("text", F.lit(_UNITS)).alias("words"),
+    Documents without text have no tokens.
+    """
+    count = token_counter(docs.sparkSession, tokenizer or _tokenizer_path(None, "word_bpe_49k.json"))
+    return docs.select("doc_id", "source", F.when(F.col("text") != "", count("text") + 1).alias("tokens"),
                        F.xxhash64(F.regexp_replace(F.lower("text"), r"(?U)\W+", " ")).alias("copies"))
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Sequences of 2,048 words and marks, never with two documents of one source or wording."""
-    return pack_sequences(with_packing_columns(_table(spark, folder, "documents")),
-                          "words", "source", "copies")
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Sequences of 2,048 tokens, never with two documents of one source or wording."""
+    return pack_sequences(with_packing_columns(_table(spark, folder, "documents"), tokenizer),
+                          "tokens", "source", "copies")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

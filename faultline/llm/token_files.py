@@ -18,13 +18,15 @@ one token.  Rows without an id come first.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm.staging import staged
@@ -66,18 +68,18 @@ class EliasFano:
         weights = np.int64(1) << np.arange(self.low_bits)
         return bits.reshape(last - first, self.low_bits) @ weights
 
-    def values(self) -> np.ndarray:
-        """The whole sequence."""
-        marks = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
-        return (marks - np.arange(self.count) << self.low_bits) + self._lows(0, self.count)
+    def values(self, first: int = 0, last: int | None = None) -> np.ndarray:
+        """Entries ``first`` to ``last`` (exclusive), from the stretches that hold them."""
+        last = self.count if last is None else last
+        begin, end = np.searchsorted(self.before, [first, last - 1], "right") - [1, 0]
+        part = self.high[begin * _STRETCH // 8:end * _STRETCH // 8]
+        skipped = int(self.before[begin])
+        marks = np.flatnonzero(np.unpackbits(part, bitorder="little"))[first - skipped:last - skipped]
+        return (marks + begin * _STRETCH - np.arange(first, last) << self.low_bits) + self._lows(first, last)
 
     def select(self, at: int) -> int:
-        """Entry ``at``, from one stretch of the high bits."""
-        stretch = int(np.searchsorted(self.before, at, "right")) - 1
-        begin = stretch * _STRETCH // 8
-        marks = np.flatnonzero(np.unpackbits(self.high[begin:begin + _STRETCH // 8], bitorder="little"))
-        place = stretch * _STRETCH + int(marks[at - int(self.before[stretch])])
-        return (place - at << self.low_bits) + int(self._lows(at, at + 1)[0])
+        """Entry ``at``."""
+        return int(self.values(at, at + 1)[0])
 
 
 class PieceEncoder:
@@ -135,7 +137,7 @@ class PieceEncoder:
         if not self.split:
             return self._packed(texts)
         pieces = [text.replace("\n", " ").split(" ") for text in texts]
-        new = {x for own in pieces for x in own if x not in self.known}
+        new = set().union(*pieces).difference(self.known)
         if new:
             kept = self.known
             self._learn(new)
@@ -144,6 +146,12 @@ class PieceEncoder:
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
 
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of token ids of each text."""
+        width = np.dtype(self.kind).itemsize
+        return [len(packed) // width for packed in self.encode(texts)]
+
+
 _ENCODERS: dict[int, PieceEncoder] = {}
 
 
@@ -156,6 +164,24 @@ def _encoder(definition: str) -> PieceEncoder:
     return _ENCODERS[key]
 
 
+def token_counter(spark: SparkSession, tokenizer: str) -> Callable[[str], Column]:
+    """A function from a text column to its number of token ids; null texts have none.
+
+    ``tokenizer`` is the path of a tokenizer definition on the driver.
+    """
+    with open(tokenizer, encoding="utf-8") as file:
+        definition = spark.sparkContext.broadcast(file.read())
+
+    def count(texts: pd.Series) -> pd.Series:
+        encoder, found = _encoder(definition.value), []
+        for at in range(0, len(texts), 64):
+            found += encoder.count(texts.iloc[at:at + 64].tolist())
+        return pd.Series(found, dtype="int64")
+
+    counted = F.pandas_udf(count, "long")
+    return lambda text_col: counted(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
@@ -220,17 +246,20 @@ def read_token_file(path: str) -> Iterator[tuple[list[int | None], np.ndarray, n
             raise ValueError(f"not a token file: {path}")
         begin = tokens * width
         index = np.frombuffer(file.read_at(size - 8 * TRAILER - begin, begin), np.uint8)
-        starts = EliasFano(n, bits, index[:low], index[low:low + high]).values()
+        starts = EliasFano(n, bits, index[:low], index[low:low + high])
         rest = index[low + high:]
-        ids = EliasFano(n_ids, id_bits, rest[:id_low], rest[id_low:]).values() + base
-        names = [None] * nulls + ids.tolist()
-        first = 0
-        while first < len(names):
-            last = int(np.searchsorted(starts, starts[first] + _READ_TOKENS, "right")) - 1
-            last = min(max(last, first + 1), len(names))
-            span = starts[first:last + 1]
+        ids = EliasFano(n_ids, id_bits, rest[:id_low], rest[id_low:])
+        documents, first = nulls + n_ids, 0
+        while first < documents:
+            last = bisect_right(range(n), starts.select(first) + _READ_TOKENS, lo=first, key=starts.select) - 1
+            last = min(max(last, first + 1), documents)
+            span = starts.values(first, last + 1)
+            named = max(first, nulls), max(last, nulls)
+            names = [None] * (last - first - named[1] + named[0])
+            if named[0] < named[1]:
+                names += (ids.values(named[0] - nulls, named[1] - nulls) + base).tolist()
             data = file.read_at(int(span[-1] - span[0]) * width, int(span[0]) * width)
-            yield names[first:last], span, np.frombuffer(data, f"<u{width}")
+            yield names, span, np.frombuffer(data, f"<u{width}")
             first = last
 
 
