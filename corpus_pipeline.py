@@ -56,8 +56,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 words and marks."""
-    return pack_sequences(with_packing_columns(docs), "words", "source", "copies")
+    """Pack the documents into sequences of 2,048 tokens."""
+    return pack_sequences(with_packing_columns(docs), "tokens", "source", "copies")
 
 
 STAGES = [
