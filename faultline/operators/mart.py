@@ -13,10 +13,11 @@ sums per (sensor, level, day) with map-side combine, and only those partial
 rows are joined to the map and the dimension before the final grouping.  The
 hottest sensor collapses to one row per level and day before any shuffle by
 sensor, so a sensor that writes a tenth of the log cannot skew the joins,
-and the joins move partial sums instead of raw events.  Fan-out through a
-sensor mapped twice and repeated map rows still count each time, because
-each partial row is multiplied by the map rows it matches, exactly as each
-event would be.
+and the joins move partial sums instead of raw events.  The map meets the
+dimension first, with equal rows folded into one and their number, so each
+partial row that is joined to it is a finished mart row: nothing has to be
+grouped again.  Fan-out through a sensor mapped twice and repeated map rows
+still count each time, exactly as each event would.
 """
 
 from __future__ import annotations
@@ -153,6 +154,16 @@ def finish_daily(partials: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataF
     ).select(*MART_COLUMNS, *extra_keys)
 
 
+def _finished_rows(partials: DataFrame, *others: str) -> DataFrame:
+    """Mart rows from partial sums that are alone under their keys and count ``copies`` times."""
+    return partials.select(
+        *MART_KEYS, (F.col("n_rows") * F.coalesce("copies", F.lit(1))).cast("int").alias("count"),
+        # Copies change a sum and its count alike, so they leave the mean as it is.
+        rounded_mean(F.col("sum_temperature"), F.col("n_temperature")).alias("avg_temperature"),
+        rounded_mean(F.col("sum_vibration"), F.col("n_vibration")).alias("avg_vibration"),
+        *others).select(*MART_COLUMNS, *others)
+
+
 def daily_failure_mart_per_load(events: DataFrame, sensor_map: DataFrame, versions: DataFrame,
                                 event_sensor: Column | None = None) -> DataFrame:
     """The daily mart of many loads at once, each against its own current versions.
@@ -166,21 +177,27 @@ def daily_failure_mart_per_load(events: DataFrame, sensor_map: DataFrame, versio
     """
     partials = partial_daily_sums(with_event_day(events), extra_keys=("load_date",))
     partials = partials.withColumn("lookup_id", F.col("sensor_id") if event_sensor is None else event_sensor)
-    own_map = ["load_date"] if "load_date" in sensor_map.columns else []
-    bridge = sensor_map.select("equipment_id", F.col("sensor_id").alias("lookup_id"), *own_map)
-    bridged = partials.join(bridge, ["lookup_id", *own_map], "left")
-    current = versions.select(
-        F.col("equipment_id").alias("dim_equipment_id"),
-        F.col("name").alias("equipment_name"), "group_name", "opened_in", "replaced_in")
-    condition = ((bridged["equipment_id"] == current["dim_equipment_id"])
-                 & (current["opened_in"] <= bridged["load_date"])
-                 & (current["replaced_in"].isNull()
-                    | (bridged["load_date"] < current["replaced_in"])))
-    joined = bridged.join(current, condition, "left")
-    columns = [c for c in bridged.columns if c != "equipment_id"]
-    enriched = joined.select(*columns, F.col("dim_equipment_id").alias("equipment_id"),
-                             "equipment_name", "group_name")
-    return finish_daily(enriched, extra_keys=("load_date",))
+    lookup = ["lookup_id", *(["load_date"] if "load_date" in sensor_map.columns else [])]
+    history = versions.where(F.col("equipment_id").isNotNull()).groupBy("equipment_id").agg(F.collect_list(F.struct(
+        "equipment_id", F.col("name").alias("equipment_name"), "group_name", "opened_in", "replaced_in")).alias("history"))
+    # Per sensor, the versions of the equipment of each of its map rows.
+    mounted = (sensor_map.withColumn("lookup_id", F.col("sensor_id")).where(F.col("lookup_id").isNotNull())
+               .select("equipment_id", *lookup).join(history, "equipment_id", "left")
+               .groupBy(*lookup).agg(F.collect_list(F.coalesce("history", F.array())).alias("mounted")))
+
+    def seen(history: Column) -> Column:
+        """What a map row gives at the load: its open versions, or one NULL."""
+        open_then = F.filter(history, lambda v: (v["opened_in"] <= F.col("load_date")) & (
+            v["replaced_in"].isNull() | (F.col("load_date") < v["replaced_in"])))
+        named = F.transform(open_then, lambda v: F.struct(v["equipment_id"].alias("equipment_id"), v[
+            "equipment_name"].alias("equipment_name"), v["group_name"].alias("group_name")))
+        return F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(None)))
+
+    found = partials.join(mounted, lookup, "left").withColumn("seen", F.flatten(F.transform("mounted", seen)))
+    copies = F.transform(F.array_distinct("seen"), lambda x: F.struct(
+        x.alias("version"), F.size(F.filter("seen", lambda y: y.eqNullSafe(x))).alias("copies")))
+    rows = found.withColumn("match", F.explode_outer(copies))
+    return _finished_rows(rows.select(*partials.columns, "match.version.*", "match.copies"), "load_date")
 
 
 def daily_failure_mart(events: DataFrame, sensor_map: DataFrame, current: DataFrame,
@@ -193,10 +210,9 @@ def daily_failure_mart(events: DataFrame, sensor_map: DataFrame, current: DataFr
     """
     chosen = events if years is None else filter_years(events, years)
     partials = partial_daily_sums(with_event_day(chosen))
-    # The map meets the dimension first: both are small beside the log, which is then joined once.
-    mounted = mounted_sensors(sensor_map, current)
-    enriched = partials.join(mounted, partials["sensor_id"] == mounted["map_sensor_id"], "left")
-    return finish_daily(enriched.drop("map_sensor_id"))
+    mounted = mounted_sensors(sensor_map, current).groupBy(
+        "map_sensor_id", "equipment_id", "equipment_name", "group_name").agg(F.count(F.lit(1)).alias("copies"))
+    return _finished_rows(partials.join(mounted, partials["sensor_id"] == mounted["map_sensor_id"], "left"))
 
 
 def event_times(events: DataFrame, dimension: DataFrame) -> DataFrame:

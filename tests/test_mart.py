@@ -109,3 +109,9 @@ def test_approximate_reports_are_close(spark, sf_mid):
 def test_current_dimension_matches_replay(spark, sf_mid):
     feed = tables.conform_master(tables.read_equipment_feed(spark, sf_mid))
     assert same(scd2.current_from_feed(feed), scd2.current_versions(scd2.replay_deliveries(feed)))
+
+
+def test_mart_groups_only_once(spark, sf_small):
+    """Sums that met the map are finished rows: a second grouping would hold every row in memory again."""
+    plan = jobs.mart_all(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Aggregate [" in line and "created_at_dt" in line for line in plan.splitlines()) == 1
