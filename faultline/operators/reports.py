@@ -216,18 +216,17 @@ def failures_by_group_month(mart: DataFrame) -> DataFrame:
 def sensor_failure_streaks(mart: DataFrame) -> DataFrame:
     """Per sensor, its longest run of consecutive days with at least one failure.
 
-    Gaps and islands: over a sensor's distinct failure days in order, the day
-    minus its position is constant within a run.  Windows are per sensor and
-    hold at most one row per day.  Ties keep the earliest run.
+    Gaps and islands: over a sensor's failure days in order, the day minus its
+    rank is constant within a run.  Equal days share a rank, so they need no
+    grouping of their own.  Ties keep the earliest run.
     """
-    days = (mart.where(F.col("sensor_id").isNotNull() & F.col("created_at_dt").isNotNull()
-                       & (F.col("count") > 0))
-            .select("sensor_id", "created_at_dt").distinct())
+    failed = mart.where(F.col("sensor_id").isNotNull() & F.col("created_at_dt").isNotNull() & (F.col("count") > 0))
     ordered = Window.partitionBy("sensor_id").orderBy("created_at_dt")
-    runs = (days.withColumn("run", F.date_sub("created_at_dt", F.row_number().over(ordered)))
+    runs = (failed.select("sensor_id", "created_at_dt",
+                          F.date_sub("created_at_dt", F.dense_rank().over(ordered)).alias("run"))
             .groupBy("sensor_id", "run")
-            .agg(F.count(F.lit(1)).alias("days"), F.min("created_at_dt").alias("streak_start"),
-                 F.max("created_at_dt").alias("streak_end")))
+            .agg(F.min("created_at_dt").alias("streak_start"), F.max("created_at_dt").alias("streak_end"))
+            .withColumn("days", F.date_diff("streak_end", "streak_start") + 1))
     best = Window.partitionBy("sensor_id").orderBy(F.col("days").desc(), F.col("streak_start"))
     return (runs.withColumn("pick", F.row_number().over(best)).where(F.col("pick") == 1)
             .select("sensor_id", F.col("days").cast("int").alias("longest_streak"),
