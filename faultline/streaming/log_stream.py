@@ -10,9 +10,9 @@ so a replayed batch overwrites its own output instead of adding to it.
 
 * :func:`start_ingest` lands lines in the bronze log table, by delivery.
 * :func:`start_parse` appends typed silver events, by delivery.
-* :func:`start_daily_failures` keeps per-(sensor, level, day) partial sums in
-  Spark's state store and emits the changed rows of every micro-batch in
-  update mode; :func:`read_daily_failures` gives the current table.
+* :func:`start_daily_failures` keeps per-(sensor, level, day) sums in a table,
+  to which every micro-batch adds the sums of its own lines;
+  :func:`read_daily_failures` gives the current rows.
 * :func:`start_watermarked_daily_failures` sets late lines aside and emits a
   day once no later delivery can change it; :func:`read_closed_days` and
   :func:`read_late_lines` read its two outputs.
@@ -21,6 +21,8 @@ so a replayed batch overwrites its own output instead of adding to it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +31,11 @@ from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, Stru
                                StructType)
 
 from faultline.functions.keys import rounded_mean
-from faultline.functions.logparse import event_columns
+from faultline.functions.logparse import event_columns, parse_failure_log
 from faultline.schemas import FAILURE_EVENTS, FAILURE_LOG_TABLE
 from faultline.session import pin_utc
 from faultline.sources.catalog import LayerCatalog, TableSpec
-from faultline.sources.sinks import append_rows, keep_latest, latest_rows
+from faultline.sources.sinks import append_rows, overwrite_versioned
 
 BRONZE_LINES = StructType([StructField("value", StringType()),
                            StructField("partition", StringType())])
@@ -51,7 +53,7 @@ PARTIAL_COLUMNS = ("n_rows", "sum_temperature", "n_temperature", "sum_vibration"
 DAY_KEYS = ("sensor_id", "log_level", "created_at_dt")
 
 
-# Changed rows of the daily failure sums, with the batch that changed them.
+# What each batch added to the daily failure sums of the keys among its lines.
 DAILY_CHANGES = TableSpec("silver", "daily_failure_changes", StructType([
     *[f for f in OPEN_STATE.fields if f.name != "batch"], StructField("changed_in", LongType())]),
     partitioned=False, keys=DAY_KEYS)
@@ -65,6 +67,22 @@ def log_source(spark: SparkSession, landing: str, max_files_per_trigger: int | N
     return reader.parquet(landing)
 
 
+@contextmanager
+def _adaptive(batch: DataFrame) -> Iterator[None]:
+    """Let Spark fit the tasks and files of a micro-batch to its size.
+
+    Streams run without adaptive execution, so a small batch would be written as
+    one file for each shuffle partition.
+    """
+    conf, name = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        yield
+    finally:
+        conf.set(name, before)
+
+
 def _partition_text(delivery: Column) -> Column:
     return F.date_format(delivery, "yyyy-MM-dd")
 
@@ -119,8 +137,7 @@ def _partial_sums(events: DataFrame, keys=DAY_KEYS) -> DataFrame:
 
 
 def _day_events(lines: DataFrame, keep=()) -> DataFrame:
-    parsed = lines.select(*keep, *event_columns(F.col("value")))
-    return parsed.withColumn("event_time", F.col("created_at_dt")).withColumn(
+    return parse_failure_log(lines, keep=keep).withColumn("event_time", F.col("created_at_dt")).withColumn(
         "created_at_dt", F.to_date("created_at_dt"))
 
 
@@ -137,28 +154,42 @@ def start_daily_failures(spark: SparkSession, landing: str, catalog: LayerCatalo
                          max_files_per_trigger: int | None = None, compact_every: int = 20) -> StreamingQuery:
     """Maintain daily failure sums per (sensor, level, day), every line counted.
 
-    The running sums live in the state store (kept in the checkpoint across
-    restarts).  Each micro-batch appends the rows whose sums changed to the
-    table :data:`DAILY_CHANGES` of ``catalog``, and every ``compact_every``
-    batches the table is rewritten with one row per key, so it grows with its
-    keys and not with the stream.  A batch that is run again after a restart
-    appends rows equal to those it appended before.
+    The running sums live in the table :data:`DAILY_CHANGES` of ``catalog``.
+    Each micro-batch adds one row for every key among its lines, and a key's
+    current sums are those of all its rows, so a batch costs what its own lines
+    cost, however many keys there are.  Every ``compact_every`` batches the rows
+    of earlier batches become one per key.  A batch that is run again after a
+    restart replaces the rows it added before.
     """
-    partials = _partial_sums(_day_events(log_source(spark, landing, max_files_per_trigger)))
+    lines = log_source(spark, landing, max_files_per_trigger)
 
-    def write_changes(changed: DataFrame, batch_id: int) -> None:
-        append_rows(catalog, DAILY_CHANGES, changed.withColumn("changed_in", F.lit(batch_id)))
+    def add_sums(batch: DataFrame, batch_id: int) -> None:
+        changed_in = F.col("changed_in")
+        if not catalog.scan(DAILY_CHANGES).where(changed_in == batch_id).isEmpty():
+            overwrite_versioned(catalog, DAILY_CHANGES, catalog.scan(DAILY_CHANGES).where(changed_in != batch_id))
+        with _adaptive(batch):
+            append_rows(catalog, DAILY_CHANGES,
+                        _partial_sums(_day_events(batch)).withColumn("changed_in", F.lit(batch_id)))
         if batch_id % compact_every == compact_every - 1:
-            keep_latest(catalog, DAILY_CHANGES, "changed_in")
+            rows = catalog.scan(DAILY_CHANGES)
+            # This batch may still run again, so its rows stay apart.
+            overwrite_versioned(catalog, DAILY_CHANGES, _summed(rows.where(changed_in < batch_id), F.max(changed_in))
+                                .unionByName(rows.where(changed_in == batch_id)))
 
-    return (partials.writeStream.outputMode("update").foreachBatch(write_changes)
+    return (lines.writeStream.foreachBatch(add_sums)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def _summed(partials: DataFrame, *others: Column) -> DataFrame:
+    """One row per key with the sums of its rows."""
+    return partials.groupBy(*DAY_KEYS).agg(
+        *[F.sum(c).alias(c) for c in PARTIAL_COLUMNS], *[c.alias("changed_in") for c in others])
+
+
 def read_daily_failures(catalog: LayerCatalog) -> DataFrame:
-    """Current daily failure rows: per key, its row from the latest batch."""
-    return _finish(latest_rows(catalog.scan(DAILY_CHANGES), DAILY_CHANGES.keys, "changed_in"))
+    """Current daily failure rows, over all batches."""
+    return _finish(_summed(catalog.scan(DAILY_CHANGES)))
 
 
 def acceptance_start(delivery: Column) -> Column:
@@ -251,8 +282,7 @@ def _close_days(spark: SparkSession, batch: DataFrame, batch_id: int, out_root:
     closing = open_state.where(F.col("created_at_dt") < F.lit(watermark))
     if previous is not None:
         closing = closing.where(F.col("created_at_dt") >= F.lit(previous))
-    summed = closing.groupBy(*DAY_KEYS).agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
-    _finish(summed).write.mode("overwrite").parquet(f"{out_root}/closed/batch={batch_id}")
+    _finish(_summed(closing)).write.mode("overwrite").parquet(f"{out_root}/closed/batch={batch_id}")
 
 
 def _last_watermark(spark: SparkSession, out_root: str, batch_id: int):

@@ -57,6 +57,25 @@ def test_daily_stream_counts_every_line(spark, log):
     assert keys.count() == keys.distinct().count()
 
 
+@pytest.mark.parametrize("compact_every", [1, 20])
+def test_daily_stream_counts_a_repeated_batch_once(spark, log, compact_every):
+    """A batch whose commit was lost runs again after the restart."""
+    catalog = cat.LayerCatalog(spark, fresh_folder(spark, "daily"), fresh_database_name("daily"), (log_stream.DAILY_CHANGES,))
+    catalog.create(("silver",))
+    landing = fresh_folder(spark, "landing")
+    land(log, landing, DELIVERIES[:2])
+    for _ in range(2):
+        # A new checkpoint makes the stream start with batch 0 again.
+        log_stream.run_available(log_stream.start_daily_failures(
+            spark, landing, catalog, fresh_folder(spark, "ck"), compact_every=compact_every))
+    lines = parse_failure_log(log.where(F.col("delivery") < F.lit(tables.as_date(DELIVERIES[2]))))
+    assert log_stream.read_daily_failures(catalog).agg(F.sum("count")).first()[0] == \
+        lines.where("sensor_id IS NOT NULL").count()
+    # A small batch is not spread over one file for each shuffle partition.
+    files = catalog.scan(log_stream.DAILY_CHANGES).inputFiles()
+    assert len(files) < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_watermarked_stream_splits_every_line_once(spark, log):
     out, checkpoint = fresh_folder(spark, "wm"), fresh_folder(spark, "ck")
     two_parts(log, lambda landing: log_stream.start_watermarked_daily_failures(
