@@ -31,7 +31,7 @@ from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, Stru
                                StructType)
 
 from faultline.functions.keys import rounded_mean
-from faultline.functions.logparse import event_columns, parse_failure_log
+from faultline.functions.logparse import parse_failure_log
 from faultline.schemas import FAILURE_EVENTS, FAILURE_LOG_TABLE
 from faultline.session import pin_utc
 from faultline.sources.catalog import LayerCatalog, TableSpec
@@ -46,7 +46,7 @@ OPEN_STATE = StructType([
     StructField("n_rows", LongType()), StructField("sum_temperature", DecimalType(28, 2)),
     StructField("n_temperature", LongType()), StructField("sum_vibration", DecimalType(28, 2)),
     StructField("n_vibration", LongType()), StructField("batch", LongType()),
-    StructField("created_at_dt", DateType()),
+    StructField("created_at_dt", DateType()), StructField("month", DateType()),
 ])
 
 PARTIAL_COLUMNS = ("n_rows", "sum_temperature", "n_temperature", "sum_vibration", "n_vibration")
@@ -55,7 +55,7 @@ DAY_KEYS = ("sensor_id", "log_level", "created_at_dt")
 
 # What each batch added to the daily failure sums of the keys among its lines.
 DAILY_CHANGES = TableSpec("silver", "daily_failure_changes", StructType([
-    *[f for f in OPEN_STATE.fields if f.name != "batch"], StructField("changed_in", LongType())]),
+    *[f for f in OPEN_STATE.fields if f.name not in ("batch", "month")], StructField("changed_in", LongType())]),
     partitioned=False, keys=DAY_KEYS)
 
 
@@ -109,8 +109,9 @@ def start_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint:
 def start_parse(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each arriving line as a typed silver event, partitioned by delivery."""
-    events = log_source(spark, landing, max_files_per_trigger).select(
-        *event_columns(F.col("value")), _partition_text(F.col("delivery")).alias("partition"))
+    lines = log_source(spark, landing, max_files_per_trigger)
+    events = parse_failure_log(lines, keep=("delivery",)).withColumn(
+        "partition", _partition_text(F.col("delivery"))).drop("delivery")
     return (events.writeStream.format("parquet").partitionBy("partition")
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(table_path))
@@ -240,7 +241,8 @@ def start_watermarked_daily_failures(spark: SparkSession, landing: str, out_root
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _close_days(spark, batch, batch_id, out_root)
+            with _adaptive(batch):
+                _close_days(spark, batch, batch_id, out_root)
         finally:
             batch.unpersist()
 
@@ -261,10 +263,10 @@ def _close_days(spark: SparkSession, batch: DataFrame, batch_id: int, out_root:
              months_late(F.col("event_time"), F.col("delivery")).alias("months_late"))
      .write.mode("overwrite").parquet(f"{out_root}/late/batch={batch_id}"))
     on_time = batch.where(~late_flag)
-    # Open state is laid out by day inside each batch folder, so closing a
-    # range of days reads only those days' files.
-    (_partial_sums(on_time).write.mode("overwrite").partitionBy("created_at_dt")
-     .parquet(f"{out_root}/open/batch={batch_id}"))
+    # Watermarks are first days of months, so open state is laid out by month
+    # inside each batch folder: closing days reads only their months' files.
+    (_partial_sums(on_time).withColumn("month", F.trunc("created_at_dt", "month"))
+     .write.mode("overwrite").partitionBy("month").parquet(f"{out_root}/open/batch={batch_id}"))
 
     newest = batch.agg(F.max("delivery").alias("d")).collect()[0]["d"]
     if newest is None:
@@ -279,9 +281,9 @@ def _close_days(spark: SparkSession, batch: DataFrame, batch_id: int, out_root:
         return
     open_state = (spark.read.schema(OPEN_STATE).parquet(f"{out_root}/open")
                   .where(F.col("batch") <= batch_id))
-    closing = open_state.where(F.col("created_at_dt") < F.lit(watermark))
+    closing = open_state.where(F.col("month") < F.lit(watermark))
     if previous is not None:
-        closing = closing.where(F.col("created_at_dt") >= F.lit(previous))
+        closing = closing.where(F.col("month") >= F.lit(previous))
     _finish(_summed(closing)).write.mode("overwrite").parquet(f"{out_root}/closed/batch={batch_id}")
 
 

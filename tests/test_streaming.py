@@ -76,6 +76,16 @@ def test_daily_stream_counts_a_repeated_batch_once(spark, log, compact_every):
     assert len(files) < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_watermarked_stream_writes_few_files_per_batch(spark, log):
+    """One file for each task and day would make every later batch list thousands of files."""
+    out, landing = fresh_folder(spark, "wm"), fresh_folder(spark, "landing")
+    land(log, landing, DELIVERIES[:1])
+    log_stream.run_available(log_stream.start_watermarked_daily_failures(
+        spark, landing, out, fresh_folder(spark, "ck")))
+    open_days = spark.read.parquet(f"{out}/open")
+    assert open_days.select("created_at_dt").distinct().count() > len(open_days.inputFiles())
+
+
 def test_watermarked_stream_splits_every_line_once(spark, log):
     out, checkpoint = fresh_folder(spark, "wm"), fresh_folder(spark, "ck")
     two_parts(log, lambda landing: log_stream.start_watermarked_daily_failures(
