@@ -44,3 +44,14 @@ def join_lookup(events: DataFrame, lookup: DataFrame, key: str, lookup_key: str,
                 .drop("busy_key", "pieces"))
     same = (dealt[key] == repeated[lookup_key]) & (dealt["piece"] == repeated["lookup_piece"])
     return dealt.join(repeated, same, "left").drop("piece", "lookup_piece", lookup_key)
+
+
+def spread_by_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` over all shuffle partitions, ahead of grouping by them.
+
+    Where nearly every row has a key of its own, summing before the shuffle only
+    fills the memory of the tasks that read.  A given number of partitions also
+    stays as it is, while adaptive execution would join partitions by their
+    compressed size, and so put millions of keys in one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -8,12 +8,12 @@ as the brute-force check of the fast path.
 Row-level outputs (:func:`bridge_events`, :func:`enrich_events`) join each
 event once, and split busy sensors and events without a sensor over tasks.
 
-Fast path (:func:`daily_failure_mart`): events are first reduced to partial
-sums per (sensor, level, day) with map-side combine, and only those partial
-rows are joined to the map and the dimension before the final grouping.  The
-hottest sensor collapses to one row per level and day before any shuffle by
-sensor, so a sensor that writes a tenth of the log cannot skew the joins,
-and the joins move partial sums instead of raw events.  The map meets the
+Fast path (:func:`daily_failure_mart`): events are first dealt by (sensor,
+level, day) and reduced to partial sums, and only those partial rows are
+joined to the map and the dimension.  The hottest sensor collapses to one row
+per level and day before any shuffle by sensor alone, so a sensor that writes
+a tenth of the log cannot skew the joins, and the joins move partial sums
+instead of raw events.  The map meets the
 dimension first, with equal rows folded into one and their number, so each
 partial row that is joined to it is a finished mart row: nothing has to be
 grouped again.  Fan-out through a sensor mapped twice and repeated map rows
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.keys import day_bucket, in_years, rounded_mean, year_ranges
-from faultline.operators.lookup import join_lookup
+from faultline.operators.lookup import join_lookup, spread_by_key
 from faultline.schemas import MART_COLUMNS, MART_KEYS
 
 
@@ -136,7 +136,8 @@ def aggregate_daily(enriched: DataFrame) -> DataFrame:
 
 def partial_daily_sums(events: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Partial sums per (sensor, level, day); ``created_at_dt`` must be a day."""
-    return events.groupBy("sensor_id", "log_level", "created_at_dt", *extra_keys).agg(
+    keys = ("sensor_id", "log_level", "created_at_dt", *extra_keys)
+    return spread_by_key(events, *keys).groupBy(*keys).agg(
         F.count("sensor_id").alias("n_rows"),
         F.sum("temperature").alias("sum_temperature"),
         F.count("temperature").alias("n_temperature"),

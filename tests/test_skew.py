@@ -112,3 +112,15 @@ def test_lookup_of_no_events(spark):
     events = spark.createDataFrame([], "line_no long, sensor_id string")
     lookup = spark.createDataFrame([("1", "7")], "equipment_id string, map_sensor_id string")
     assert join_lookup(events, lookup, "sensor_id", "map_sensor_id", small_rows=0).count() == 0
+
+
+def test_daily_sums_stay_spread_over_tasks(spark):
+    """Nearly every event has a key of its own, so few tasks would each hold millions of sums."""
+    events = spark.range(4000).select(
+        F.col("id").cast("string").alias("sensor_id"),
+        F.when(F.col("id") % 20 == 0, "WARNING").otherwise("ERROR").alias("log_level"),
+        F.date_add(F.lit(dt.date(2019, 1, 1)), (F.col("id") % 30).cast("int")).alias("created_at_dt"), F.lit(Decimal("1.00")).alias("temperature"),
+        F.lit(Decimal("2.00")).alias("vibration"))
+    sizes = [r["count"] for r in mart.partial_daily_sums(events).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
