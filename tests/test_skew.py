@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 
 from faultline.functions.logparse import parse_failure_log
-from faultline.operators import mart, reports, scd2
+from faultline.operators import mart, reliability, reports, scd2
 from faultline.operators.lookup import join_lookup
 
 T = "\t"
@@ -124,3 +124,14 @@ def test_daily_sums_stay_spread_over_tasks(spark):
     sizes = [r["count"] for r in mart.partial_daily_sums(events).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000
     assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_warned_errors_stay_spread_over_tasks(spark):
+    """Each made-up sensor has one warning and, an hour later, one error."""
+    at = F.timestamp_seconds(F.lit(1546300800) + (F.col("id") % 2) * 3600)
+    events = spark.range(4000).select(
+        F.floor(F.col("id") / 2).cast("string").alias("sensor_id"), at.alias("created_at_dt"),
+        F.when(F.col("id") % 2 == 0, "WARNING").otherwise("ERROR").alias("log_level"))
+    found = reliability.warned_errors(events)
+    assert found.where("error_at - warned_at = 3600000000").count() == 2000
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
