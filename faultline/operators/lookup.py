@@ -16,6 +16,7 @@ from faultline.session import fresh_folder
 
 SMALL_LOOKUP_ROWS = 200_000
 FAIR_SHARES = 1000
+ROWS_PER_TASK = 500_000
 
 
 def join_lookup(events: DataFrame, lookup: DataFrame, key: str, lookup_key: str,
@@ -46,12 +47,31 @@ def join_lookup(events: DataFrame, lookup: DataFrame, key: str, lookup_key: str,
     return dealt.join(repeated, same, "left").drop("piece", "lookup_piece", lookup_key)
 
 
-def spread_by_key(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows by ``keys`` over all shuffle partitions, ahead of grouping by them.
+def tasks_for(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Over how many tasks to deal ``rows``, so that none gets many more than ``rows_per_task``.
+
+    At least the session's shuffle partitions.  Ask for rows as they are read:
+    counting them needs no column, while a filter on a parsed value would parse them.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-rows.count() // rows_per_task))
+
+
+def spread_by_key(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` over ``tasks`` partitions, ahead of grouping by them.
 
     Where nearly every row has a key of its own, summing before the shuffle only
     fills the memory of the tasks that read.  A given number of partitions also
     stays as it is, while adaptive execution would join partitions by their
     compressed size, and so put millions of keys in one task.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(tasks, *keys)
+
+
+def spread_for_join(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` over ``tasks`` partitions, if that is more than a join would use.
+
+    Fewer rows stay where they are, as Spark may send a small lookup table to them.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys) if tasks > usual else rows

@@ -22,13 +22,14 @@ still count each time, exactly as each event would.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.keys import day_bucket, in_years, rounded_mean, year_ranges
-from faultline.operators.lookup import join_lookup, spread_by_key
+from faultline.operators.lookup import join_lookup, spread_by_key, spread_for_join, tasks_for
 from faultline.schemas import MART_COLUMNS, MART_KEYS
 
 
@@ -134,10 +135,13 @@ def aggregate_daily(enriched: DataFrame) -> DataFrame:
     ).select(*MART_COLUMNS)
 
 
-def partial_daily_sums(events: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Partial sums per (sensor, level, day); ``created_at_dt`` must be a day."""
+def partial_daily_sums(events: DataFrame, extra_keys: tuple[str, ...] = (), tasks: int | None = None) -> DataFrame:
+    """Partial sums per (sensor, level, day); ``created_at_dt`` must be a day.
+
+    ``tasks`` is over how many tasks the events are dealt; by default as many as they need.
+    """
     keys = ("sensor_id", "log_level", "created_at_dt", *extra_keys)
-    return spread_by_key(events, *keys).groupBy(*keys).agg(
+    return spread_by_key(events, tasks or tasks_for(events), *keys).groupBy(*keys).agg(
         F.count("sensor_id").alias("n_rows"),
         F.sum("temperature").alias("sum_temperature"),
         F.count("temperature").alias("n_temperature"),
@@ -155,14 +159,22 @@ def finish_daily(partials: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataF
     ).select(*MART_COLUMNS, *extra_keys)
 
 
-def _finished_rows(partials: DataFrame, *others: str) -> DataFrame:
-    """Mart rows from partial sums that are alone under their keys and count ``copies`` times."""
-    return partials.select(
-        *MART_KEYS, (F.col("n_rows") * F.coalesce("copies", F.lit(1))).cast("int").alias("count"),
-        # Copies change a sum and its count alike, so they leave the mean as it is.
-        rounded_mean(F.col("sum_temperature"), F.col("n_temperature")).alias("avg_temperature"),
-        rounded_mean(F.col("sum_vibration"), F.col("n_vibration")).alias("avg_vibration"),
-        *others).select(*MART_COLUMNS, *others)
+def _averaged(partials: DataFrame) -> DataFrame:
+    """Partial sums that are alone under their keys, with means in place of measure sums.
+
+    What joins the map is then a narrow row.  Map rows that count several times
+    change a sum and its count alike, so they leave the mean as it is.
+    """
+    return partials.withColumns({
+        "avg_temperature": rounded_mean(F.col("sum_temperature"), F.col("n_temperature")),
+        "avg_vibration": rounded_mean(F.col("sum_vibration"), F.col("n_vibration")),
+    }).drop("sum_temperature", "n_temperature", "sum_vibration", "n_vibration")
+
+
+def _finished_rows(averaged: DataFrame, *others: str) -> DataFrame:
+    """Mart rows from averaged sums that count ``copies`` times."""
+    count = (F.col("n_rows") * F.coalesce("copies", F.lit(1))).cast("int").alias("count")
+    return averaged.select(*MART_KEYS, count, "avg_temperature", "avg_vibration", *others).select(*MART_COLUMNS, *others)
 
 
 def daily_failure_mart_per_load(events: DataFrame, sensor_map: DataFrame, versions: DataFrame,
@@ -176,29 +188,30 @@ def daily_failure_mart_per_load(events: DataFrame, sensor_map: DataFrame, versio
     ``load_date`` holds each load's own map.  ``event_sensor`` computes the id
     that an event looks up in the map, if not its ``sensor_id`` as it is.
     """
-    partials = partial_daily_sums(with_event_day(events), extra_keys=("load_date",))
+    tasks = tasks_for(events)
+    partials = _averaged(partial_daily_sums(with_event_day(events), extra_keys=("load_date",), tasks=tasks))
     partials = partials.withColumn("lookup_id", F.col("sensor_id") if event_sensor is None else event_sensor)
-    lookup = ["lookup_id", *(["load_date"] if "load_date" in sensor_map.columns else [])]
-    history = versions.where(F.col("equipment_id").isNotNull()).groupBy("equipment_id").agg(F.collect_list(F.struct(
-        "equipment_id", F.col("name").alias("equipment_name"), "group_name", "opened_in", "replaced_in")).alias("history"))
-    # Per sensor, the versions of the equipment of each of its map rows.
-    mounted = (sensor_map.withColumn("lookup_id", F.col("sensor_id")).where(F.col("lookup_id").isNotNull())
-               .select("equipment_id", *lookup).join(history, "equipment_id", "left")
-               .groupBy(*lookup).agg(F.collect_list(F.coalesce("history", F.array())).alias("mounted")))
-
-    def seen(history: Column) -> Column:
-        """What a map row gives at the load: its open versions, or one NULL."""
-        open_then = F.filter(history, lambda v: (v["opened_in"] <= F.col("load_date")) & (
-            v["replaced_in"].isNull() | (F.col("load_date") < v["replaced_in"])))
-        named = F.transform(open_then, lambda v: F.struct(v["equipment_id"].alias("equipment_id"), v[
-            "equipment_name"].alias("equipment_name"), v["group_name"].alias("group_name")))
-        return F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(None)))
-
-    found = partials.join(mounted, lookup, "left").withColumn("seen", F.flatten(F.transform("mounted", seen)))
-    copies = F.transform(F.array_distinct("seen"), lambda x: F.struct(
-        x.alias("version"), F.size(F.filter("seen", lambda y: y.eqNullSafe(x))).alias("copies")))
-    rows = found.withColumn("match", F.explode_outer(copies))
-    return _finished_rows(rows.select(*partials.columns, "match.version.*", "match.copies"), "load_date")
+    mapped = sensor_map.where(F.col("sensor_id").isNotNull()).withColumnRenamed("sensor_id", "lookup_id")
+    if "load_date" in sensor_map.columns:
+        partials = partials.withColumn("seen_at", F.col("load_date"))
+        mapped = mapped.withColumnRenamed("load_date", "seen_at")
+    else:
+        # Between two loads that changed versions, all loads see the same ones.
+        changes = versions.select(F.explode(F.array("opened_in", "replaced_in")).alias("day")).where("day is not null")
+        days = sorted(r.day for r in changes.distinct().collect())
+        before = min(days, default=dt.date(2000, 1, 1)) - dt.timedelta(days=1)
+        latest = [F.when(F.col("load_date") >= F.lit(day), F.lit(day)) for day in reversed(days)]
+        partials = partials.withColumn("seen_at", F.coalesce(*latest, F.lit(before)))
+        mapped = mapped.withColumn("seen_at", F.explode(F.array(*[F.lit(day) for day in (before, *days)])))
+    seen = versions.select(F.col("equipment_id").alias("dim_equipment_id"), F.col("name").alias("equipment_name"),
+                           "group_name", "opened_in", "replaced_in")
+    is_open = (F.col("opened_in") <= F.col("seen_at")) & (
+        F.col("replaced_in").isNull() | (F.col("seen_at") < F.col("replaced_in")))
+    mounted = (mapped.join(seen, (F.col("equipment_id") == F.col("dim_equipment_id")) & is_open, "left")
+               .groupBy("lookup_id", "seen_at", F.col("dim_equipment_id").alias("equipment_id"), "equipment_name",
+                        "group_name").agg(F.count(F.lit(1)).alias("copies")))
+    lookup = ["lookup_id", "seen_at"]
+    return _finished_rows(spread_for_join(partials, tasks, *lookup).join(mounted, lookup, "left"), "load_date")
 
 
 def daily_failure_mart(events: DataFrame, sensor_map: DataFrame, current: DataFrame,
@@ -210,7 +223,8 @@ def daily_failure_mart(events: DataFrame, sensor_map: DataFrame, current: DataFr
     event, including those without a time, which group under a NULL day.
     """
     chosen = events if years is None else filter_years(events, years)
-    partials = partial_daily_sums(with_event_day(chosen))
+    tasks = tasks_for(events)
+    partials = spread_for_join(_averaged(partial_daily_sums(with_event_day(chosen), tasks=tasks)), tasks, "sensor_id")
     mounted = mounted_sensors(sensor_map, current).groupBy(
         "map_sensor_id", "equipment_id", "equipment_name", "group_name").agg(F.count(F.lit(1)).alias("copies"))
     return _finished_rows(partials.join(mounted, partials["sensor_id"] == mounted["map_sensor_id"], "left"))
@@ -234,6 +248,8 @@ def event_times(events: DataFrame, dimension: DataFrame) -> DataFrame:
 def daily_failure_mart_as_of(events: DataFrame, sensor_map: DataFrame,
                              dimension: DataFrame) -> DataFrame:
     """The daily mart with each event enriched by the version valid at its time."""
-    partials = partial_daily_sums(event_times(events, dimension), extra_keys=("event_time",))
+    tasks = tasks_for(events)
+    partials = spread_for_join(
+        partial_daily_sums(event_times(events, dimension), extra_keys=("event_time",), tasks=tasks), tasks, "sensor_id")
     enriched = enrich_as_of(bridge_sensors(partials, sensor_map), dimension, ts="event_time")
     return finish_daily(enriched)

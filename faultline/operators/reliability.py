@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.operators.lookup import spread_by_key
+from faultline.operators.lookup import spread_by_key, tasks_for
 from faultline.operators.mart import bridge_sensors, enrich_current
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -72,8 +72,9 @@ def warned_errors(events: DataFrame) -> DataFrame:
     found = (events.where(F.col("created_at_dt").isNotNull() & (F.col("sensor_id") != "") & (error | warning))
              .select("sensor_id", F.to_date("created_at_dt").alias("day"),
                      F.unix_micros("created_at_dt").alias("at"), "log_level"))
+    tasks = tasks_for(events)
     # One shuffle by sensor and day serves the times, the stretches and the days.
-    times = (spread_by_key(found, "sensor_id", "day").groupBy("sensor_id", "day", "at")
+    times = (spread_by_key(found, tasks, "sensor_id", "day").groupBy("sensor_id", "day", "at")
              .agg(F.count_if(error).alias("errors")))
     is_error = F.col("errors") > 0
     before = Window.partitionBy("sensor_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,7 +93,7 @@ def warned_errors(events: DataFrame) -> DataFrame:
                .select("sensor_id", "day", F.lag("open").over(by_day).alias("carried"),
                        F.lit(0).cast("long").alias("stretch")))
     keys = ["sensor_id", "day", "stretch"]
-    return (spread_by_key(stretches.where(closed), *keys).join(carried, keys, "left")
+    return (spread_by_key(stretches.where(closed), tasks, *keys).join(carried, keys, "left")
             .select("sensor_id", "error_at", "errors", F.coalesce("carried", "warned_at").alias("warned_at")))
 
 

@@ -65,7 +65,8 @@ def replace_partitions(catalog: LayerCatalog, spec: TableSpec, df: DataFrame, pa
     if run_ts is not None:
         rows = rows.withColumn("etl_inserted", run_ts.cast("timestamp"))
     before = _files_of(catalog, spec, replaced)
-    (conform(rows, spec).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Many loads' history is written once and kept, so it is worth the closer packing.
+    (conform(rows, spec).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy("partition")
      .parquet(catalog.location(spec)))
     catalog.refresh(spec)

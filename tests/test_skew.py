@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.logparse import parse_failure_log
 from faultline.operators import mart, reliability, reports, scd2
-from faultline.operators.lookup import join_lookup
+from faultline.operators.lookup import join_lookup, spread_for_join, tasks_for
 
 T = "\t"
 
@@ -135,3 +135,51 @@ def test_warned_errors_stay_spread_over_tasks(spark):
     found = reliability.warned_errors(events)
     assert found.where("error_at - warned_at = 3600000000").count() == 2000
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_rows_get_more_tasks(spark):
+    """With a fixed number of tasks, each would hold more sums the longer the log is."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(4000)
+    assert tasks_for(rows) == usual
+    assert tasks_for(rows, rows_per_task=100) == 40
+    assert spread_for_join(rows, usual, "id").rdd.getNumPartitions() == rows.rdd.getNumPartitions()
+    assert spread_for_join(rows, 40, "id").rdd.getNumPartitions() == 40
+
+
+def test_mart_of_many_events_is_spread_over_more_tasks(spark, monkeypatch):
+    """Both the sums and their join to the map keep the tasks that the number of events asks for."""
+    events = spark.range(4000).select(
+        F.timestamp_seconds(F.lit(1546300800)).alias("created_at_dt"), F.lit("ERROR").alias("log_level"),
+        F.col("id").cast("string").alias("sensor_id"), F.lit(Decimal("1.00")).alias("temperature"),
+        F.lit(Decimal("2.00")).alias("vibration"))
+    sensor_map = spark.createDataFrame([("1", "7")], "equipment_id string, sensor_id string")
+    current = spark.createDataFrame([("k", "1", "pump", "A")], "equipment_sk string, equipment_id string, name string, group_name string")
+    monkeypatch.setattr(mart, "tasks_for", lambda rows: tasks_for(rows, rows_per_task=100))
+    found = mart.daily_failure_mart(events, sensor_map, current)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) == 40
+    assert [r.sensor_id for r in found.where("equipment_name = 'pump'").collect()] == ["7"]
+
+
+def test_mart_of_many_loads_is_spread_and_sees_each_load_s_versions(spark, monkeypatch):
+    """Half of the made-up events came before equipment 1 was renamed; sensor 7 is mapped twice alike."""
+    load = F.when(F.col("id") % 2 == 0, "2019-02-01").otherwise("2019-04-01").cast("date")
+    events = spark.range(4000).select(
+        F.timestamp_seconds(F.lit(1546300800)).alias("created_at_dt"), F.lit("ERROR").alias("log_level"),
+        F.floor(F.col("id") / 2).cast("string").alias("sensor_id"), F.lit(Decimal("1.00")).alias("temperature"),
+        F.lit(Decimal("2.00")).alias("vibration"), load.alias("load_date"))
+    one_map = spark.createDataFrame([("1", "7"), ("1", "7"), ("2", "7"), (None, "8")], "equipment_id string, sensor_id string")
+    versions = spark.createDataFrame(
+        [("1", "old", "A", dt.date(2019, 1, 1), dt.date(2019, 3, 1)), ("1", "new", "A", dt.date(2019, 3, 1), None)],
+        "equipment_id string, name string, group_name string, opened_in date, replaced_in date")
+    monkeypatch.setattr(mart, "tasks_for", lambda rows: tasks_for(rows, rows_per_task=100))
+    for sensor_map in (one_map, one_map.select("*", F.explode(F.array(F.lit("2019-02-01").cast("date"), F.lit(
+            "2019-04-01").cast("date"))).alias("load_date"))):
+        found = mart.daily_failure_mart_per_load(events, sensor_map, versions)
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4002 and len(sizes) == 40
+        rows = found.where("sensor_id = '7'").select("load_date", "equipment_name", "count").collect()
+        assert sorted(map(tuple, rows), key=repr) == sorted([
+            (dt.date(2019, 2, 1), "old", 2), (dt.date(2019, 2, 1), None, 1),
+            (dt.date(2019, 4, 1), "new", 2), (dt.date(2019, 4, 1), None, 1)], key=repr)
