@@ -275,7 +275,8 @@ def _close_days(spark: SparkSession, batch: DataFrame, batch_id: int, out_root:
         watermark = first_day_of_previous_month(newest)
         if previous is not None and previous > watermark:
             watermark = previous
-    (spark.createDataFrame([(batch_id, watermark)], "batch long, watermark date")
+    (spark.range(batch_id, batch_id + 1, numPartitions=1)
+     .select(F.col("id").alias("batch"), F.lit(watermark).cast("date").alias("watermark"))
      .write.mode("overwrite").parquet(f"{out_root}/watermarks/batch={batch_id}"))
     if watermark is None:
         return
@@ -294,7 +295,7 @@ def _last_watermark(spark: SparkSession, out_root: str, batch_id: int):
     """
     if batch_id == 0:
         return None
-    marks = spark.read.parquet(f"{out_root}/watermarks")
+    marks = spark.read.schema("watermark date, batch long").parquet(f"{out_root}/watermarks")
     row = marks.where(F.col("batch") < batch_id).agg(F.max("watermark").alias("w")).collect()[0]
     return row["w"]
 
