@@ -22,12 +22,12 @@ FIELD_SEPARATOR = "\t"
 TIME_FIELD, LEVEL_FIELD, SENSOR_FIELD, TEMPERATURE_FIELD, VIBRATION_FIELD = 0, 1, 2, 4, 5
 
 # Accepted time layouts, tried in order; the first that reads the whole text wins.
-# Each pairs a shape check (a 4-digit year, one or two digits for every other
-# part) with the Spark datetime pattern that reads it; the second layout is a
-# bare date, read as midnight.
-TIME_FORMATS: tuple[tuple[str, str], ...] = (
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$", "yyyy-M-d H:m:s"),
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
+# Each pairs a shape check with the Spark datetime pattern that reads the text, or
+# None where a cast reads it.  The cast takes a full time or a bare date (read as
+# midnight) in about a fifth of a pattern's time, but also longer and shorter texts,
+# so the shape holds it to a 4-digit year and one or two digits for every other part.
+TIME_FORMATS: tuple[tuple[str, str | None], ...] = (
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?\z", None),
 )
 
 # Label text removed from the measure fields: the word after the temperature
@@ -63,16 +63,17 @@ def clean_time_text(raw_time: Column) -> Column:
 
 
 def parse_event_time(time_text: Column,
-                     formats: Sequence[tuple[str, str]] = TIME_FORMATS) -> Column:
+                     formats: Sequence[tuple[str, str | None]] = TIME_FORMATS) -> Column:
     """Read cleaned time text as a UTC timestamp, or NULL.
 
     The text must match a layout as a whole: a damaged time, extra text or
     surrounding spaces give NULL, and so do impossible dates such as
-    February 30 or hour 24.
+    February 30 or hour 24.  The text is named once per layout, so that a
+    filter on the time, which Spark moves ahead of the parse, splits a line once.
     """
     return F.coalesce(*[
-        F.when(time_text.rlike(shape), F.try_to_timestamp(time_text, F.lit(pattern)))
-        for shape, pattern in formats
+        whole.try_cast("timestamp") if pattern is None else F.try_to_timestamp(whole, F.lit(pattern))
+        for whole, pattern in ((F.regexp_extract(time_text, shape, 0), pattern) for shape, pattern in formats)
     ])
 
 

@@ -14,9 +14,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.sources.catalog import LayerCatalog, TableSpec
@@ -25,6 +27,9 @@ from faultline.sources.tables import add_audit_columns
 REPLACE_PARTITION = "replace_partition"
 UPSERT = "upsert"
 
+# Load partitions that one task writes side by side before it has to sort its rows by partition.
+OPEN_PARTITIONS = 100
+
 
 def conform(df: DataFrame, spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
     """Select and cast ``df`` to the table's columns, by name."""
@@ -65,10 +70,10 @@ def replace_partitions(catalog: LayerCatalog, spec: TableSpec, df: DataFrame, pa
     if run_ts is not None:
         rows = rows.withColumn("etl_inserted", run_ts.cast("timestamp"))
     before = _files_of(catalog, spec, replaced)
-    # Many loads' history is written once and kept, so it is worth the closer packing.
-    (conform(rows, spec).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-     .partitionBy("partition")
-     .parquet(catalog.location(spec)))
+    with _unsorted_writes(catalog.spark):
+        # Many loads' history is written once and kept, so it is worth the closer packing.
+        (conform(rows, spec).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("compression", "zstd").partitionBy("partition").parquet(catalog.location(spec)))
     catalog.refresh(spec)
     # Partitions that still hold the files from before got no new rows.
     after = _files_of(catalog, spec, list(before))
@@ -77,6 +82,21 @@ def replace_partitions(catalog: LayerCatalog, spec: TableSpec, df: DataFrame, pa
         replace_partition(catalog, spec, none, left)
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write several partitions at once instead of sorting all their rows first.
+
+    The sort holds a task's whole input in memory, and spills it where it is large.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _files_of(catalog: LayerCatalog, spec: TableSpec, partitions: list[str] | None) -> dict[str, str]:
     """The last file name of each of the load partitions that has rows; reads no column."""
     if not partitions:

@@ -1,6 +1,8 @@
 """Log line parsing on hand-built lines, odd ones included."""
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 import pytest
@@ -43,6 +45,10 @@ def test_well_formed_line(spark):
     ("[2019-01-01] ", None),
     ("[20190-01-01 1:1:1]", None),
     ("[2019-001-01]", None),
+    ("[2019-01-01]\n", None),
+    ("[2019-01-01 1:1:1.5]", None),
+    ("[2019-01-01T1:1:1]", None),
+    ("[0000-01-01 23:59:60]", None),
 ])
 def test_times(spark, text, expected):
     (row,) = parse(spark, [line(time=text)])
@@ -92,3 +98,14 @@ def test_split_fields_keeps_text_and_ignores_extra_fields(spark):
     first, empty = split_fields(df).collect()
     assert first.raw_time == "[2019-03-7 4:5:6]" and first.raw_vibration == "-12.50)"
     assert empty.raw_time == "" and empty.log_level is None and empty.raw_vibration is None
+
+
+def test_a_filter_on_the_time_splits_a_line_once(spark):
+    timed = parse_failure_log(spark.createDataFrame([(line(),), ("",)], "value string")).where("created_at_dt IS NOT NULL")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        timed.explain("extended")
+    optimized = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    (condition,) = [text for text in optimized.splitlines() if "Filter" in text]
+    assert condition.count("split(") == 1
+    assert timed.count() == 1

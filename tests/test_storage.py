@@ -6,6 +6,7 @@ import io
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -224,3 +225,22 @@ def test_rerunning_old_loads_leaves_every_table_unchanged(spark, sf_small):
         equipment=layers.equipment_for_load(feed, dates[1], old), sensor_map=sensor_map,
         log_lines=log.where(F.col("delivery") == F.lit(old))))
     assert state() == before
+
+
+def test_many_partitions_are_written_without_a_sort(spark, monkeypatch):
+    catalog = cat.LayerCatalog(spark, fresh_folder(spark, "unsorted"), fresh_database_name("unsorted"))
+    catalog.create(layers=("bronze",))
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(setting), DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **options):
+        seen.append(int(spark.conf.get(setting)))
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    lines = spark.range(300).select(F.col("id").cast("string").alias("value"), (F.col("id") % 3).cast("string").alias("load"))
+    sinks.replace_partitions(catalog, cat.BRONZE_FAILURE_LOG, lines, F.col("load"), utc_timestamp("2024-01-01 00:00:00"))
+    assert seen and min(seen) > 3 and spark.conf.get(setting) == before
+    stored = catalog.scan(cat.BRONZE_FAILURE_LOG)
+    assert rows(stored.groupBy("partition").count()) == [("0", 100), ("1", 100), ("2", 100)]
+    assert rows(stored.select("value")) == rows(lines.select("value"))
