@@ -23,9 +23,9 @@ TIME_FIELD, LEVEL_FIELD, SENSOR_FIELD, TEMPERATURE_FIELD, VIBRATION_FIELD = 0, 1
 
 # Accepted time layouts, tried in order; the first that reads the whole text wins.
 # Each pairs a shape check with the Spark datetime pattern that reads the text, or
-# None where a cast reads it.  The cast takes a full time or a bare date (read as
-# midnight) in about a fifth of a pattern's time, but also longer and shorter texts,
-# so the shape holds it to a 4-digit year and one or two digits for every other part.
+# None where a cast reads it.  The cast is faster than a pattern and takes a full time
+# or a bare date (read as midnight), but other layouts too, so the shape holds it to
+# a 4-digit year and one or two digits for every other part.
 TIME_FORMATS: tuple[tuple[str, str | None], ...] = (
     (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?\z", None),
 )
